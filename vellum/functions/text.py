@@ -102,3 +102,8 @@ def half_up_ratio(num: Column, den: Column, scale: int) -> Column:
     b = F.lit(2) * den
     q = ((a - a % b) / b).cast("long")
     return F.when(den > 0, q.cast("double") / F.lit(float(p)))
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock timestamp literal without zone, independent of the session time zone."""
+    return F.to_timestamp_ntz(F.lit(value.isoformat(sep=" ")))

@@ -11,8 +11,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vellum.plans import reports
+from vellum.plans import accounts, maintain, metrics, quality, reports
 from vellum.plans.catalog import Catalog
+from vellum.session import run_folder
 from vellum.sources.raw import Harvest
 
 
@@ -155,3 +156,178 @@ def catalog_term_search(
     spark: SparkSession, folder: str, terms: str = "soil, Posterior ,&,%, ,O'Donnell"
 ) -> DataFrame:
     return reports.catalog_term_search(open_harvest(spark, folder), terms)
+
+
+# Quality checks
+
+
+def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.primary_key_violations(Harvest(spark, folder))
+
+
+def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.foreign_key_violations(Harvest(spark, folder))
+
+
+def domain_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.domain_violations(Harvest(spark, folder))
+
+
+def length_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.length_violations(open_harvest(spark, folder).tables())
+
+
+def length_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.length_profile(Harvest(spark, folder))
+
+
+# Usage metrics and event tables
+
+
+def catalog_totals(
+    spark: SparkSession, folder: str, past_days: int = 30, as_of: datetime = datetime(2026, 12, 31)
+) -> DataFrame:
+    cat = open_harvest(spark, folder)
+    return metrics.catalog_totals(cat, cat.harvest.download_events, past_days, as_of)
+
+
+def datasets_by_subject(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.datasets_by_subject(open_harvest(spark, folder))
+
+
+def monthly_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.monthly_downloads(Harvest(spark, folder).download_events)
+
+
+def monthly_file_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.monthly_file_downloads(Harvest(spark, folder).download_events)
+
+
+def unique_downloaders(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.unique_downloaders(Harvest(spark, folder).download_events)
+
+
+def approx_unique_downloaders(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.approx_unique_downloaders(Harvest(spark, folder).download_events)
+
+
+def file_download_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.file_download_counts(Harvest(spark, folder).download_events)
+
+
+def collection_tree(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.collection_tree(open_harvest(spark, folder))
+
+
+def metrics_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    return metrics.metrics_reconciliation(h.download_metrics, h.file_items)
+
+
+def native_file_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.native_file_downloads(Harvest(spark, folder).native_docs)
+
+
+def file_download_table(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    return metrics.file_download_table(h.download_events, h.file_items, h.accounts)
+
+
+def dataset_download_table(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    return metrics.dataset_download_table(h.download_events, h.dataset_items, h.accounts)
+
+
+# Accounts
+
+
+def unregistered_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.unregistered_accounts(Harvest(spark, folder).accounts)
+
+
+def hashed_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Hash the registered accounts' secrets and store the registered-user table."""
+    out = run_folder(spark, "hashed_secrets")
+    accounts.hashed_secrets(Harvest(spark, folder).accounts).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def login_audit(spark: SparkSession, folder: str) -> DataFrame:
+    h = Harvest(spark, folder)
+    return accounts.login_audit(h.login_attempts, h.accounts)
+
+
+def account_sample(spark: SparkSession, folder: str, n: int = 100, seed: int = 7) -> DataFrame:
+    return accounts.account_sample(Harvest(spark, folder).accounts, n, seed)
+
+
+def synthetic_download_log(
+    spark: SparkSession,
+    folder: str,
+    n: int = 1000,
+    seed: int = 11,
+    start: datetime = datetime(2024, 1, 1),
+    end: datetime = datetime(2026, 12, 31),
+) -> DataFrame:
+    h = Harvest(spark, folder)
+    return accounts.synthetic_download_log(h.dataset_items, h.accounts, n, seed, start, end)
+
+
+# Upkeep
+
+
+def file_changes_applied(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the file changes; store the rejected changes and the next files table."""
+    cat = open_harvest(spark, folder)
+    decided = maintain.decide_file_changes(cat, cat.harvest.catalog_changes)
+    out = run_folder(spark, "file_changes_applied")
+    decided.where("NOT accepted").write.parquet(f"{out}/rejected")
+    maintain.file_changes_applied(cat, decided).write.parquet(f"{out}/files")
+    return spark.read.parquet(f"{out}/files")
+
+
+def dataset_file_counts_after_changes(spark: SparkSession, folder: str) -> DataFrame:
+    cat = open_harvest(spark, folder)
+    decided = maintain.decide_file_changes(cat, cat.harvest.catalog_changes)
+    return maintain.dataset_file_counts_after_changes(cat, decided)
+
+
+def collection_counts_after_changes(spark: SparkSession, folder: str) -> DataFrame:
+    cat = open_harvest(spark, folder)
+    changes = cat.harvest.catalog_changes
+    return maintain.collection_counts_after_changes(
+        cat, maintain.decide_dataset_changes(cat, changes), maintain.decide_file_changes(cat, changes)
+    )
+
+
+def agency_totals_after_changes(spark: SparkSession, folder: str) -> DataFrame:
+    cat = open_harvest(spark, folder)
+    return maintain.agency_totals_after_changes(cat, maintain.decide_fund_inserts(cat, cat.harvest.catalog_changes))
+
+
+def empty_files_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy empty files into a stored empty-files table; the files table is not touched."""
+    cat = open_harvest(spark, folder)
+    out = run_folder(spark, "empty_files_quarantine")
+    maintain.quarantine_empty_files(cat.files, None).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh of the stored keyword-count table from an empty one, for all datasets."""
+    cat = open_harvest(spark, folder)
+    out = run_folder(spark, "keyword_counts")
+    maintain.keyword_counts(cat.keywords, None, None).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def keyword_alias_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite aliases in the keyword table and store it as the new keyword table."""
+    cat = open_harvest(spark, folder)
+    out = run_folder(spark, "keyword_alias_merge")
+    maintain.merge_keyword_aliases(cat.keywords, cat.harvest.keyword_aliases).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def sanitized_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    return maintain.sanitized_descriptions(Harvest(spark, folder).dataset_items)

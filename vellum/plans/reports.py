@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vellum.functions.text import half_up_ratio
+from vellum.functions.text import half_up_ratio, ntz_literal
 from vellum.plans.catalog import Catalog
 
 
@@ -197,7 +197,7 @@ def dataset_activity(cat: Catalog, events: DataFrame, start: datetime, end: date
     days = whole_days(start, end)
     downloads = (
         events.where(F.col("kind") == "dataset")
-        .where((F.col("event_time") > F.lit(start)) & (F.col("event_time") <= F.lit(end)))
+        .where((F.col("event_time") > ntz_literal(start)) & (F.col("event_time") <= ntz_literal(end)))
         .groupBy(F.col("dataset_persistent_id").alias("ds_id"))
         .agg(F.count_distinct("event_id").alias("n"))
     )

@@ -26,3 +26,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for job-owned intermediate tables."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job that stores tables, under the shared checkpoint folder."""
+    import uuid
+
+    return scratch_path(spark, f"runs/{job}/{uuid.uuid4().hex}")
