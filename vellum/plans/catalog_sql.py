@@ -321,10 +321,19 @@ FROM publications_table p JOIN datasets_table d ON d.ds_id = p.ds_id
 WHERE contains(p.citation, 'Szabo')
 """
 
-DATASET_ACTIVITY_SQL = _with(_FILES, _DATASETS) + f"""
+_EVENTS = """
+events AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY event_id ORDER BY arrived_at NULLS FIRST, event_time NULLS FIRST, kind NULLS FIRST,
+      file_id NULLS FIRST, dataset_persistent_id NULLS FIRST, u_id NULLS FIRST, source NULLS FIRST) AS rn
+    FROM download_events)
+  WHERE rn = 1)"""
+
+DATASET_ACTIVITY_SQL = _with(_FILES, _DATASETS, _EVENTS) + f"""
 , dl AS (
-  SELECT dataset_persistent_id AS ds_id, count(DISTINCT event_id) AS n
-  FROM download_events
+  SELECT dataset_persistent_id AS ds_id, count(*) AS n
+  FROM events
   WHERE kind = 'dataset' AND event_time > TIMESTAMP '2025-01-01 00:00:00'
     AND event_time <= TIMESTAMP '2025-07-01 00:00:00'
   GROUP BY 1)

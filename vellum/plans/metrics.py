@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vellum.functions.text import ntz_literal
+from vellum.operators.dedupe import first_by_order
 from vellum.plans.catalog import Catalog
 
 
+ARRIVAL_ORDER = ("arrived_at", "event_time", "kind", "file_id", "dataset_persistent_id", "u_id", "source")
+
+
 def unique_events(events: DataFrame) -> DataFrame:
-    """One row per event_id; redeliveries carry the same content and are dropped."""
-    return events.dropDuplicates(["event_id"])
+    """One row per event_id: its first arrival (smallest arrived_at, then content order)."""
+    return first_by_order(events, ["event_id"], ARRIVAL_ORDER)
 
 
 def catalog_totals(cat: Catalog, events: DataFrame, past_days: int, as_of: datetime) -> DataFrame:
@@ -29,9 +33,7 @@ def catalog_totals(cat: Catalog, events: DataFrame, past_days: int, as_of: datet
         recent = (ts > ntz_literal(since)) & (ts <= ntz_literal(as_of))
         agg = df.agg(
             value.alias("all"),
-            (F.count_distinct(F.when(recent, F.col("event_id"))) if metric == "downloads" else F.count_if(recent)).alias(
-                "recent"
-            ),
+            F.count_if(recent).alias("recent"),
         )
         return agg.select(
             F.lit(metric).alias("metric"),
@@ -47,7 +49,7 @@ def catalog_totals(cat: Catalog, events: DataFrame, past_days: int, as_of: datet
     return (
         counted(cat.files, "files", pub_ts, F.count(F.lit(1)))
         .unionByName(counted(cat.datasets, "datasets", pub_ts, F.count(F.lit(1))))
-        .unionByName(counted(events, "downloads", F.col("event_time"), F.count_distinct("event_id")))
+        .unionByName(counted(unique_events(events), "downloads", F.col("event_time"), F.count(F.lit(1))))
     )
 
 
@@ -68,7 +70,8 @@ def monthly_downloads(events: DataFrame) -> DataFrame:
 def monthly_file_downloads(events: DataFrame) -> DataFrame:
     """File download events per file and calendar month, unlisted files included."""
     return (
-        unique_events(events.where(F.col("kind") == "file"))
+        unique_events(events)
+        .where(F.col("kind") == "file")
         .groupBy("file_id", F.trunc(F.col("event_time").cast("date"), "month").alias("month"))
         .agg(F.count(F.lit(1)).alias("downloads"))
     )
@@ -98,7 +101,8 @@ def approx_unique_downloaders(events: DataFrame, lg_config_k: int = 14) -> DataF
 def file_download_counts(events: DataFrame) -> DataFrame:
     """Download events per file and its latest download; files never downloaded are absent."""
     return (
-        unique_events(events.where((F.col("kind") == "file") & F.col("file_id").isNotNull()))
+        unique_events(events)
+        .where((F.col("kind") == "file") & F.col("file_id").isNotNull())
         .groupBy("file_id")
         .agg(F.count(F.lit(1)).alias("downloads"), F.max("event_time").alias("last_download"))
     )
@@ -146,7 +150,8 @@ def native_file_downloads(native_docs: DataFrame) -> DataFrame:
 def file_download_table(events: DataFrame, file_items: DataFrame, accounts: DataFrame) -> DataFrame:
     """Who downloaded which known file when: distinct (file_id, u_id, timestamp)."""
     triples = (
-        events.where((F.col("kind") == "file") & F.col("u_id").isNotNull())
+        unique_events(events)
+        .where((F.col("kind") == "file") & F.col("u_id").isNotNull())
         .select("file_id", "u_id", F.col("event_time").alias("timestamp"))
         .distinct()
     )
@@ -158,7 +163,8 @@ def file_download_table(events: DataFrame, file_items: DataFrame, accounts: Data
 def dataset_download_table(events: DataFrame, dataset_items: DataFrame, accounts: DataFrame) -> DataFrame:
     """Who downloaded which known dataset when: distinct (ds_id, u_id, timestamp)."""
     triples = (
-        events.where((F.col("kind") == "dataset") & F.col("u_id").isNotNull())
+        unique_events(events)
+        .where((F.col("kind") == "dataset") & F.col("u_id").isNotNull())
         .select(F.col("dataset_persistent_id").alias("ds_id"), "u_id", F.col("event_time").alias("timestamp"))
         .distinct()
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vellum.functions.text import half_up_ratio, ntz_literal
 from vellum.plans.catalog import Catalog
+from vellum.plans.metrics import unique_events
 
 
 def _eq(df: DataFrame, column: str, value) -> DataFrame:
@@ -196,10 +197,11 @@ def dataset_activity(cat: Catalog, events: DataFrame, start: datetime, end: date
     """
     days = whole_days(start, end)
     downloads = (
-        events.where(F.col("kind") == "dataset")
+        unique_events(events)
+        .where(F.col("kind") == "dataset")
         .where((F.col("event_time") > ntz_literal(start)) & (F.col("event_time") <= ntz_literal(end)))
         .groupBy(F.col("dataset_persistent_id").alias("ds_id"))
-        .agg(F.count_distinct("event_id").alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     return (
         cat.datasets.select("ds_id")

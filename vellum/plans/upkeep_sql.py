@@ -10,6 +10,7 @@ from vellum.plans.catalog_sql import (
     _BRIDGES,
     _COLLECTIONS,
     _DATASETS,
+    _EVENTS,
     _FILES,
     _GRANTS,
     _PUBLICATIONS,
@@ -101,12 +102,6 @@ LENGTH_PROFILE_SQL = "\nUNION ALL\n".join(
     for c in cols
 )
 
-_EVENTS = """
-events AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrived_at) AS rn FROM download_events)
-  WHERE rn = 1)"""
-
 CATALOG_TOTALS_SQL = _with(_FILES, _DATASETS, _EVENTS) + """
 SELECT 'files' AS metric, 'all' AS period, CAST(count(*) AS BIGINT) AS value FROM files_table
 UNION ALL SELECT 'files', 'recent', CAST(count(*) FILTER (WHERE CAST(pub_date AS TIMESTAMP) > TIMESTAMP '2026-12-01 00:00:00'
@@ -165,15 +160,15 @@ FROM (SELECT dataset_persistent_id AS ds_id, unnest(files) AS f, generate_subscr
       FROM native_docs)
 """
 
-FILE_DOWNLOAD_TABLE_SQL = """
+FILE_DOWNLOAD_TABLE_SQL = _with(_EVENTS) + """
 SELECT DISTINCT file_id, u_id, event_time AS timestamp
-FROM download_events
+FROM events
 WHERE kind = 'file' AND u_id IN (SELECT u_id FROM accounts) AND file_id IN (SELECT file_id FROM file_items)
 """
 
-DATASET_DOWNLOAD_TABLE_SQL = """
+DATASET_DOWNLOAD_TABLE_SQL = _with(_EVENTS) + """
 SELECT DISTINCT dataset_persistent_id AS ds_id, u_id, event_time AS timestamp
-FROM download_events
+FROM events
 WHERE kind = 'dataset' AND u_id IN (SELECT u_id FROM accounts)
   AND dataset_persistent_id IN (SELECT global_id FROM dataset_items)
 """
