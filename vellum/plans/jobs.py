@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vellum.plans import accounts, maintain, metrics, quality, reports
+from vellum.plans import accounts, maintain, metrics, people, quality, reports
 from vellum.plans.catalog import Catalog
 from vellum.session import run_folder
 from vellum.sources.raw import Harvest
@@ -331,3 +331,63 @@ def keyword_alias_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def sanitized_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     return maintain.sanitized_descriptions(Harvest(spark, folder).dataset_items)
+
+
+# People
+
+
+def similar_name_pairs(spark: SparkSession, folder: str, max_distance: float = 0.2) -> DataFrame:
+    return people.People(open_harvest(spark, folder), max_distance).similar_names
+
+
+def author_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return people.People(open_harvest(spark, folder)).author_clusters
+
+
+def institution_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return people.People(open_harvest(spark, folder)).institution_clusters
+
+
+def authors_table(spark: SparkSession, folder: str) -> DataFrame:
+    return people.People(open_harvest(spark, folder)).authors
+
+
+def institutions_table(spark: SparkSession, folder: str) -> DataFrame:
+    return people.People(open_harvest(spark, folder)).institutions
+
+
+def affiliations_table(spark: SparkSession, folder: str) -> DataFrame:
+    return people.People(open_harvest(spark, folder)).affiliations
+
+
+def produce_table(spark: SparkSession, folder: str) -> DataFrame:
+    return people.People(open_harvest(spark, folder)).produce
+
+
+def dataset_uploads_table(spark: SparkSession, folder: str) -> DataFrame:
+    return people.People(open_harvest(spark, folder)).dataset_uploads
+
+
+def file_uploads_table(spark: SparkSession, folder: str) -> DataFrame:
+    return people.People(open_harvest(spark, folder)).file_uploads
+
+
+def user_accounts_tables(spark: SparkSession, folder: str) -> DataFrame:
+    cat = open_harvest(spark, folder)
+    return people.People(cat).user_accounts(cat.harvest.accounts)
+
+
+def search_authors(spark: SparkSession, folder: str, term: str = "szabo") -> DataFrame:
+    return people.People(open_harvest(spark, folder)).search_authors(term)
+
+
+def person_name_flip(spark: SparkSession, folder: str) -> DataFrame:
+    return people.flipped_names(open_harvest(spark, folder))
+
+
+def institution_from_affiliation(spark: SparkSession, folder: str) -> DataFrame:
+    return people.affiliation_institutions(open_harvest(spark, folder))
+
+
+def contact_people(spark: SparkSession, folder: str) -> DataFrame:
+    return people.contact_people(Harvest(spark, folder).dataset_items)
