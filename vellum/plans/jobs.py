@@ -15,6 +15,7 @@ from vellum.plans import accounts, maintain, metrics, people, quality, reports
 from vellum.plans.catalog import Catalog
 from vellum.session import run_folder
 from vellum.sources.raw import Harvest
+from vellum.streaming import counters, downloads
 
 
 def open_harvest(spark: SparkSession, folder: str) -> Catalog:
@@ -391,3 +392,35 @@ def institution_from_affiliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def contact_people(spark: SparkSession, folder: str) -> DataFrame:
     return people.contact_people(Harvest(spark, folder).dataset_items)
+
+
+# Streams
+
+
+def download_log_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed download log into a checked, deduplicated event log; return the log."""
+    h = Harvest(spark, folder)
+    out = run_folder(spark, "download_log_stream")
+    events = downloads.read_event_stream(spark, folder, "download_events.parquet")
+    query = downloads.start_download_log(
+        events, h.file_items, h.dataset_items, h.accounts, out, f"{out}/_checkpoint"
+    )
+    query.awaitTermination()
+    return downloads.read_log(spark, out)
+
+
+def download_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the download log into per-dataset download totals; return the current totals."""
+    out = run_folder(spark, "download_counts_stream")
+    events = downloads.read_event_stream(spark, folder, "download_events.parquet")
+    downloads.start_download_totals(events, out, f"{out}/_checkpoint").awaitTermination()
+    return downloads.read_totals(spark, out)
+
+
+def counters_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the change feed into the stored counters; return the current counters."""
+    cat = open_harvest(spark, folder)
+    out = run_folder(spark, "counters_stream")
+    changes = counters.read_change_stream(spark, folder, "catalog_changes.parquet")
+    counters.start_counters(changes, cat, out, f"{out}/_checkpoint").awaitTermination()
+    return counters.read_counters(spark, out).select("counter", "owner", "value")
