@@ -11,10 +11,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vellum.plans import accounts, maintain, metrics, people, quality, reports
+import uuid
+
+from pyspark.sql import functions as F
+
+from vellum.plans import accounts, load, maintain, metrics, normalize, people, quality, reports, sql_entry
 from vellum.plans.catalog import Catalog
 from vellum.session import run_folder
 from vellum.sources.raw import Harvest
+from vellum.sources import store
 from vellum.streaming import counters, downloads
 
 
@@ -424,3 +429,121 @@ def counters_stream(spark: SparkSession, folder: str) -> DataFrame:
     changes = counters.read_change_stream(spark, folder, "catalog_changes.parquet")
     counters.start_counters(changes, cat, out, f"{out}/_checkpoint").awaitTermination()
     return counters.read_counters(spark, out).select("counter", "owner", "value")
+
+
+# Whole catalog, sinks and SQL
+
+
+def harvest_to_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalise a harvest into the stored catalog and validate it.
+
+    Every table is written under one run folder (``<table>/``) together with
+    ``_violations/``; the result lists each table with its rows and violations.
+    """
+    out = run_folder(spark, "harvest_to_catalog")
+    stored = normalize.build_catalog(spark, folder, out)
+    normalize.validate(stored).write.parquet(f"{out}/_violations")
+    found = (
+        spark.read.parquet(f"{out}/_violations")
+        .groupBy("table_name")
+        .agg(F.sum("rows").cast("bigint").alias("violations"))
+    )
+    return (
+        normalize.table_sizes(stored)
+        .join(found, "table_name", "left")
+        .select("table_name", "rows", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
+    )
+
+
+def core_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The core relational tables of a harvest (all but the people tables), parents first."""
+    return sql_entry.catalog_views(open_harvest(spark, folder))
+
+
+def catalog_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the core tables as a snapshot, reopen it, and list the reopened tables with their rows."""
+    out = run_folder(spark, "catalog_snapshot")
+    tables = core_tables(spark, folder)
+    store.save_catalog(tables, out)
+    return normalize.table_sizes(store.open_catalog(spark, out, tables))
+
+
+def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the core tables as CSV, read them back as text, and list rows read per table."""
+    out = run_folder(spark, "csv_export")
+    tables = core_tables(spark, folder)
+    store.export_csv(tables, out)
+    return normalize.table_sizes(
+        {name: store.read_csv_text(spark, out, name, df.columns) for name, df in tables.items()}
+    )
+
+
+def insert_script_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the core tables as insert scripts, parents first; list the lines written per table."""
+    out = run_folder(spark, "insert_script_export")
+    tables = core_tables(spark, folder)
+    store.export_insert_script(tables, out)
+    width = max(2, len(str(len(tables))))
+    written = {
+        name: spark.read.text(f"{out}/{i:0{width}d}_{name}") for i, name in enumerate(tables, start=1)
+    }
+    return normalize.table_sizes(written).withColumnRenamed("rows", "lines")
+
+
+def catalog_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the CSV export of the core tables back into typed tables; list accepted and rejected rows."""
+    out = run_folder(spark, "catalog_bulk_load")
+    tables = core_tables(spark, folder)
+    store.export_csv(tables, f"{out}/csv")
+    frames = {name: store.read_csv_text(spark, f"{out}/csv", name, df.columns) for name, df in tables.items()}
+    schemas = {name: df.schema for name, df in tables.items()}
+    loaded = load.load_catalog(frames, schemas, tables, out_folder=f"{out}/loaded")
+    accepted = normalize.table_sizes({name: pair[0] for name, pair in loaded.items()})
+    rejected = normalize.table_sizes({name: pair[1] for name, pair in loaded.items()})
+    return accepted.withColumnRenamed("rows", "accepted").join(
+        rejected.withColumnRenamed("rows", "rejected"), "table_name"
+    )
+
+
+# Lookup columns each dataset-keyed table is sorted on inside its buckets.
+COLOCATED_SORT = {
+    "dataset": ("ds_id",),
+    "files": ("ds_id", "file_id"),
+    "subjects": ("ds_id", "subject"),
+    "keywords": ("ds_id", "keyword"),
+    "publication": ("ds_id", "citation"),
+    "grants": ("ds_id", "agency"),
+    "funds": ("ds_id", "agency"),
+    "analyzes": ("ds_id", "language"),
+    "software_license": ("ds_id",),
+}
+
+
+def colocated_catalog_write(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
+    """Write the dataset-keyed tables bucketed by ds_id; return a per-dataset rollup joined through the buckets.
+
+    The rollup joins the bucketed dataset, files and subjects tables on ds_id
+    and aggregates per dataset without any exchange.
+    """
+    out = run_folder(spark, "colocated_catalog_write")
+    tables = {name: df for name, df in core_tables(spark, folder).items() if name in COLOCATED_SORT}
+    database = f"catalog_{uuid.uuid4().hex[:12]}"
+    names = store.write_colocated(tables, database, out, buckets, COLOCATED_SORT)
+    ds = spark.table(names["dataset"]).select("ds_id", "title")
+    files = spark.table(names["files"]).groupBy("ds_id").agg(
+        F.count(F.lit(1)).alias("files_listed"), F.sum("size_kb").alias("size_kb")
+    )
+    subjects = spark.table(names["subjects"]).groupBy("ds_id").agg(F.count(F.lit(1)).alias("subjects"))
+    return ds.join(files, "ds_id", "left").join(subjects, "ds_id", "left").select(
+        "ds_id",
+        "title",
+        F.coalesce("files_listed", F.lit(0)).cast("bigint").alias("files_listed"),
+        "size_kb",
+        F.coalesce("subjects", F.lit(0)).cast("bigint").alias("subjects"),
+    )
+
+
+def catalog_sql_entry(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the catalog for SQL users and answer the funder summary through its table function."""
+    sql_entry.register_sql(spark, core_tables(spark, folder))
+    return spark.sql("SELECT * FROM funder_summary() ORDER BY agency ASC NULLS LAST")
