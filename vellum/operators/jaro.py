@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-from vellum.operators.ids import assign_ids
 
 # Distances are compared after rounding to this many decimals, so that a true
 # 0.2 computed as 0.20000000000000007 still counts as within 0.2.
@@ -87,13 +86,13 @@ def similar_pairs(values: DataFrame, column: str, max_distance: float = 0.2) ->
         .withColumn("len", F.size("tokens"))
     )
     occurrences = names.select("name", F.explode("tokens").alias("token"))
-    order = assign_ids(
-        occurrences.groupBy("token").agg(F.count(F.lit(1)).alias("freq")), ["freq", "token"], "rank"
-    )
+    # global order of tokens: rarest first, ties by the token text
+    freq = occurrences.groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
     ranked = (
-        occurrences.join(order.select("token", "rank"), "token")
+        occurrences.join(freq, "token")
         .groupBy("name")
-        .agg(F.array_sort(F.collect_list("rank")).alias("ranks"))
+        .agg(F.array_sort(F.collect_list(F.struct("freq", "token"))).alias("ordered"))
+        .select("name", F.transform("ordered", lambda t: t["token"]).alias("ranks"))
         .join(names.select("name", "len", "tokens"), "name")
     )
     ratio = 1.0 - 3.0 * max_distance

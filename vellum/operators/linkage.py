@@ -1,33 +1,162 @@
 """Complete-linkage clustering of names over a sparse graph of close pairs.
 
-Pairs absent from the graph are farther apart than the cut, so two clusters may
-merge only if every cross pair is an edge; their distance is then the largest
-of those edges. Clusters are merged in rounds by reciprocal nearest neighbours:
-each cluster picks its closest mergeable cluster (ties by first-seen order),
-and pairs that pick each other merge. Complete linkage is reducible, so these
-merges are exactly those of the one-at-a-time agglomeration, and many happen
-per round. Each round is a few joins and aggregates over the edges; the
-membership table is checkpointed between rounds.
+Pairs absent from the graph are farther apart than the cut, so a cluster never
+spans two connected components of the graph of close pairs. The clustering
+therefore runs per component:
+
+1. Components are found by label propagation with pointer jumping: each round
+   takes the smallest label among a name's neighbours and then the label of
+   that label, so the number of rounds grows with the logarithm of the
+   component diameter. Labels are written to the shared checkpoint folder
+   between rounds.
+2. Every component up to ``max_component`` names is clustered in one
+   ``applyInPandas`` pass: its close pairs form a distance matrix (absent pairs
+   too far), and the closest pair of clusters is merged while it lies within
+   the cut, a merged cluster taking the larger of the two distances to every
+   other cluster. Ties go to the pair whose earlier-seen members were seen
+   first.
+3. Larger components, which a single task should not hold, are clustered by
+   distributed rounds of reciprocal nearest-neighbour merges (``linkage_rounds``):
+   each cluster picks its closest mergeable cluster and pairs that pick each
+   other merge. Complete linkage is reducible, so these are merges of the
+   one-at-a-time agglomeration, many per round.
+
+Both paths give a complete-linkage clustering: inside a cluster every pair is
+within the cut, and no two clusters could still merge.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vellum.session import checkpoint_dir
+from vellum.operators.ids import assign_ids
+from vellum.session import run_folder
+
+# Distances are compared after rounding to this many decimals (as the pair search does).
+DISTANCE_DECIMALS = 9
+
+
+def connected_components(edges: DataFrame, folder: str, max_rounds: int = 100) -> DataFrame:
+    """(name, comp) for every name on an edge of ``edges`` (name_a, name_b); comp is the smallest name."""
+    spark = edges.sparkSession
+    both = edges.select(F.col("name_a").alias("src"), F.col("name_b").alias("dst")).unionByName(
+        edges.select(F.col("name_b").alias("src"), F.col("name_a").alias("dst"))
+    )
+    both.write.parquet(f"{folder}/adjacent")
+    both = spark.read.parquet(f"{folder}/adjacent")
+    labels = both.groupBy(F.col("src").alias("name")).agg(F.least(F.min("dst"), F.first("src")).alias("comp"))
+    labels.write.parquet(f"{folder}/labels_0")
+    labels = spark.read.parquet(f"{folder}/labels_0")
+    for round_no in range(1, max_rounds + 1):
+        spread = (
+            both.join(labels.select(F.col("name").alias("src"), "comp"), "src")
+            .groupBy(F.col("dst").alias("name"))
+            .agg(F.min("comp").alias("near"))
+        )
+        stepped = labels.join(spread, "name", "left").select(
+            "name", F.least("comp", F.coalesce("near", "comp")).alias("comp")
+        )
+        jumped = stepped.alias("s").join(
+            stepped.select(F.col("name").alias("via"), F.col("comp").alias("via_comp")),
+            F.col("s.comp") == F.col("via"),
+            "left",
+        ).select("name", F.least("comp", F.coalesce("via_comp", "comp")).alias("comp"))
+        jumped.write.parquet(f"{folder}/labels_{round_no}")
+        fresh = spark.read.parquet(f"{folder}/labels_{round_no}")
+        moved = fresh.alias("n").join(labels.alias("o"), "name").where(F.col("n.comp") != F.col("o.comp"))
+        labels = fresh
+        if moved.isEmpty():
+            return labels
+    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
+
+
+def _cluster_component(rows: pd.DataFrame) -> pd.DataFrame:
+    """Complete linkage of one component from its close pairs (name_a, name_b, distance, seen_a, seen_b)."""
+    names = pd.concat([rows["name_a"], rows["name_b"]], ignore_index=True)
+    seen = pd.concat([rows["seen_a"], rows["seen_b"]], ignore_index=True)
+    members = pd.DataFrame({"name": names, "seen": seen}).drop_duplicates("name").sort_values("seen")
+    index = {name: i for i, name in enumerate(members["name"])}
+    n = len(index)
+    dist = np.full((n, n), np.inf)
+    a = rows["name_a"].map(index).to_numpy()
+    b = rows["name_b"].map(index).to_numpy()
+    d = rows["distance"].round(DISTANCE_DECIMALS).to_numpy()
+    dist[a, b] = d
+    dist[b, a] = d
+    np.fill_diagonal(dist, np.inf)
+    cluster = np.arange(n)  # members are sorted by first sighting, so index order is seen order
+    active = np.ones(n, dtype=bool)
+    while True:
+        live = dist[np.ix_(active, active)]
+        best = live.min() if live.size else np.inf
+        if not np.isfinite(best):
+            break
+        ids = np.flatnonzero(active)
+        ii, jj = np.nonzero(np.triu(live == best, 1))
+        i, j = ids[ii[0]], ids[jj[0]]  # row-major order: the pair with the earliest-seen members
+        merged = np.maximum(dist[i], dist[j])
+        dist[i], dist[:, i] = merged, merged
+        dist[i, i] = np.inf
+        dist[j], dist[:, j] = np.inf, np.inf
+        active[j] = False
+        cluster[cluster == j] = i
+    spelling = members["name"].to_numpy()
+    return pd.DataFrame({"name": spelling, "consolidated": spelling[cluster]})
 
 
-def complete_linkage(names: DataFrame, pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
+def complete_linkage(
+    names: DataFrame, pairs: DataFrame, max_component: int = 1000, max_rounds: int = 200
+) -> DataFrame:
     """Cluster ``names`` (name, first_seen) using ``pairs`` (name_a, name_b, distance).
 
     Returns (name, consolidated): every member takes the spelling of its
     cluster's earliest-seen member. ``first_seen`` must be unique per name.
+    Components above ``max_component`` names go to the distributed rounds.
     """
-    checkpoint_dir(names.sparkSession)
-    members = names.select("name", F.col("name").alias("cid"), F.col("first_seen").alias("cord")).checkpoint()
-    edges = pairs.select("name_a", "name_b", "distance").checkpoint()
-    for _ in range(max_rounds):
+    spark = names.sparkSession
+    folder = run_folder(spark, "complete_linkage")
+    seen = assign_ids(names.select("name", "first_seen"), ["first_seen", "name"], "seen")
+    seen.write.parquet(f"{folder}/seen")
+    seen = spark.read.parquet(f"{folder}/seen")
+    pairs.select("name_a", "name_b", "distance").write.parquet(f"{folder}/edges")
+    edges = spark.read.parquet(f"{folder}/edges")
+    comps = connected_components(edges, folder)
+    sized = comps.join(comps.groupBy("comp").agg(F.count(F.lit(1)).alias("size")), "comp")
+    small = sized.where(F.col("size") <= max_component).select(F.col("name").alias("name_a"), "comp")
+    small_edges = (
+        edges.join(small, "name_a")
+        .join(seen.select(F.col("name").alias("name_a"), F.col("seen").alias("seen_a")), "name_a")
+        .join(seen.select(F.col("name").alias("name_b"), F.col("seen").alias("seen_b")), "name_b")
+    )
+    clustered = small_edges.groupBy("comp").applyInPandas(_cluster_component, "name string, consolidated string")
+    large = sized.where(F.col("size") > max_component).select("name")
+    large_names = names.join(large, "name", "left_semi")
+    large_edges = edges.join(large.select(F.col("name").alias("name_a")), "name_a", "left_semi")
+    spread = linkage_rounds(large_names, large_edges, max_rounds) if not large.isEmpty() else None
+    singles = names.join(comps.select("name"), "name", "left_anti").select("name", F.col("name").alias("consolidated"))
+    out = clustered.unionByName(singles)
+    return out if spread is None else out.unionByName(spread)
+
+
+def linkage_rounds(names: DataFrame, pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Cluster ``names`` (name, first_seen) using ``pairs`` (name_a, name_b, distance) in distributed rounds.
+
+    Returns (name, consolidated): every member takes the spelling of its
+    cluster's earliest-seen member. ``first_seen`` must be unique per name.
+    """
+    spark = names.sparkSession
+    folder = run_folder(spark, "complete_linkage")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    members = stored(names.select("name", F.col("name").alias("cid"), F.col("first_seen").alias("cord")), "members_0")
+    edges = stored(pairs.select("name_a", "name_b", "distance"), "edges")
+    for round_no in range(1, max_rounds + 1):
         ma = members.select(F.col("name").alias("name_a"), F.col("cid").alias("ca"), F.col("cord").alias("oa"))
         mb = members.select(F.col("name").alias("name_b"), F.col("cid").alias("cb"), F.col("cord").alias("ob"))
         cross = edges.join(ma, "name_a").join(mb, "name_b").where(F.col("ca") != F.col("cb"))
@@ -59,17 +188,17 @@ def complete_linkage(names: DataFrame, pairs: DataFrame, max_rounds: int = 200)
             .join(n2, "c2")
             .where((F.col("w1") == F.col("c2")) & (F.col("w2") == F.col("c1")))
             .select(F.col("c2").alias("cid"), F.col("c1").alias("new_cid"), F.col("o1").alias("new_cord"))
-        ).checkpoint()
+        )
+        mutual = stored(mutual, f"merges_{round_no}")
         if mutual.isEmpty():
             break
-        members = (
-            members.join(mutual, "cid", "left")
-            .select(
+        members = stored(
+            members.join(mutual, "cid", "left").select(
                 "name",
                 F.coalesce("new_cid", "cid").alias("cid"),
                 F.coalesce("new_cord", "cord").alias("cord"),
-            )
-            .checkpoint()
+            ),
+            f"members_{round_no}",
         )
     else:
         raise RuntimeError(f"complete linkage did not settle within {max_rounds} rounds")
