@@ -14,8 +14,37 @@ from vellum.sources.raw import Harvest
 CUT = 0.2
 
 
+def plain_jaro(a, b):
+    """Jaro similarity written straight from its definition, scanning the whole match window."""
+    la, lb = len(a), len(b)
+    if la == 0 or lb == 0:
+        return 0.0
+    window = max(la, lb) // 2 - 1
+    taken = [False] * lb
+    a_hits = []
+    for i, ch in enumerate(a):
+        for j in range(max(0, i - window), min(lb - 1, i + window) + 1):
+            if not taken[j] and b[j] == ch:
+                taken[j] = True
+                a_hits.append(ch)
+                break
+    m = len(a_hits)
+    if m == 0:
+        return 0.0
+    b_hits = [b[j] for j in range(lb) if taken[j]]
+    t = sum(x != y for x, y in zip(a_hits, b_hits)) / 2
+    return (m / la + m / lb + (m - t) / m) / 3
+
+
 def _close(a, b):
-    return round(1.0 - jaro_similarity(a, b), 9) <= CUT
+    return round(1.0 - plain_jaro(a, b), 9) <= CUT
+
+
+def test_fast_jaro_equals_plain_jaro():
+    # made-up strings with repeats, transpositions, accents and very different lengths
+    words = ["MARTHA", "MARHTA", "DIXON", "DICKSONX", "abcabcabc", "cbacba", "Müller", "Mueller", "a", "aa", "", "x" * 30 + "y"]
+    for a, b in itertools.product(words, repeat=2):
+        assert jaro_similarity(a, b) == plain_jaro(a, b), (a, b)
 
 
 def _brute_pairs(names):
@@ -28,7 +57,7 @@ def _brute_linkage(names_in_order):
     dist = {}
 
     def d(x, y):
-        return max(round(1.0 - jaro_similarity(a, b), 9) for a in x for b in y)
+        return max(round(1.0 - plain_jaro(a, b), 9) for a in x for b in y)
 
     while True:
         best = None

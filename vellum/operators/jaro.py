@@ -5,10 +5,11 @@ only if they share at least ``tau(la, lb) = ceil((2 - 3d) * la * lb / (la + lb))
 characters (counted with multiplicity), because every Jaro match pairs equal
 characters. Each string becomes a set of (character, occurrence) tokens sorted
 by a global rarest-first order; by the prefix-filter argument, two sets sharing
-``tau`` tokens must share a token within their first ``len - tau + 1``. Every
-string emits that prefix once per feasible partner length, keyed by
-(token, own length, partner length), and an equi-join on the key yields all
-candidates. Survivors of an exact token-overlap test are scored by a vectorised
+``tau`` tokens must share a token within their first ``len - tau + 1``, and
+also within any longer prefix. Every string emits one prefix per feasible
+bucket of partner lengths (geometric buckets), sized by the smallest ``tau``
+over that bucket, keyed by (token, own bucket, partner bucket); an equi-join
+on the key yields all candidates. Survivors of an exact token-overlap test are scored by a vectorised
 UDF and kept when within ``d``.
 """
 
@@ -27,18 +28,29 @@ DISTANCE_DECIMALS = 9
 
 
 def jaro_similarity(a: str, b: str) -> float:
-    """Plain Jaro similarity (no prefix bonus) of two strings, by code point."""
+    """Plain Jaro similarity (no prefix bonus) of two strings, by code point.
+
+    Characters match when equal and at most ``max(la, lb) // 2 - 1`` positions
+    apart, each character of ``b`` used once, scanning ``a`` left to right and
+    taking the first free match. Positions of each character of ``b`` are
+    looked up instead of scanning the whole window.
+    """
     la, lb = len(a), len(b)
     if la == 0 or lb == 0:
         return 0.0
     window = max(la, lb) // 2 - 1
+    positions: dict[str, list[int]] = {}
+    for j, ch in enumerate(b):
+        positions.setdefault(ch, []).append(j)
     taken = [False] * lb
     a_hits = []
     for i, ch in enumerate(a):
-        lo = max(0, i - window)
-        hi = min(lb - 1, i + window)
-        for j in range(lo, hi + 1):
-            if not taken[j] and b[j] == ch:
+        lo = i - window
+        hi = i + window
+        for j in positions.get(ch, ()):
+            if j > hi:
+                break
+            if j >= lo and not taken[j]:
                 taken[j] = True
                 a_hits.append(ch)
                 break
@@ -66,6 +78,19 @@ def _tokens(name: F.Column) -> F.Column:
     )
 
 
+# Width of the length buckets used to key candidate pairs: lengths l with the same floor(log(l) / log(1.25)).
+LENGTH_BUCKET_STEP = 1.25
+
+
+def _length_bucket(length: F.Column) -> F.Column:
+    return F.floor(F.log(LENGTH_BUCKET_STEP, length.cast("double")) + F.lit(1e-9)).cast("int")
+
+
+def _bucket_floor(bucket: F.Column) -> F.Column:
+    """A length no longer than the shortest length of ``bucket`` (one below, against rounding)."""
+    return F.greatest(F.lit(1), F.floor(F.pow(F.lit(LENGTH_BUCKET_STEP), bucket)).cast("int") - F.lit(1))
+
+
 def _tau(la: F.Column, lb: F.Column, coef: float) -> F.Column:
     return F.ceil(F.lit(coef) * la * lb / (la + lb) - F.lit(1e-9)).cast("int")
 
@@ -96,36 +121,35 @@ def similar_pairs(values: DataFrame, column: str, max_distance: float = 0.2) ->
         .join(names.select("name", "len", "tokens"), "name")
     )
     ratio = 1.0 - 3.0 * max_distance
+    lo = F.greatest(F.lit(1), F.ceil(F.col("len") * F.lit(ratio) - F.lit(1e-9)).cast("int"))
+    hi = F.floor(F.col("len") / F.lit(ratio) + F.lit(1e-9)).cast("int")
+    # Partner lengths are grouped into geometric buckets; a name emits its prefix once per
+    # feasible partner bucket, sized by the loosest bound in that bucket (its shortest
+    # length), so the candidates still include every close pair.
     emitted = (
-        ranked.withColumn(
-            "partner_len",
-            F.explode(
-                F.sequence(
-                    F.greatest(F.lit(1), F.ceil(F.col("len") * F.lit(ratio) - F.lit(1e-9)).cast("int")),
-                    F.floor(F.col("len") / F.lit(ratio) + F.lit(1e-9)).cast("int"),
-                )
-            ),
-        )
-        .withColumn("tau", _tau(F.col("len"), F.col("partner_len"), coef))
-        .where((F.col("tau") <= F.least("len", "partner_len")) & (F.col("tau") >= 1))
+        ranked.withColumn("own", _length_bucket(F.col("len")))
+        .withColumn("lo", lo)
+        .withColumn("partner", F.explode(F.sequence(_length_bucket(lo), _length_bucket(hi))))
+        .withColumn("shortest", F.greatest(F.col("lo"), _bucket_floor(F.col("partner"))))
+        .withColumn("tau", _tau(F.col("len"), F.col("shortest"), coef))
+        .where(F.col("tau") >= 1)
         .select(
             "name",
-            "len",
-            "partner_len",
-            F.explode(F.slice("ranks", 1, F.col("len") - F.col("tau") + 1)).alias("rank"),
+            "own",
+            "partner",
+            F.explode(F.slice("ranks", 1, F.greatest(F.col("len") - F.col("tau") + 1, F.lit(1)))).alias("rank"),
         )
     )
-    a = emitted.select(
-        F.col("name").alias("name_a"), F.col("len").alias("la"), F.col("partner_len").alias("lb"), "rank"
-    )
-    b = emitted.select(
-        F.col("name").alias("name_b"), F.col("len").alias("lb"), F.col("partner_len").alias("la"), "rank"
-    )
+    a = emitted.select(F.col("name").alias("name_a"), F.col("own").alias("ba"), F.col("partner").alias("bb"), "rank")
+    b = emitted.select(F.col("name").alias("name_b"), F.col("own").alias("bb"), F.col("partner").alias("ba"), "rank")
+    lengths = names.select("name", "len")
     candidates = (
-        a.join(b, ["rank", "la", "lb"])
+        a.join(b, ["rank", "ba", "bb"])
         .where(F.col("name_a") < F.col("name_b"))
-        .select("name_a", "name_b", "la", "lb")
+        .select("name_a", "name_b")
         .distinct()
+        .join(lengths.select(F.col("name").alias("name_a"), F.col("len").alias("la")), "name_a")
+        .join(lengths.select(F.col("name").alias("name_b"), F.col("len").alias("lb")), "name_b")
     )
     ta = names.select(F.col("name").alias("name_a"), F.col("tokens").alias("ta"))
     tb = names.select(F.col("name").alias("name_b"), F.col("tokens").alias("tb"))
@@ -134,5 +158,10 @@ def similar_pairs(values: DataFrame, column: str, max_distance: float = 0.2) ->
         .join(tb, "name_b")
         .where(F.size(F.array_intersect("ta", "tb")) >= _tau(F.col("la"), F.col("lb"), coef))
     )
-    scored = checked.select("name_a", "name_b", jaro_distance_udf("name_a", "name_b").alias("distance"))
+    # scoring is the CPU-heavy step: spread it over all shuffle partitions, which
+    # adaptive execution would otherwise coalesce into a few because the rows are small
+    spread = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scored = checked.repartition(spread, "name_a", "name_b").select(
+        "name_a", "name_b", jaro_distance_udf("name_a", "name_b").alias("distance")
+    )
     return scored.where(F.round("distance", DISTANCE_DECIMALS) <= F.lit(max_distance))
