@@ -90,22 +90,23 @@ class People:
             F.col("affiliation_or_none").alias("affiliation"), F.col("consolidated").alias("institution")
         )
 
+    @cached_property
+    def named(self) -> DataFrame:
+        """Mentions with their consolidated author name (tables keyed on authors need nothing more)."""
+        return self.mentions.where(F.col("name").isNotNull()).join(self.author_clusters, "name")
+
     @cached_property
     def resolved(self) -> DataFrame:
         """Mentions with their consolidated author and institution."""
-        return (
-            self.mentions.where(F.col("name").isNotNull())
-            .join(self.author_clusters, "name")
-            .join(
-                self.institution_clusters.withColumnRenamed("affiliation", "affiliation_or_none"),
-                "affiliation_or_none",
-            )
+        return self.named.join(
+            self.institution_clusters.withColumnRenamed("affiliation", "affiliation_or_none"),
+            "affiliation_or_none",
         )
 
     @cached_property
     def authors(self) -> DataFrame:
         """One row per consolidated author: id, name, mention/dataset/affiliation counts, first ORCID."""
-        per_author = self.resolved.groupBy(F.col("consolidated").alias("name")).agg(
+        per_author = self.named.groupBy(F.col("consolidated").alias("name")).agg(
             F.count(F.lit(1)).alias("mentions"),
             F.count_distinct("ds_id").alias("datasets"),
             F.count_distinct("affiliation").alias("affiliations"),
@@ -141,7 +142,7 @@ class People:
     def dataset_authors(self) -> DataFrame:
         """Distinct (ds_id, auth_id)."""
         return (
-            self.resolved.join(self.authors.select(F.col("name").alias("consolidated"), "auth_id"), "consolidated")
+            self.named.join(self.authors.select(F.col("name").alias("consolidated"), "auth_id"), "consolidated")
             .select("ds_id", "auth_id")
             .distinct()
         )
