@@ -2,7 +2,7 @@
 
 import pytest
 
-from vellum.plans import catalog_sql, jobs, upkeep_sql
+from vellum.plans import catalog_sql, jobs, people_sql, upkeep_sql
 from vellum.testing import diff_rows, duckdb_rows
 
 CASES = {
@@ -68,6 +68,9 @@ CASES = {
     "keyword_alias_merge": (jobs.keyword_alias_merge, upkeep_sql.KEYWORD_ALIAS_MERGE_SQL),
     "sanitized_descriptions": (jobs.sanitized_descriptions, upkeep_sql.SANITIZED_DESCRIPTIONS_SQL),
     "catalog_term_search": (jobs.catalog_term_search, upkeep_sql.CATALOG_TERM_SEARCH_SQL),
+    "person_name_flip": (jobs.person_name_flip, people_sql.PERSON_NAME_FLIP_SQL),
+    "institution_from_affiliation": (jobs.institution_from_affiliation, people_sql.INSTITUTION_FROM_AFFILIATION_SQL),
+    "catalog_sql_entry": (jobs.catalog_sql_entry, catalog_sql.FUNDER_SUMMARY_SQL),
 }
 
 
