@@ -217,6 +217,11 @@ def approx_unique_downloaders(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.approx_unique_downloaders(Harvest(spark, folder).download_events)
 
 
+def collection_download_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    cat = open_harvest(spark, folder)
+    return metrics.collection_download_ranking(cat, cat.harvest.download_events)
+
+
 def file_download_counts(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.file_download_counts(Harvest(spark, folder).download_events)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.functions.text import ntz_literal
@@ -98,6 +98,32 @@ def approx_unique_downloaders(events: DataFrame, lg_config_k: int = 14) -> DataF
     )
 
 
+def collection_download_ranking(cat: Catalog, events: DataFrame) -> DataFrame:
+    """Collections ranked per calendar month by download events on their datasets.
+
+    Events are taken once per event_id (first arrival) and placed in the
+    collection of their dataset (the root for a dataset without a known
+    collection); events on datasets the catalog does not list are left out.
+    rank = 1.. per month by downloads descending, ties by identifier; users =
+    distinct non-null downloading accounts. The ranking window is partitioned
+    by month, so each window holds at most one row per collection.
+    """
+    placed = cat.datasets_in_collections.select("ds_id", F.col("col_identifier").alias("identifier"))
+    per = (
+        unique_events(events)
+        .select(
+            F.col("dataset_persistent_id").alias("ds_id"),
+            "u_id",
+            F.trunc(F.col("event_time").cast("date"), "month").alias("month"),
+        )
+        .join(placed, "ds_id")
+        .groupBy("month", "identifier")
+        .agg(F.count(F.lit(1)).alias("downloads"), F.count_distinct("u_id").alias("users"))
+    )
+    rank = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("downloads"), F.asc("identifier")))
+    return per.select("month", rank.alias("rank"), "identifier", "downloads", "users")
+
+
 def file_download_counts(events: DataFrame) -> DataFrame:
     """Download events per file and its latest download; files never downloaded are absent."""
     return (

@@ -325,3 +325,14 @@ FROM {src} WHERE contains({c}, '{term.replace("'", "''")}') HAVING count(*) > 0"
     for t, (src, cols) in _SEARCH_TABLES.items()
     for c in cols
 )
+
+COLLECTION_DOWNLOAD_RANKING_SQL = _with(_FILES, _DATASETS, _COLLECTIONS, _EVENTS) + """
+, per AS (
+  SELECT CAST(date_trunc('month', e.event_time) AS DATE) AS month, dc.col_identifier AS identifier,
+         CAST(count(*) AS BIGINT) AS downloads, CAST(count(DISTINCT e.u_id) AS BIGINT) AS users
+  FROM events e JOIN dataset_collection dc ON dc.ds_id = e.dataset_persistent_id
+  GROUP BY 1, 2)
+SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY downloads DESC, identifier) AS INTEGER) AS rank,
+       identifier, downloads, users
+FROM per
+"""
