@@ -109,3 +109,21 @@ def test_counters_resume_after_stop(spark, odd_dir):
     result = counters.read_counters(spark, out).select("counter", "owner", "value")
     _same(result, odd_dir, COUNTERS_STREAM_SQL)
     assert spark.read.parquet(f"{out}/rejected").where("accepted").count() == 0
+
+
+def test_download_totals_resume_after_stop(spark, odd_dir):
+    h = Harvest(spark, odd_dir)
+    landing, staged = _land_in_parts(spark, h.download_events, "arrived_at", 4)
+    parts = _part_files(staged)
+    out = tempfile.mkdtemp(prefix="totals-out-")
+    check = f"{out}/_checkpoint"
+
+    def run():
+        events = downloads.read_event_stream(spark, landing, "part-*.parquet", max_files_per_trigger=1)
+        downloads.start_download_totals(events, out, check).awaitTermination()
+
+    _copy_parts(staged, landing, parts[:1])
+    run()
+    _copy_parts(staged, landing, parts[1:])
+    run()
+    _same(downloads.read_totals(spark, out), odd_dir, DOWNLOAD_COUNTS_STREAM_SQL)
