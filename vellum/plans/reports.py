@@ -221,8 +221,9 @@ def total_size(cat: Catalog) -> DataFrame:
     datasets. NULL sizes are skipped and an entity without a sized file is NULL.
     """
     kb = "decimal(38,1)"
+    # one aggregate over the files; every scope rolls up from it (the NULL ds_id group holds orphans)
     per_ds = cat.files.groupBy("ds_id").agg(F.sum("size_kb").alias("kb"))
-    overall = cat.files.agg(F.sum("size_kb").alias("kb")).select(
+    overall = per_ds.agg(F.sum("kb").alias("kb")).select(
         F.lit("all").alias("scope"), F.lit(None).cast("string").alias("id"), F.col("kb").cast(kb).alias("total_kb")
     )
     datasets = cat.datasets.select("ds_id").join(per_ds, "ds_id", "left").select(
