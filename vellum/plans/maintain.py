@@ -18,8 +18,13 @@ from vellum.plans.catalog import Catalog, first_dataset_items
 
 
 def feed_rows(changes: DataFrame, table_name: str) -> DataFrame:
-    """Changes of one target table, exact repeats once."""
-    return changes.where(F.col("table_name") == F.lit(table_name)).distinct()
+    """Changes of one target table, exact repeats once.
+
+    A change id is only ever repeated as an exact copy of its row, so
+    deduplicating on it alone removes exactly the repeats, and lets the scan
+    read only the columns the caller uses.
+    """
+    return changes.where(F.col("table_name") == F.lit(table_name)).dropDuplicates(["change_id"])
 
 
 def accept_changes(
