@@ -18,7 +18,11 @@ def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     the scan. ``order`` must tell apart the different rows of a key; rows equal
     on the key and the whole order count as one reading.
     """
-    by = F.struct(*order)
     rest = [c for c in df.columns if c not in keys]
+    if set(rest) <= set(order):
+        # the order already names every column: nothing can be pruned, so keep one copy of the row
+        first = df.groupBy(*keys).agg(F.min(F.struct(*order)).alias("__first"))
+        return first.select(*keys, *[F.col(f"__first.{c}").alias(c) for c in rest])
+    by = F.struct(*order)
     picked = df.groupBy(*keys).agg(*[F.min_by(c, by).alias(c) for c in rest])
     return picked.select(*keys, *rest)
