@@ -11,7 +11,7 @@ from vellum.streaming import counters, downloads
 from vellum.streaming.streams_sql import COUNTERS_STREAM_SQL, DOWNLOAD_COUNTS_STREAM_SQL
 from vellum.testing import diff_rows, duckdb_rows
 
-# The event log as the contract states it, without the ingest time.
+# The event log the job must store: first arrivals with known references, without the ingest time.
 LOG_SQL = """
 WITH first_arrival AS (
   SELECT * FROM download_events
