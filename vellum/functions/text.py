@@ -107,3 +107,13 @@ def half_up_ratio(num: Column, den: Column, scale: int) -> Column:
 def ntz_literal(value) -> Column:
     """A wall-clock timestamp literal without zone, independent of the session time zone."""
     return F.to_timestamp_ntz(F.lit(value.isoformat(sep=" ")))
+
+
+def report_line(*parts: Column | str) -> Column:
+    """One text line from literal text and columns, e.g. ``report_line(F.col("name"), ": ", F.col("n"))``.
+
+    Plain strings are literal text; a NULL value prints as nothing instead of
+    blanking the whole line.
+    """
+    cols = [F.lit(p) if isinstance(p, str) else p.cast("string") for p in parts]
+    return F.concat_ws("", *cols)

@@ -48,3 +48,13 @@ def dense_ids(df: DataFrame, column: str, name: str) -> DataFrame:
     """Equal values share one key, numbered in sorted order; NULL gets none."""
     values = assign_ids(df.select(column).where(F.col(column).isNotNull()).distinct(), [column], name)
     return df.join(values, column, "left")
+
+
+def fill_missing_ids(df: DataFrame, column: str, parent: str, order: Sequence[str | Column]) -> DataFrame:
+    """A missing ``column`` becomes ``<parent>/<n>``, n the row's number in ``order`` over the whole table.
+
+    The numbering is the gap-free ``assign_ids``, so it needs no single-partition window.
+    """
+    numbered = assign_ids(df, order, "__n")
+    filled = F.coalesce(F.col(column), F.concat(F.col(parent), F.lit("/"), F.col("__n").cast("string")))
+    return numbered.withColumn(column, filled).drop("__n")

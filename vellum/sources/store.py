@@ -78,6 +78,19 @@ def read_csv_text(spark: SparkSession, path: str, name: str, columns: Sequence[s
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(f"{path.rstrip('/')}/{name}")
 
 
+# Table names of the export where they differ from the catalog's: plural where a name alone would clash.
+EXPORT_TABLE_NAMES = {"file": "files", "grant": "grants", "user": "users", "subject": "subjects", "keyword": "keywords"}
+
+
+def export_names(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Tables renamed for export: plural table names as above, and key columns ``*_id`` as ``*_ID``."""
+    renamed = {}
+    for name, df in tables.items():
+        mapping = {c: c[:-3] + "_ID" for c in df.columns if c.endswith("_id")}
+        renamed[EXPORT_TABLE_NAMES.get(name, name)] = df.withColumnsRenamed(mapping) if mapping else df
+    return renamed
+
+
 def sql_literal(c: Column, data_type) -> Column:
     """A column as a quoted SQL literal: apostrophes doubled, NULL for a missing value."""
     if isinstance(data_type, DateType):
