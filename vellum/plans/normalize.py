@@ -55,6 +55,11 @@ CATALOG_ORDER = (
     "empty_files",
 )
 
+# Build order: every table after the tables its plan reads, so that each reads stored copies.
+BUILD_ORDER = ("files", "dataset", "collection") + tuple(
+    t for t in CATALOG_ORDER if t not in ("files", "dataset", "collection")
+)
+
 # Key columns of every catalog table.
 CATALOG_KEYS: dict[str, tuple[str, ...]] = {
     "collection": ("identifier",),
@@ -179,18 +184,19 @@ SWAP = {
 
 
 def build_catalog(spark: SparkSession, harvest_folder: str, out: str, tables: Iterable[str] = CATALOG_ORDER) -> dict[str, DataFrame]:
-    """Build the catalog tables of one harvest, store each under ``out/<table>``, return the stored tables."""
+    """Build the catalog tables of one harvest, store each under ``out/<table>``, return them in load order."""
     cat = Catalog(Harvest(spark, harvest_folder))
     people = People(cat)
     build = builders(cat, people)
+    wanted = list(tables)
     stored: dict[str, DataFrame] = {}
-    for name in tables:
+    for name in [t for t in BUILD_ORDER if t in wanted]:
         build[name]().write.mode("errorifexists").parquet(f"{out}/{name}")
         stored[name] = spark.read.parquet(f"{out}/{name}")
         if name in SWAP:
             owner, attr = SWAP[name]
             setattr(cat if owner == "cat" else people, attr, stored[name])
-    return stored
+    return {name: stored[name] for name in wanted}
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
