@@ -146,3 +146,39 @@ def test_author_tables_are_consistent(spark, odd_dir):
     assert ids == list(range(1, len(ids) + 1))
     uploads = jobs.file_uploads_table(spark, odd_dir)
     assert uploads.join(authors, "auth_id", "left_anti").count() == 0
+
+
+def test_connected_components_match_union_find(spark):
+    import random
+    import tempfile
+
+    from vellum.operators.linkage import connected_components
+
+    # made-up graphs: a long chain in shuffled name order, a star, a cycle and scattered pairs
+    rng = random.Random(5)
+    chain = [f"c{i:03d}" for i in range(60)]
+    rng.shuffle(chain)
+    edges = list(zip(chain, chain[1:]))
+    edges += [("s00", f"s{i:02d}") for i in range(1, 20)]
+    cycle = [f"r{i}" for i in range(12)]
+    edges += list(zip(cycle, cycle[1:] + cycle[:1]))
+    edges += [(f"p{i}a", f"p{i}b") for i in range(10)]
+    edges = [(a, b) if a < b else (b, a) for a, b in edges]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    expected = {}
+    for n in {x for e in edges for x in e}:
+        root = find(n)
+        expected[n] = min(m for m in parent if find(m) == root)
+    df = spark.createDataFrame(edges, "name_a string, name_b string")
+    got = {r.name: r.comp for r in connected_components(df, tempfile.mkdtemp(prefix="cc-")).collect()}
+    assert got == expected

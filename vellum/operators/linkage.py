@@ -4,11 +4,14 @@ Pairs absent from the graph are farther apart than the cut, so a cluster never
 spans two connected components of the graph of close pairs. The clustering
 therefore runs per component:
 
-1. Components are found by label propagation with pointer jumping: each round
-   takes the smallest label among a name's neighbours and then the label of
-   that label, so the number of rounds grows with the logarithm of the
-   component diameter. Labels are written to the shared checkpoint folder
-   between rounds.
+1. Components are found by label propagation with hooking and pointer
+   jumping: each round every edge offers the smaller of its two end labels to
+   its own end and to the node named by the larger label (which relabels a
+   whole tree at once), and every name then takes the label of its label.
+   Labels only decrease and always name a member of the component, and the
+   smallest name never changes, so at rest each component carries its
+   smallest name. Labels are written to the shared checkpoint folder between
+   rounds.
 2. Every component up to ``max_component`` names is clustered in one
    ``applyInPandas`` pass: its close pairs form a distance matrix (absent pairs
    too far), and the closest pair of clusters is merged while it lies within
@@ -51,24 +54,32 @@ def connected_components(edges: DataFrame, folder: str, max_rounds: int = 100) -
     labels.write.parquet(f"{folder}/labels_0")
     labels = spark.read.parquet(f"{folder}/labels_0")
     for round_no in range(1, max_rounds + 1):
-        spread = (
-            both.join(labels.select(F.col("name").alias("src"), "comp"), "src")
-            .groupBy(F.col("dst").alias("name"))
-            .agg(F.min("comp").alias("near"))
+        ends = both.join(labels.select(F.col("name").alias("src"), F.col("comp").alias("cs")), "src").join(
+            labels.select(F.col("name").alias("dst"), F.col("comp").alias("cd")), "dst"
         )
-        stepped = labels.join(spread, "name", "left").select(
-            "name", F.least("comp", F.coalesce("near", "comp")).alias("comp")
+        # each edge offers the smaller label to its own end and to the node named by the larger label
+        offers = ends.select(F.col("src").alias("target"), F.col("cd").alias("offer")).unionByName(
+            ends.where(F.col("cs") != F.col("cd")).select(
+                F.greatest("cs", "cd").alias("target"), F.least("cs", "cd").alias("offer")
+            )
+        )
+        best = offers.groupBy(F.col("target").alias("name")).agg(F.min("offer").alias("offer"))
+        current = labels.join(best, "name", "left").select(
+            "name", F.col("comp").alias("before"), F.least("comp", F.coalesce("offer", "comp")).alias("comp")
+        )
+        for _ in range(2):
+            # pointer jumping: take the label of one's label
+            current = current.alias("s").join(
+                current.select(F.col("name").alias("via"), F.col("comp").alias("via_comp")),
+                F.col("s.comp") == F.col("via"),
+                "left",
+            ).select("name", "before", F.least("comp", F.coalesce("via_comp", "comp")).alias("comp"))
+        current.select("name", "comp", (F.col("comp") != F.col("before")).alias("moved")).write.parquet(
+            f"{folder}/labels_{round_no}"
         )
-        jumped = stepped.alias("s").join(
-            stepped.select(F.col("name").alias("via"), F.col("comp").alias("via_comp")),
-            F.col("s.comp") == F.col("via"),
-            "left",
-        ).select("name", F.least("comp", F.coalesce("via_comp", "comp")).alias("comp"))
-        jumped.write.parquet(f"{folder}/labels_{round_no}")
         fresh = spark.read.parquet(f"{folder}/labels_{round_no}")
-        moved = fresh.alias("n").join(labels.alias("o"), "name").where(F.col("n.comp") != F.col("o.comp"))
-        labels = fresh
-        if moved.isEmpty():
+        labels = fresh.select("name", "comp")
+        if fresh.where("moved").isEmpty():
             return labels
     raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
