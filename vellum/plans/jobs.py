@@ -290,8 +290,10 @@ def synthetic_download_log(
 def file_changes_applied(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the file changes; store the rejected changes and the next files table."""
     cat = open_harvest(spark, folder)
-    decided = maintain.decide_file_changes(cat, cat.harvest.catalog_changes)
     out = run_folder(spark, "file_changes_applied")
+    # decide once, store the decisions, and derive both outputs from the stored copy
+    maintain.decide_file_changes(cat, cat.harvest.catalog_changes).write.parquet(f"{out}/decided")
+    decided = spark.read.parquet(f"{out}/decided")
     decided.where("NOT accepted").write.parquet(f"{out}/rejected")
     maintain.file_changes_applied(cat, decided).write.parquet(f"{out}/files")
     return spark.read.parquet(f"{out}/files")
