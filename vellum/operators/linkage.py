@@ -149,7 +149,10 @@ def complete_linkage(
     spread = linkage_rounds(large_names, large_edges, max_rounds) if not large.isEmpty() else None
     singles = names.join(comps.select("name"), "name", "left_anti").select("name", F.col("name").alias("consolidated"))
     out = clustered.unionByName(singles)
-    return out if spread is None else out.unionByName(spread)
+    out = out if spread is None else out.unionByName(spread)
+    # stored once, so every table built on the clusters reads them instead of clustering again
+    out.write.parquet(f"{folder}/clusters")
+    return spark.read.parquet(f"{folder}/clusters")
 
 
 def linkage_rounds(names: DataFrame, pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
