@@ -9,18 +9,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for cutting lineage, taken from ``spark.checkpoint.dir``.
 
     Iterative jobs checkpoint into this folder so a lost executor never forces a
-    recomputation from the first round. The folder must be visible to every
-    executor (HDFS, object store, shared mount); the session names it.
+    recomputation from the first round. On a cluster the folder must be visible
+    to every executor (HDFS, object store, shared mount) and the session must
+    name it. Only a local-mode session without one (a single machine, as in
+    tests) gets a fresh temporary folder of its own.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder shared by all executors"
-        )
     sc = spark.sparkContext
+    if not folder:
+        folder = sc.getCheckpointDir()
+    if not folder:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder shared by all executors")
+        import tempfile
+
+        folder = tempfile.mkdtemp(prefix="vellum-checkpoints-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(folder)
-    return folder
+    return spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
