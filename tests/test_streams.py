@@ -57,10 +57,16 @@ def _land_in_parts(spark, df, order, parts):
 
 
 def _copy_parts(staged, landing, names):
+    """Land the parts one after another, each with a later modification time, as files arrive over time."""
+    import os
     import shutil
+    import time
 
-    for name in names:
+    start = time.time()
+    for i, name in enumerate(names):
         shutil.copy(f"{staged}/{name}", f"{landing}/{name}")
+        stamp = start + i
+        os.utime(f"{landing}/{name}", (stamp, stamp))
 
 
 def _part_files(staged):
