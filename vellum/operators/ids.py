@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vellum.session import run_folder
+
 
 def assign_ids(
     df: DataFrame,
@@ -18,8 +20,11 @@ def assign_ids(
 
     Rows are range-partitioned on the order and sorted within each range; a row's
     position inside its range comes from the partition-local row counter, and the
-    range's offset from the sizes of the ranges before it. Only one row per range
-    (a bounded number) is combined on a single task and broadcast back.
+    range's offset from the sizes of the ranges before it. The ranged rows are
+    stored once and both steps read that copy: Spark samples range limits anew
+    for every plan, so planning the ranges twice would count other ranges than
+    it numbers. Only one row per range (a bounded number) is combined on a
+    single task and broadcast back.
     """
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -32,6 +37,9 @@ def assign_ids(
             F.monotonically_increasing_id() - F.col("__range").cast("long") * F.lit(1 << 33),
         )
     )
+    folder = run_folder(spark, "ids")
+    ranged.write.parquet(folder)
+    ranged = spark.read.schema(ranged.schema).parquet(folder)
     sizes = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))
     before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
