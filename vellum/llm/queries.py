@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vellum.llm import html_text, merkle, mixing, simhash
+from vellum.llm import html_text, merkle, mixing, neighbours, pieces, secrets, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +33,28 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of the sources at 5 : 2 : 1 takes."""
     return mixing.mix_report(_table(spark, folder, "documents"), weights=(5, 2, 1), most=3.0)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, learned from ``labels``."""
+    return toxicity.toxicity_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every string in the documents that may be a secret, and whether it is one; the string itself is not shown."""
+    found = secrets.scan_secrets(_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "path", "start", "n_chars", F.sha2("candidate", 256).alias("candidate_sha256"), "score", "is_secret"
+    )
+
+
+def document_tokens(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Every document as token ids of a SentencePiece model (default: the 32k BPE model in TOKENIZER_DIR)."""
+    path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_documents(_table(spark, folder, "documents"), Path(path).read_bytes())
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    embeddings = _table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
