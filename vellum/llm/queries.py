@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import html_text, merkle, mixing, neighbours, pieces, secrets, simhash, toxicity
+from vellum.llm import html_text, merkle, mixing, neighbours, pieces, privacy, repeats, secrets, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +58,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     embeddings = _table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document shows personal data, and terms that give it away."""
+    return privacy.find_private_spans(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps once passages of 50 bytes or more that an earlier document has are removed."""
+    kept = repeats.remove_repeats(_table(spark, folder, "documents"), length=50)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
