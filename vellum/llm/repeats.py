@@ -11,8 +11,8 @@ corpus, so only sampled positions are ranked, and only up to ``length`` bytes:
    Anchors that only one document has drop out.
 2. Runs are ranked by all their bytes (pairs of ranks at the run's two ends). A run that an
    earlier document has too is removed as a whole.
-3. Where different runs share the 17 bytes before or after their anchor, a part of them may be
-   equal: a passage starts or ends there. Only their windows are ranked one by one.
+3. Where different runs share most of a window's bytes, a part of them may be equal: a passage
+   starts or ends there. Only their windows are ranked one by one, one copy of each run.
 
 The result is the same as comparing every window with every other. Rows are
 keyed by content, so a common passage is one group only where it is aggregated
@@ -35,6 +35,8 @@ from vellum.session import run_folder
 ANCHOR = 16
 PIECE = 1 << 18
 PLACE_BITS = 20
+BINS = 4
+DOC_BITS = 24
 M1, M2, M3 = (np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD))
 
 
@@ -78,6 +80,8 @@ class Runs:
         self.count = np.diff(np.append(new, len(windows)))
         self.anchor = anchors[new]
         self.text = np.searchsorted(ends, self.first, side="right")
+        step = -(-span // BINS)
+        self.bins = [(low, min(low + step, span) - 1) for low in range(0, span, step)]
 
     def keep(self, mask: np.ndarray) -> None:
         self.first, self.count, self.anchor, self.text = (x[mask] for x in (self.first, self.count, self.anchor, self.text))
@@ -95,15 +99,21 @@ class Runs:
         last = self.first + self.count - 1
         return _mix(self.windows(self.first), self.windows(last), self.count.astype(np.uint64)).view(np.int64)
 
-    def sides(self) -> tuple[np.ndarray, np.ndarray]:
-        """Ranks of each anchor with half a window's rest before and after it; 0 where no window of the run has that."""
-        half = (self.length - ANCHOR) // 2
-        ranks, a, top = self.ranks, self.anchor, len(self.ranks) - 1
-        before = _mix(*(ranks[np.maximum(a - s, 0)] for s in (*range(half, 0, -ANCHOR), 0)), *([ranks[np.maximum(a - ANCHOR, 0)]] if half > ANCHOR else []))
-        after = _mix(*(ranks[np.minimum(a + s, top)] for s in (0, *range(ANCHOR, half, ANCHOR), half)), np.full(len(a), 1, np.uint64))
-        before[a - self.first < half] = 0
-        after[self.first + self.count - 1 + self.length < a + ANCHOR + half] = 0
-        return before.view(np.int64) >> 32, after.view(np.int64) >> 32
+    def cores(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each run and bin of windows by their distance to the anchor: the rank of the bytes that all
+        windows of the bin share, and whether the run has such windows."""
+        nearest = self.anchor - self.first - self.count + 1
+        furthest = self.anchor - self.first
+        ranks, has = [], []
+        for low, high in self.bins:
+            size = self.length - (high - low)
+            at = self.anchor - low
+            steps = (*range(0, size - ANCHOR, ANCHOR), size - ANCHOR)
+            inside = (furthest >= low) & (nearest <= high)
+            at = np.where(inside, at, 0)
+            ranks.append(_mix(*(self.ranks[np.minimum(at + s, len(self.ranks) - 1)] for s in steps)).view(np.int64) >> 32)
+            has.append(inside)
+        return np.stack(ranks, axis=1), np.stack(has, axis=1)
 
 
 def _text_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[Runs, np.ndarray, np.ndarray]]:
@@ -138,76 +148,70 @@ def _batch(**columns: np.ndarray) -> pa.RecordBatch:
 
 
 def repeated_ranges(texts: DataFrame, length: int, bitmap_bits: int) -> DataFrame:
-    """(doc_id, start, end): ranges of bytes, many overlapping, that together cover all that an earlier document has."""
+    """(doc_id, code): runs of windows that an earlier document has; code is start * length + windows - 1."""
     spark = texts.sparkSession
     folder = run_folder(spark, "repeats")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs, ids, _ in _text_runs(batches, length):
-            yield _batch(anchor=runs.anchors().astype(np.int32), doc_id=ids[runs.text])
-
-    shared = (
-        texts.mapInArrow(anchors, "anchor int, doc_id long")
-        .groupBy("anchor")
-        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-        .where("low < high")
-    )
+        for runs, _, _ in _text_runs(batches, length):
+            own = np.unique((runs.text << 32) | (runs.anchors() & 0xFFFFFFFF))  # once for each text
+            yield _batch(anchor=own.astype(np.uint32).view(np.int32))
+
+    shared = texts.mapInArrow(anchors, "anchor int").groupBy("anchor").count().where("count > 1")
     in_two = spark.sparkContext.broadcast(bitmaps.build(shared, F.col("anchor").cast("long"), bitmap_bits))
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs, ids, offsets in _text_runs(batches, length):
             runs.keep(bitmaps.holds(in_two.value, runs.anchors()))
-            before, after = runs.sides()
-            yield _batch(
-                content=runs.contents(), doc_id=ids[runs.text], start=runs.first + offsets[runs.text],
-                count=runs.count.astype(np.int32), before=before.astype(np.int32), after=after.astype(np.int32),
-            )
+            code = (runs.first + offsets[runs.text]) * length + runs.count - 1
+            yield _batch(content=runs.contents(), doc_id=ids[runs.text], code=code)
 
-    schema = "content long, doc_id long, start long, count int, before int, after int"
     first = F.min("doc_id").over(Window.partitionBy("content"))
-    ranked = texts.mapInArrow(contents, schema).withColumn("earlier", first < F.col("doc_id"))
-    side = lambda name: F.when(~F.col("earlier"), F.col(name)).alias(name)
-    ranked.select(
-        F.when(F.col("earlier"), F.col("doc_id")).alias("doc_id"),
-        F.when(F.col("earlier"), F.col("start")).alias("start"),
-        (F.col("start") + F.col("count") + length - 1).alias("end"),
-        side("content"),
-        side("before"),
-        side("after"),
-    ).withColumn("end", F.when(F.col("start").isNotNull(), F.col("end"))).write.parquet(f"{folder}/runs")
-    runs_read = spark.read.parquet(f"{folder}/runs")
-    whole = runs_read.where("doc_id is not null").select("doc_id", "start", "end")
-    edges = (
-        runs_read.where("content is not null")
-        .select(F.explode(F.array("before", "after")).alias("side"), "content")
-        .where("side != 0")
-        .groupBy("side")
-        .agg(F.min("content").alias("low"), F.max("content").alias("high"))
-        .where("low < high")
+    earlier = F.col("first") < F.col("doc_id")
+    texts.mapInArrow(contents, "content long, doc_id long, code long").withColumn("first", first).select(
+        F.when(earlier, F.col("doc_id")).alias("doc_id"),
+        F.when(earlier, F.col("code")).alias("code"),
+        F.when(~earlier, F.col("content").bitwiseXOR(F.col("doc_id"))).alias("original"),
+    ).write.parquet(f"{folder}/runs")
+    ranked = spark.read.schema("doc_id long, code long, original long").parquet(f"{folder}/runs")
+    originals = spark.sparkContext.broadcast(
+        bitmaps.build(ranked.where("original is not null"), F.col("original"), bitmap_bits)
     )
-    at_edge = spark.sparkContext.broadcast(bitmaps.build(edges, F.col("side").cast("long"), bitmap_bits))
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unresolved(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Runs, np.ndarray, np.ndarray]]:
         for runs, ids, offsets in _text_runs(batches, length):
             runs.keep(bitmaps.holds(in_two.value, runs.anchors()))
-            before, after = (bitmaps.holds(at_edge.value, s) & (s != 0) for s in runs.sides())
-            half = (length - ANCHOR) // 2
+            runs.keep(bitmaps.holds(originals.value, runs.contents() ^ ids[runs.text]))
+            yield runs, ids, offsets
+
+    def cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs, _, _ in unresolved(batches):
+            ranks, has = runs.cores()
+            yield _batch(core=ranks[has].astype(np.int32))
+
+    # one copy of each run is left, so a core that occurs twice has two runs that differ around it
+    edges = texts.mapInArrow(cores, "core int").groupBy("core").count().where("count > 1")
+    at_edge = spark.sparkContext.broadcast(bitmaps.build(edges, F.col("core").cast("long"), bitmap_bits))
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs, ids, offsets in unresolved(batches):
+            ranks, has = runs.cores()
+            open_bins = has & bitmaps.holds(at_edge.value, ranks)
             run = np.repeat(np.arange(len(runs.first)), runs.count)
             at = np.arange(len(run)) - np.repeat(np.cumsum(runs.count) - runs.count, runs.count) + runs.first[run]
-            wide = runs.anchor[run] - at >= half  # the window reaches half its rest before the anchor
-            take = np.where(wide, before[run], after[run])
-            run, at = run[take], at[take]
-            text = runs.text[run]
-            yield _batch(window=runs.windows(at).view(np.int64), doc_id=ids[text], start=at + offsets[text])
+            width = runs.bins[0][1] + 1
+            take = open_bins[run, (runs.anchor[run] - at) // width]
+            text, at = runs.text[run[take]], at[take]
+            yield _batch(window=runs.windows(at).view(np.int64), doc_id=ids[text], code=(at + offsets[text]) * length)
 
     earliest = F.min("doc_id").over(Window.partitionBy("window"))
     single = (
-        texts.mapInArrow(windows, "window long, doc_id long, start long")
+        texts.mapInArrow(windows, "window long, doc_id long, code long")
         .withColumn("first", earliest)
         .where("first < doc_id")
-        .select("doc_id", "start", (F.col("start") + length).alias("end"))
+        .select("doc_id", "code")
     )
-    return whole.unionByName(single)
+    return ranked.where("doc_id is not null").select("doc_id", "code").unionByName(single)
 
 
 def remove_repeats(documents: DataFrame, length: int = 50, bitmap_bits: int = 27) -> DataFrame:
@@ -217,23 +221,42 @@ def remove_repeats(documents: DataFrame, length: int = 50, bitmap_bits: int = 27
     with a smaller doc_id. Strings are those of the input, overlaps count, and no string crosses
     documents. Repeated rows of one doc_id never remove each other. ``length`` is 32 or more.
     """
+    spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    pairs = F.sort_array(F.collect_set(F.struct("start", "end")))
-    ranges = repeated_ranges(texts, length, bitmap_bits).groupBy("doc_id").agg(pairs.alias("ranges"))
+    stored = f"{run_folder(spark, 'repeats')}/ranges"
+    repeated_ranges(texts, length, bitmap_bits).groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("code")).alias("codes")
+    ).write.parquet(stored)
+    ranges = spark.read.schema("doc_id long, codes array<long>").parquet(stored)
+    touched = spark.sparkContext.broadcast(bitmaps.build(ranges, F.xxhash64("doc_id"), DOC_BITS))
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+
+    def pick(changed: bool):
+        """Texts that may have ranges, to be joined with them, or the others, which stay as they are and need no shuffle."""
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(bitmaps.holds(touched.value, batch.column(0).to_numpy()) == changed)).select([1, 2])
+
+        return texts.select(F.coalesce(F.xxhash64("doc_id"), F.lit(0)).alias("key"), "doc_id", "text").mapInArrow(
+            scan, "doc_id long, text string"
+        )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, spans, kept = [], [], [], []
-            for text, found in zip(batch.column(1).cast(pa.binary()), batch.column(2).to_pylist()):
+            for text, codes in zip(batch.column(1).cast(pa.binary()), batch.column(2).to_pylist()):
                 data = text.as_py() or b""
                 parts, at, gone, runs = [], 0, 0, 0
-                for r in found or ():
-                    if r["start"] > at or not runs:
-                        parts.append(data[at : r["start"]])
+                for code in codes or ():
+                    start, more = divmod(code, length)
+                    end = start + more + length
+                    if start > at or not runs:
+                        parts.append(data[at:start])
                         runs += 1
-                        at = r["start"]
-                    gone += max(r["end"] - at, 0)
-                    at = max(at, r["end"])
+                        at = start
+                    gone += max(end - at, 0)
+                    at = max(at, end)
                 parts.append(data[at:])
                 sizes.append(len(data))
                 removed.append(gone)
@@ -244,6 +267,10 @@ def remove_repeats(documents: DataFrame, length: int = 50, bitmap_bits: int = 27
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    return texts.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    changed = pick(True).join(ranges, "doc_id", "left").select("doc_id", "text", "codes").mapInArrow(cut, schema)
+    whole = F.coalesce("text", F.lit("")).cast("binary")
+    none = F.lit(0).cast("long")
+    same = pick(False).select(
+        "doc_id", F.octet_length(whole).cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"), whole.alias("kept")
     )
+    return changed.unionByName(same)
