@@ -45,9 +45,9 @@ DISTANCE_DECIMALS = 9
 def connected_components(edges: DataFrame, folder: str, max_rounds: int = 100) -> DataFrame:
     """(name, comp) for every name on an edge of ``edges`` (name_a, name_b); comp is the smallest name."""
     spark = edges.sparkSession
-    both = edges.select(F.col("name_a").alias("src"), F.col("name_b").alias("dst")).unionByName(
-        edges.select(F.col("name_b").alias("src"), F.col("name_a").alias("dst"))
-    )
+    one_way = F.struct(F.col("name_a").alias("src"), F.col("name_b").alias("dst"))
+    other_way = F.struct(F.col("name_b").alias("src"), F.col("name_a").alias("dst"))
+    both = edges.select(F.inline(F.array(one_way, other_way)))
     both.write.parquet(f"{folder}/adjacent")
     both = spark.read.parquet(f"{folder}/adjacent")
     labels = both.groupBy(F.col("src").alias("name")).agg(F.least(F.min("dst"), F.first("src")).alias("comp"))
