@@ -132,6 +132,21 @@ def build_tokenizer(data: bytes) -> Tokenizer:
     return tokenizer
 
 
+class Decoder:
+    """Joins the bytes of pieces, several times faster than decoding piece by piece; broken UTF-8 gives replacement marks."""
+
+    def __init__(self, data: bytes):
+        model = PieceModel.parse(data)
+        self.dummy_prefix = model.dummy_prefix
+        self.bytes_of = [
+            bytes([int(text[3:5], 16)]) if kind == BYTE else text.replace(BLANK, " ").encode() for text, _, kind in model.pieces
+        ]
+
+    def decode(self, ids: list[int]) -> str:
+        text = b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+        return text[1:] if self.dummy_prefix and text.startswith(" ") else text
+
+
 BATCH_CHARS = 1 << 20
 
 
@@ -150,6 +165,7 @@ def encode_documents(documents: DataFrame, model: bytes, threads: int = 2, verif
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
         tokenizer = build_tokenizer(shared.value)
+        decoder = Decoder(shared.value)
         original = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
@@ -160,13 +176,12 @@ def encode_documents(documents: DataFrame, model: bytes, threads: int = 2, verif
                 ids = [e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
                 if a == 0 and original.encode(part[:verify_rows]) != ids[:verify_rows]:
                     raise ValueError("the rebuilt tokenizer and the SentencePiece model disagree")
-                back = tokenizer.decode_batch(ids, skip_special_tokens=False)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(a, b - a),
                         pa.array(ids, pa.list_(pa.int32())),
                         pa.array([len(i) for i in ids], pa.int32()),
-                        pa.array([x == y for x, y in zip(back, part)]),
+                        pa.array([decoder.decode(i) == text for i, text in zip(ids, part)]),
                     ],
                     ["doc_id", "token_ids", "n_tokens", "round_trip"],
                 )
@@ -181,9 +196,9 @@ def decode_documents(tokens: DataFrame, model: bytes) -> DataFrame:
     shared = tokens.sparkSession.sparkContext.broadcast(model)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = build_tokenizer(shared.value)
+        decoder = Decoder(shared.value)
         for batch in batches:
-            texts = [None if i is None else tokenizer.decode(i, skip_special_tokens=False) for i in batch.column(1).to_pylist()]
+            texts = [None if i is None else decoder.decode(i) for i in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
 
     return tokens.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("token_ids").cast("array<int>")).mapInArrow(
