@@ -34,3 +34,12 @@ def test_assign_ids_is_gap_free_and_independent_of_partitioning(spark):
         ids = {r.k: r.n for r in assign_ids(df.repartition(parts), ["k"], "n", ranges=5).collect()}
         assert sorted(ids.values()) == list(range(1, 1001))
         assert all(ids[k] == k + 1 for k in ids)
+
+
+def test_ids_stay_gap_free_beyond_the_range_sample(spark):
+    rows = spark.range(0, 200_000, numPartitions=8).select(
+        ((F.col("id") * 7919) % 200_000).alias("key"), F.sha2(F.col("id").cast("string"), 256).alias("other")
+    )
+    numbered = assign_ids(rows, ["key"], "n", ranges=8)
+    assert numbered.where("n != key + 1").isEmpty()
+    assert numbered.select("n").distinct().count() == 200_000

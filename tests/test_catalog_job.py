@@ -1,8 +1,10 @@
 """The whole normalisation job, its validation, and idempotent upkeep."""
 
+import tempfile
+
 from pyspark.sql import functions as F
 
-from vellum.plans import jobs, maintain, normalize
+from vellum.plans import jobs, maintain, metrics, normalize
 from vellum.plans.catalog import Catalog
 from vellum.sources.raw import Harvest
 
@@ -61,3 +63,18 @@ def test_keyword_upkeep(spark, odd_dir):
     assert not {r.keyword for r in merged.collect()} & alias_only
     # every dataset keeps at least one keyword
     assert merged.select("ds_id").distinct().count() == cat.keywords.select("ds_id").distinct().count()
+
+
+def test_user_ids_name_the_same_account_everywhere(spark, small_dir):
+    out = f"{tempfile.mkdtemp(prefix='users-')}/catalog"
+    tables = normalize.build_catalog(spark, small_dir, out)
+    users = tables["users"].select("u_id", F.col("name").alias("user_name"), "account_id", "origin")
+    registered = tables["registered_user"].join(users, "u_id", "left")
+    assert registered.where("origin is null or not (name <=> user_name)").isEmpty()
+    raw = Harvest(spark, small_dir)
+    assert registered.where("origin = 'account'").count() == raw.accounts.where("registered").count()
+    admins = tables["admin"].join(users, "u_id").select("account_id", "admin_since")
+    assert admins.exceptAll(raw.accounts.where("admin_since is not null").select("u_id", "admin_since")).isEmpty()
+    downloads = tables["file_download"].join(users, "u_id").select("file_id", "account_id", "timestamp")
+    known = metrics.file_download_table(raw.download_events, raw.file_items, raw.accounts)
+    assert downloads.exceptAll(known).isEmpty() and known.exceptAll(downloads).isEmpty()

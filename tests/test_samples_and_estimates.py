@@ -75,5 +75,8 @@ def test_approx_downloaders_ignore_repeats_and_anonymous_events(spark, small_dir
     from vellum.plans import metrics
 
     base = _rows(metrics.approx_unique_downloaders(events))
-    noisy = events.unionByName(events.limit(50)).unionByName(events.withColumn("u_id", F.lit(None).cast("bigint")))
+    later = events.withColumn("arrived_at", F.col("arrived_at") + F.expr("interval 400 days"))
+    redelivered = later.withColumn("u_id", F.col("u_id") + 1_000_000)  # made-up copies that name another user
+    anonymous = events.withColumn("u_id", F.lit(None).cast("bigint")).withColumn("event_id", -1 - F.col("event_id"))
+    noisy = events.unionByName(events.limit(50)).unionByName(redelivered).unionByName(anonymous)
     assert _rows(metrics.approx_unique_downloaders(noisy)) == base

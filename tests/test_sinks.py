@@ -52,7 +52,7 @@ def _same(a, b):
 
 
 def test_snapshot_reopens_unchanged(spark, small_dir):
-    tables = jobs.core_tables(spark, small_dir)
+    tables = jobs.catalog_tables(spark, small_dir)
     path = f"{tempfile.mkdtemp(prefix='snapshot-')}/catalog"
     store.save_catalog(tables, path)
     reopened = store.open_catalog(spark, path, tables)
@@ -73,7 +73,7 @@ def test_csv_round_trip_of_odd_text(spark):
 
 
 def test_csv_export_of_catalog_reads_back(spark, small_dir):
-    tables = jobs.core_tables(spark, small_dir)
+    tables = jobs.catalog_tables(spark, small_dir)
     path = tempfile.mkdtemp(prefix="csv-catalog-")
     store.export_csv(tables, path)
     for name, df in tables.items():

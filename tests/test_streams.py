@@ -1,6 +1,7 @@
 """Streaming jobs: final state equals the batch answer, and a stop and restart loses or repeats nothing."""
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -133,3 +134,16 @@ def test_download_totals_resume_after_stop(spark, odd_dir):
     _copy_parts(staged, landing, parts[1:])
     run()
     _same(downloads.read_totals(spark, out), odd_dir, DOWNLOAD_COUNTS_STREAM_SQL)
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="parted-")
+    for path in Path(small_dir).glob("*.parquet"):
+        if path.name in ("download_events.parquet", "catalog_changes.parquet"):
+            order = "event_id" if "events" in path.name else "change_id"
+            spark.read.parquet(str(path)).coalesce(1).sort(order).write.option("maxRecordsPerFile", 1000).parquet(f"{folder}/{path.name}")
+        else:
+            (Path(folder) / path.name).symlink_to(path)
+    assert jobs.download_log_stream(spark, folder).count() == jobs.download_log_stream(spark, small_dir).count() > 0
+    _same(jobs.download_counts_stream(spark, folder), small_dir, DOWNLOAD_COUNTS_STREAM_SQL)
+    _same(jobs.counters_stream(spark, folder), small_dir, COUNTERS_STREAM_SQL)

@@ -30,6 +30,8 @@ within the cut, and no two clusters could still merge.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -42,7 +44,7 @@ from vellum.session import run_folder
 DISTANCE_DECIMALS = 9
 
 
-def connected_components(edges: DataFrame, folder: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     """(name, comp) for every name on an edge of ``edges`` (name_a, name_b); comp is the smallest name."""
     spark = edges.sparkSession
     one_way = F.struct(F.col("name_a").alias("src"), F.col("name_b").alias("dst"))
@@ -53,7 +55,7 @@ def connected_components(edges: DataFrame, folder: str, max_rounds: int = 100) -
     labels = both.groupBy(F.col("src").alias("name")).agg(F.least(F.min("dst"), F.first("src")).alias("comp"))
     labels.write.parquet(f"{folder}/labels_0")
     labels = spark.read.parquet(f"{folder}/labels_0")
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):  # labels only decrease, so this ends
         ends = both.join(labels.select(F.col("name").alias("src"), F.col("comp").alias("cs")), "src").join(
             labels.select(F.col("name").alias("dst"), F.col("comp").alias("cd")), "dst"
         )
@@ -81,7 +83,6 @@ def connected_components(edges: DataFrame, folder: str, max_rounds: int = 100) -
         labels = fresh.select("name", "comp")
         if fresh.where("moved").isEmpty():
             return labels
-    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
 
 def _cluster_component(rows: pd.DataFrame) -> pd.DataFrame:

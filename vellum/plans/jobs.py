@@ -28,19 +28,26 @@ def open_harvest(spark: SparkSession, folder: str) -> Catalog:
     return Catalog(Harvest(spark, folder))
 
 
+def stored_table(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write a table into a fresh folder of its own and return the stored copy."""
+    out = f"{run_folder(spark, name)}/{name}"
+    df.write.parquet(out)
+    return spark.read.schema(df.schema).parquet(out)
+
+
 # Catalog tables
 
 
 def files_table(spark: SparkSession, folder: str) -> DataFrame:
-    return open_harvest(spark, folder).files
+    return stored_table(spark, "files_table", open_harvest(spark, folder).files)
 
 
 def datasets_table(spark: SparkSession, folder: str) -> DataFrame:
-    return open_harvest(spark, folder).datasets
+    return stored_table(spark, "datasets_table", open_harvest(spark, folder).datasets)
 
 
 def collections_table(spark: SparkSession, folder: str) -> DataFrame:
-    return open_harvest(spark, folder).collections
+    return stored_table(spark, "collections_table", open_harvest(spark, folder).collections)
 
 
 def subjects_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -462,23 +469,23 @@ def harvest_to_catalog(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def core_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The core relational tables of a harvest (all but the people tables), parents first."""
-    return sql_entry.catalog_views(open_harvest(spark, folder))
+def catalog_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Every catalog table of a harvest, parents first, built and stored once."""
+    return normalize.build_catalog(spark, folder, run_folder(spark, "catalog_tables"))
 
 
 def catalog_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the core tables as a snapshot, reopen it, and list the reopened tables with their rows."""
+    """Store the catalog tables as a snapshot, reopen it, and list the reopened tables with their rows."""
     out = run_folder(spark, "catalog_snapshot")
-    tables = core_tables(spark, folder)
+    tables = catalog_tables(spark, folder)
     store.save_catalog(tables, out)
     return normalize.table_sizes(store.open_catalog(spark, out, tables))
 
 
 def csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the core tables as CSV, read them back as text, and list rows read per table."""
+    """Export the catalog tables as CSV, read them back as text, and list rows read per table."""
     out = run_folder(spark, "csv_export")
-    tables = core_tables(spark, folder)
+    tables = catalog_tables(spark, folder)
     store.export_csv(tables, out)
     return normalize.table_sizes(
         {name: store.read_csv_text(spark, out, name, df.columns) for name, df in tables.items()}
@@ -486,10 +493,10 @@ def csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_script_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the core tables as insert scripts, parents first; list the lines written per table."""
+    """Write the catalog tables as insert scripts, parents first; list the lines written per table."""
     out = run_folder(spark, "insert_script_export")
-    tables = core_tables(spark, folder)
-    store.export_insert_script(tables, out)
+    tables = catalog_tables(spark, folder)
+    store.export_insert_script({name: store.cleaned_text(df) for name, df in tables.items()}, out)
     width = max(2, len(str(len(tables))))
     written = {
         name: spark.read.text(f"{out}/{i:0{width}d}_{name}") for i, name in enumerate(tables, start=1)
@@ -498,9 +505,9 @@ def insert_script_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the CSV export of the core tables back into typed tables; list accepted and rejected rows."""
+    """Load the CSV export of the catalog tables back into typed tables; list accepted and rejected rows."""
     out = run_folder(spark, "catalog_bulk_load")
-    tables = core_tables(spark, folder)
+    tables = catalog_tables(spark, folder)
     store.export_csv(tables, f"{out}/csv")
     frames = {name: store.read_csv_text(spark, f"{out}/csv", name, df.columns) for name, df in tables.items()}
     schemas = {name: df.schema for name, df in tables.items()}
@@ -523,6 +530,9 @@ COLOCATED_SORT = {
     "funds": ("ds_id", "agency"),
     "analyzes": ("ds_id", "language"),
     "software_license": ("ds_id",),
+    "produce": ("ds_id", "auth_id"),
+    "dataset_upload": ("ds_id", "auth_id"),
+    "dataset_download": ("ds_id", "timestamp"),
 }
 
 
@@ -533,7 +543,7 @@ def colocated_catalog_write(spark: SparkSession, folder: str, buckets: int = 16)
     and aggregates per dataset without any exchange.
     """
     out = run_folder(spark, "colocated_catalog_write")
-    tables = {name: df for name, df in core_tables(spark, folder).items() if name in COLOCATED_SORT}
+    tables = {name: df for name, df in catalog_tables(spark, folder).items() if name in COLOCATED_SORT}
     database = f"catalog_{uuid.uuid4().hex[:12]}"
     names = store.write_colocated(tables, database, out, buckets, COLOCATED_SORT)
     ds = spark.table(names["dataset"]).select("ds_id", "title")
@@ -552,5 +562,5 @@ def colocated_catalog_write(spark: SparkSession, folder: str, buckets: int = 16)
 
 def catalog_sql_entry(spark: SparkSession, folder: str) -> DataFrame:
     """Register the catalog for SQL users and answer the funder summary through its table function."""
-    sql_entry.register_sql(spark, core_tables(spark, folder))
+    sql_entry.register_sql(spark, catalog_tables(spark, folder))
     return spark.sql("SELECT * FROM funder_summary() ORDER BY agency ASC NULLS LAST")

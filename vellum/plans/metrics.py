@@ -89,11 +89,11 @@ def unique_downloaders(events: DataFrame) -> DataFrame:
 def approx_unique_downloaders(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct users per dataset from mergeable HLL sketches.
 
-    No deduplication pass is needed: repeats and NULL users do not change a
-    sketch. With 2^14 registers the relative error is about 0.8%; small counts
+    Each event counts by its first arrival, since a redelivery may name another
+    user or dataset; NULL users do not change a sketch. With 2^14 registers the relative error is about 0.8%; small counts
     are held exactly in the sketch's list mode.
     """
-    return events.groupBy(F.col("dataset_persistent_id").alias("ds_id")).agg(
+    return unique_events(events).groupBy(F.col("dataset_persistent_id").alias("ds_id")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("u_id", lg_config_k)).alias("approx_users")
     )
 

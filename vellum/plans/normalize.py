@@ -112,6 +112,10 @@ CATALOG_REFERENCES = (
     ("dataset_upload", "auth_id", "author", "auth_id"),
     ("file_upload", "file_id", "files", "file_id"),
     ("file_upload", "auth_id", "author", "auth_id"),
+    ("registered_user", "u_id", "users", "u_id"),
+    ("admin", "u_id", "users", "u_id"),
+    ("file_download", "u_id", "users", "u_id"),
+    ("dataset_download", "u_id", "users", "u_id"),
     ("file_download", "file_id", "files", "file_id"),
     ("dataset_download", "ds_id", "dataset", "ds_id"),
     ("empty_files", "file_id", "files", "file_id"),
@@ -158,11 +162,17 @@ def builders(cat: Catalog, people: People) -> dict[str, Callable[[], DataFrame]]
         "produce": lambda: people.produce,
         "dataset_upload": lambda: people.dataset_uploads,
         "file_upload": lambda: people.file_uploads,
-        "users": lambda: people.user_accounts(h.accounts),
-        "registered_user": lambda: hashed_secrets(h.accounts),
-        "admin": lambda: h.accounts.where(F.col("admin_since").isNotNull()).select("u_id", "admin_since"),
-        "file_download": lambda: metrics.file_download_table(h.download_events, h.file_items, h.accounts),
-        "dataset_download": lambda: metrics.dataset_download_table(h.download_events, h.dataset_items, h.accounts),
+        "users": lambda: people.users,
+        "registered_user": lambda: people.registered_users(hashed_secrets(h.accounts)),
+        "admin": lambda: people.with_user_ids(
+            h.accounts.where(F.col("admin_since").isNotNull()).select("u_id", "admin_since")
+        ),
+        "file_download": lambda: people.with_user_ids(
+            metrics.file_download_table(h.download_events, h.file_items, h.accounts)
+        ),
+        "dataset_download": lambda: people.with_user_ids(
+            metrics.dataset_download_table(h.download_events, h.dataset_items, h.accounts)
+        ),
         "keyword_count": lambda: maintain.keyword_counts(cat.keywords, None, None),
         "empty_files": lambda: maintain.quarantine_empty_files(cat.files, None),
     }
@@ -180,6 +190,7 @@ SWAP = {
     "funding_agency": ("cat", "funding_agencies"),
     "author": ("people", "authors"),
     "institution": ("people", "institutions"),
+    "users": ("people", "users"),
 }
 
 

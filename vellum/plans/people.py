@@ -196,6 +196,24 @@ class People:
         )
         return authors.unionByName(supplied)
 
+    @cached_property
+    def users(self) -> DataFrame:
+        """All accounts of the catalog under one numbering, ``account_id`` being a supplied account's own id."""
+        return self.user_accounts(self.cat.harvest.accounts)
+
+    def with_user_ids(self, df: DataFrame) -> DataFrame:
+        """``df`` with the supplied account id in ``u_id`` replaced by the user id of the same account."""
+        ids = self.users.where(F.col("account_id").isNotNull()).select("account_id", F.col("u_id").alias("__user"))
+        joined = df.join(ids, F.col("account_id") == df["u_id"]).withColumn("u_id", F.col("__user"))
+        return joined.select(df.columns)
+
+    def registered_users(self, secrets: DataFrame) -> DataFrame:
+        """(u_id, name, pw_hash): supplied accounts from ``secrets``, and every author, who has no secret yet."""
+        authors = self.users.where(F.col("origin") == "author")
+        return self.with_user_ids(secrets).unionByName(
+            authors.select("u_id", "name", F.lit(None).cast("string").alias("pw_hash"))
+        )
+
     def search_authors(self, term: str) -> DataFrame:
         """Names of registered users who are authors and contain ``term``, ignoring case."""
         return self.authors.where(F.lower("name").contains(term.lower())).select("name")

@@ -22,6 +22,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from vellum.functions.text import sanitize_text
+
 # Date and time formats of the insert script: 05-Nov-2024 and 05-Nov-2024 14:03:09 (24-hour clock).
 SCRIPT_DATE_FORMAT = "dd-MMM-yyyy"
 SCRIPT_TIMESTAMP_FORMAT = "dd-MMM-yyyy HH:mm:ss"
@@ -78,6 +80,9 @@ def read_csv_text(spark: SparkSession, path: str, name: str, columns: Sequence[s
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(f"{path.rstrip('/')}/{name}")
 
 
+# Columns that hold free text rather than keys.
+FREE_TEXT = frozenset(("title", "description", "sw_title", "sw_description"))
+
 # Table names of the export where they differ from the catalog's: plural where a name alone would clash.
 EXPORT_TABLE_NAMES = {"file": "files", "grant": "grants", "user": "users", "subject": "subjects", "keyword": "keywords"}
 
@@ -91,6 +96,12 @@ def export_names(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return renamed
 
 
+def cleaned_text(df: DataFrame) -> DataFrame:
+    """``df`` with its text columns cleaned for loading into another database; keys and other types are kept."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name in FREE_TEXT]
+    return df.withColumns({name: sanitize_text(name) for name in texts})
+
+
 def sql_literal(c: Column, data_type) -> Column:
     """A column as a quoted SQL literal: apostrophes doubled, NULL for a missing value."""
     if isinstance(data_type, DateType):
@@ -100,7 +111,7 @@ def sql_literal(c: Column, data_type) -> Column:
     elif isinstance(data_type, (ArrayType, StructType, MapType)):
         text = F.to_json(c)
     else:
-        text = c.cast("string")
+        text = F.regexp_replace(c.cast("string"), r"\R+", " ")  # a statement stays on one line
     quoted = F.concat(F.lit("'"), F.replace(text, F.lit("'"), F.lit("''")), F.lit("'"))
     return F.coalesce(quoted, F.lit("NULL"))
 
@@ -147,7 +158,8 @@ def write_colocated(
     names = {}
     for name, df in tables.items():
         qualified = f"{database}.{name}"
-        writer = df.write.mode("errorifexists").format("parquet").bucketBy(buckets, key)
+        # rows of a bucket come to one task first, so each bucket is one file
+        writer = df.repartition(buckets, key).write.mode("errorifexists").format("parquet").bucketBy(buckets, key)
         columns = list(sort_columns.get(name, ()))
         if columns:
             writer = writer.sortBy(*columns)
