@@ -116,8 +116,8 @@ def mix_sources(
     documents: DataFrame,
     weights: Sequence[float] = (5, 2, 1),
     most: float = 3.0,
-    levels: int = 5,
-    blocks: int = 4096,
+    shard_words: int = 16_000_000,
+    blocks_per_shard: int = 16,
     seed: int = 17,
 ) -> tuple[DataFrame, DataFrame]:
     """The mix's plan: a table of documents and a table of the copies it takes.
@@ -126,8 +126,8 @@ def mix_sources(
     * copies: doc_id, row_key, copy, shard, place, words; a document's first ``words`` words go
       to ``shard``, sorted there by ``place``. No document is taken more than ``most`` (rounded up) times.
 
-    ``blocks`` is about the number of blocks the whole corpus is cut into, ``2 ** levels`` the
-    number of shards. Texts that are null or blank have no words and are never taken; a null
+    Shards hold ``shard_words`` words at most on average, their number being a power of two; the
+    corpus is cut into ``blocks_per_shard`` blocks for each, and 4096 at least. Texts that are null or blank have no words and are never taken; a null
     source is a source of its own.
     """
     spark = documents.sparkSession
@@ -141,7 +141,8 @@ def mix_sources(
     sizes = spark.read.schema("doc_id long, source string, size long, row_key long").parquet(f"{folder}/sizes")
     sources = source_targets(sizes, weights, most)
     total = sources.agg(F.sum("source_size")).first()[0] or 0
-    block_words = max(1, -(-total // blocks))
+    levels = max(0, (-(-total // shard_words) - 1).bit_length())
+    block_words = max(1, -(-total // max(4096, blocks_per_shard << levels)))
     planned = sources.select(
         F.col("source").alias("name"),
         "source_no",
@@ -213,8 +214,8 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
     after_words = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
     size = F.regexp_count("text", F.lit(WORD))
     mixed = documents.join(
-        copies.select(F.col("doc_id").alias("__id"), "shard", "place", F.col("words").alias("__words")),
-        F.col("doc_id") == F.col("__id"),
+        copies.select(*(F.col(c).alias(f"__{c}") for c in ("doc_id", "shard", "place", "words"))),
+        F.col("doc_id") == F.col("__doc_id"),
     ).withColumn(
         "text",
         F.when(F.col("__words") >= size, F.col("text")).otherwise(
@@ -223,4 +224,4 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
     )
     if "n_chars" in documents.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return mixed.repartition("shard").sortWithinPartitions("shard", "place").select(documents.columns)
+    return mixed.repartition("__shard").sortWithinPartitions("__shard", "__place").select(documents.columns)

@@ -202,8 +202,9 @@ def sanitise(documents: DataFrame, **settings) -> DataFrame:
 
     Overlapping spans are replaced together, under the kind of the first. ``n_chars``, where present, follows the text.
     """
-    spans = find_private_spans(documents, **settings).where("spans != ''").select(F.col("doc_id").alias("__id"), "spans")
-    joined = documents.join(spans.dropDuplicates(["__id"]), F.col("doc_id") == F.col("__id"), "left")
+    found = find_private_spans(documents, **settings).where("spans != ''").dropDuplicates(["doc_id"])
+    spans = found.select(F.col("doc_id").alias("__id"), F.col("spans").alias("__spans"))
+    joined = documents.join(spans, F.col("doc_id") == F.col("__id"), "left")
 
     @F.pandas_udf("string")
     def replaced(texts, spans):
@@ -218,7 +219,7 @@ def sanitise(documents: DataFrame, **settings) -> DataFrame:
 
         return texts.combine(spans, one)
 
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(replaced(F.coalesce("text", F.lit("")), F.coalesce("spans", F.lit("term:0:0"))))
+    text = F.when(F.col("__spans").isNull(), F.col("text")).otherwise(replaced(F.coalesce("text", F.lit("")), F.coalesce("__spans", F.lit("term:0:0"))))
     cleaned = joined.withColumn("text", text)
     if "n_chars" in documents.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
