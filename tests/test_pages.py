@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vellum.sources import pages
 from vellum.sources.raw import Harvest
-from vellum.testing import diff_rows
+from comparing import diff_rows
 
 
 def _same(a, b):

@@ -3,7 +3,7 @@
 import pytest
 
 from vellum.plans import catalog_sql, jobs, people_sql, upkeep_sql
-from vellum.testing import diff_rows, duckdb_rows
+from comparing import diff_rows, duckdb_rows
 
 CASES = {
     "files_table": (jobs.files_table, catalog_sql.FILES_TABLE_SQL),

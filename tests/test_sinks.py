@@ -21,7 +21,7 @@ from vellum.plans import jobs, load, reports, sql_entry
 from vellum.plans.catalog import Catalog
 from vellum.sources import store
 from vellum.sources.raw import Harvest
-from vellum.testing import diff_rows
+from comparing import diff_rows
 
 # Made-up rows for the tests: quotes, apostrophes, commas, line breaks, tabs, empty text and NULLs.
 ODD_SCHEMA = StructType(

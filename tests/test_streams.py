@@ -10,7 +10,7 @@ from vellum.plans.catalog import Catalog
 from vellum.sources.raw import Harvest
 from vellum.streaming import counters, downloads
 from vellum.streaming.streams_sql import COUNTERS_STREAM_SQL, DOWNLOAD_COUNTS_STREAM_SQL
-from vellum.testing import diff_rows, duckdb_rows
+from comparing import diff_rows, duckdb_rows
 
 # The event log the job must store: first arrivals with known references, without the ingest time.
 LOG_SQL = """
