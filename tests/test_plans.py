@@ -58,3 +58,9 @@ def test_scans_read_only_used_columns(spark, small_dir):
     for line in scans:
         assert "description" not in line.split("ReadSchema:")[1]
         assert "dataset_citation" not in line.split("ReadSchema:")[1]
+
+
+@pytest.mark.parametrize("name", ["dataset_activity", "collection_tree", "datasets_by_author", "catalog_totals"])
+def test_reports_on_dataset_items_do_not_read_documents(spark, small_dir, name):
+    plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "dataset_items" in plan and "native_docs" not in plan

@@ -6,6 +6,8 @@ from vellum.plans import catalog_sql, jobs, people_sql, upkeep_sql
 from comparing import diff_rows, duckdb_rows
 
 CASES = {
+    "funding_impact_by_grant": (jobs.funding_impact_by_grant, catalog_sql.FUNDING_IMPACT_BY_GRANT_SQL),
+    "download_count_audit": (jobs.download_count_audit, catalog_sql.DOWNLOAD_COUNT_AUDIT_SQL),
     "files_table": (jobs.files_table, catalog_sql.FILES_TABLE_SQL),
     "datasets_table": (jobs.datasets_table, catalog_sql.DATASETS_TABLE_SQL),
     "collections_table": (jobs.collections_table, catalog_sql.COLLECTIONS_TABLE_SQL),

@@ -317,7 +317,18 @@ class Catalog:
 
     @cached_property
     def datasets_in_collections(self) -> DataFrame:
-        return dataset_collection(self.datasets, self.harvest.collection_items, self.root)
+        return dataset_collection(self.dataset_facts, self.harvest.collection_items, self.root)
+
+    @cached_property
+    def dataset_facts(self) -> DataFrame:
+        """What the dataset items alone say: reports that need no licence or counts do not read documents and files."""
+        return first_dataset_items(self.harvest.dataset_items).select(
+            F.col("global_id").alias("ds_id"),
+            F.col("parent_alias").alias("collection"),
+            F.col("name").alias("title"),
+            "url",
+            utc_date("published_at").alias("pub_date"),
+        )
 
     @cached_property
     def subjects(self) -> DataFrame:

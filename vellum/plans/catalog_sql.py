@@ -360,3 +360,24 @@ TOP_DOWNLOADED_FILES_SQL = _with(_FILES) + """
 SELECT CAST(row_number() OVER (ORDER BY downloads DESC, file_id) AS INTEGER) AS rank, file_id, ds_id, downloads
 FROM files_table ORDER BY downloads DESC, file_id LIMIT 10
 """
+
+FUNDING_IMPACT_BY_GRANT_SQL = f"""
+WITH g AS ({GRANTS_TABLE_SQL}), p AS ({PUBLICATIONS_TABLE_SQL}), d AS ({DATASETS_TABLE_SQL})
+SELECT g.ds_id, g.position, g.grant_number, g.agency,
+       (SELECT count(*) FROM p WHERE p.ds_id = g.ds_id) AS publications, d.file_downloads AS downloads
+FROM g LEFT JOIN d ON d.ds_id = g.ds_id
+"""
+
+DOWNLOAD_COUNT_AUDIT_SQL = f"""
+WITH f AS ({FILES_TABLE_SQL}),
+m AS (SELECT ds_id, CAST(sum(downloads) AS BIGINT) AS metrics_count FROM f WHERE ds_id IS NOT NULL GROUP BY ds_id),
+n AS (SELECT dataset_persistent_id AS ds_id,
+             CAST(coalesce(list_sum(list_transform(files, lambda x: x.download_count)), 0) AS BIGINT) AS native_count FROM native_docs),
+e AS (SELECT * FROM download_events
+      QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY arrived_at, dataset_persistent_id, kind) = 1),
+l AS (SELECT dataset_persistent_id AS ds_id, count(*) AS logged FROM e WHERE kind = 'file' GROUP BY ALL),
+k AS (SELECT ds_id FROM m UNION SELECT ds_id FROM n UNION SELECT ds_id FROM l)
+SELECT k.ds_id, metrics_count, native_count, coalesce(logged, 0) AS logged_count,
+       greatest(metrics_count, native_count, coalesce(logged, 0)) - least(metrics_count, native_count, coalesce(logged, 0)) AS spread
+FROM k LEFT JOIN m USING (ds_id) LEFT JOIN n USING (ds_id) LEFT JOIN l USING (ds_id)
+"""

@@ -306,6 +306,39 @@ def file_changes_applied(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/files")
 
 
+def dataset_changes_applied(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the dataset changes; store the rejected changes and the next dataset table."""
+    cat = open_harvest(spark, folder)
+    out = run_folder(spark, "dataset_changes_applied")
+    maintain.decide_dataset_changes(cat, cat.harvest.catalog_changes).write.parquet(f"{out}/decided")
+    decided = spark.read.parquet(f"{out}/decided")
+    decided.where("NOT accepted").write.parquet(f"{out}/rejected")
+    maintain.dataset_changes_applied(cat, decided).write.parquet(f"{out}/dataset")
+    return spark.read.parquet(f"{out}/dataset")
+
+
+def funds_changes_applied(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the funding changes; store the rejected changes and the next funding table."""
+    cat = open_harvest(spark, folder)
+    out = run_folder(spark, "funds_changes_applied")
+    maintain.decide_fund_changes(cat, cat.harvest.catalog_changes).write.parquet(f"{out}/decided")
+    decided = spark.read.parquet(f"{out}/decided")
+    decided.where("NOT accepted").write.parquet(f"{out}/rejected")
+    maintain.funds_changes_applied(cat, decided).write.parquet(f"{out}/funds")
+    return spark.read.parquet(f"{out}/funds")
+
+
+def download_count_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What three sources say about each dataset's file downloads."""
+    cat = open_harvest(spark, folder)
+    return metrics.download_count_audit(cat.files, cat.harvest.native_docs, cat.harvest.download_events)
+
+
+def funding_impact_by_grant(spark: SparkSession, folder: str) -> DataFrame:
+    """Publications and downloads of the dataset that each grant funds."""
+    return reports.funding_impact_by_grant(open_harvest(spark, folder))
+
+
 def dataset_file_counts_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     cat = open_harvest(spark, folder)
     decided = maintain.decide_file_changes(cat, cat.harvest.catalog_changes)

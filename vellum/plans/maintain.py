@@ -107,7 +107,7 @@ def next_rows(base: DataFrame, decided: DataFrame, key: str, inserted: Sequence[
 def decide_file_changes(cat: Catalog, changes: DataFrame) -> DataFrame:
     """File inserts and deletes of the change feed with their acceptance."""
     files = cat.files.select("file_id", "ds_id", F.col("size_bytes").alias("size_in_bytes"))
-    known = cat.datasets.select(F.col("ds_id").alias("__known_ds")).distinct()
+    known = cat.dataset_facts.select(F.col("ds_id").alias("__known_ds")).distinct()
     feed = feed_rows(changes, "files")
     feed = feed.join(known, feed["ds_id"] == known["__known_ds"], "left")
     decided = accept_changes(
@@ -160,6 +160,76 @@ def decide_dataset_changes(cat: Catalog, changes: DataFrame) -> DataFrame:
     return decided.drop("__known_col")
 
 
+def dataset_changes_applied(cat: Catalog, decided: DataFrame) -> DataFrame:
+    """The datasets present after the feed; inserted ones have only their id and collection."""
+    columns = ("ds_id", "collection", "title", "description", "url", "pub_date", "license_name")
+    base = cat.datasets.select(*columns)
+    unknown = [F.lit(None).cast(base.schema[c].dataType).alias(c) for c in columns[2:]]
+    return next_rows(base, decided, "ds_id", [F.col("ds_id"), F.col("collection_alias").alias("collection"), *unknown])
+
+
+FUND_KEY = ("ds_id", "grant_number", "agency")
+
+
+def decide_fund_changes(cat: Catalog, changes: DataFrame) -> DataFrame:
+    """Funding inserts and deletes with ``accepted`` and ``reason``.
+
+    A delete takes all rows of its key, so it finds one exactly when the key was inserted since the delete
+    before it, or when it is the key's first delete and the catalog has the grant.
+    """
+    feed = feed_rows(changes, "funds").select(
+        "change_id",
+        "op",
+        "ds_id",
+        blank_to_null(F.col("grant_number")).alias("grant_number"),
+        recode_by_rules(blank_to_null(F.col("agency_name"))).alias("agency"),
+        "amount",
+    )
+    datasets = cat.dataset_facts.select(F.col("ds_id").alias("__ds")).distinct()
+    agencies = cat.funding_agencies.select(F.col("agency").alias("__agency"), F.lit(True).alias("__funds"))
+    grants = cat.grants.select(*(F.col(c).alias(f"__{c}") for c in FUND_KEY)).distinct().withColumn("__held", F.lit(True))
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in FUND_KEY]
+    known = (
+        feed.join(datasets, F.col("ds_id") == F.col("__ds"), "left")
+        .join(agencies, F.col("agency").eqNullSafe(F.col("__agency")), "left")
+        .withColumn("parents", F.col("__ds").isNotNull() & F.col("__funds").isNotNull())
+        .drop("__ds", "__agency", "__funds")
+        .join(grants, same[0] & same[1] & same[2], "left")
+    )
+    before = Window.partitionBy(*FUND_KEY).orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
+    inserted = (F.col("op") == "insert") & F.col("parents")
+    last_insert = F.max(F.when(inserted, F.col("change_id"))).over(before)
+    last_delete = F.max(F.when(F.col("op") == "delete", F.col("change_id"))).over(before)
+    present = F.when(last_delete.isNull(), F.col("__held").isNotNull() | last_insert.isNotNull()).otherwise(
+        F.coalesce(last_insert > last_delete, F.lit(False))
+    )
+    decided = known.withColumn("accepted", F.when(F.col("op") == "insert", F.col("parents")).otherwise((F.col("op") == "delete") & present))
+    reason = (
+        F.when(F.col("accepted"), F.lit(None).cast("string"))
+        .when(F.col("op") == "insert", F.lit("unknown parent"))
+        .when(F.col("op") == "delete", F.lit("key not present"))
+        .otherwise(F.lit("unknown operation"))
+    )
+    return decided.select("change_id", "op", *FUND_KEY, "amount", "accepted", reason.alias("reason"))
+
+
+def funds_changes_applied(cat: Catalog, decided: DataFrame) -> DataFrame:
+    """The funding rows present after the feed: those that no later delete of their key has removed."""
+    columns = ("ds_id", "grant_number", "agency", "amount", "origin", "change_id")
+    base = cat.grants.select(*FUND_KEY).withColumns(
+        {"amount": F.lit(None).cast("decimal(18,2)"), "origin": F.lit("base"), "change_id": F.lit(None).cast("bigint")}
+    )
+    added = decided.where("accepted AND op = 'insert'").withColumn("origin", F.lit("inserted")).select(*columns)
+    deletes = decided.where("op = 'delete'").groupBy(*(F.col(c).alias(f"__{c}") for c in FUND_KEY)).agg(F.max("change_id").alias("__deleted"))
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in FUND_KEY]
+    return (
+        base.unionByName(added)
+        .join(deletes, same[0] & same[1] & same[2], "left")
+        .where("__deleted IS NULL OR change_id > __deleted")
+        .select(*columns[:-1])
+    )
+
+
 def collection_counts_after_changes(
     cat: Catalog, decided_datasets: DataFrame, decided_files: DataFrame
 ) -> DataFrame:

@@ -48,7 +48,7 @@ def catalog_totals(cat: Catalog, events: DataFrame, past_days: int, as_of: datet
     pub_ts = F.col("pub_date").cast("timestamp_ntz")
     return (
         counted(cat.files, "files", pub_ts, F.count(F.lit(1)))
-        .unionByName(counted(cat.datasets, "datasets", pub_ts, F.count(F.lit(1))))
+        .unionByName(counted(cat.dataset_facts, "datasets", pub_ts, F.count(F.lit(1))))
         .unionByName(counted(unique_events(events), "downloads", F.col("event_time"), F.count(F.lit(1))))
     )
 
@@ -139,7 +139,8 @@ def collection_tree(cat: Catalog) -> DataFrame:
     members = cat.datasets_in_collections.groupBy("col_identifier").agg(
         F.array_sort(F.collect_list("ds_id")).alias("members")
     )
-    cols = cat.collections.select("identifier")
+    root = cat.spark.range(1).select(F.lit(cat.root).alias("identifier"))
+    cols = cat.harvest.collection_items.select("identifier").unionByName(root)
     return cols.join(members, cols["identifier"] == members["col_identifier"], "left").select(
         "identifier",
         F.when(F.col("identifier") == F.lit(cat.root), F.lit(None).cast("string"))
@@ -166,6 +167,37 @@ def metrics_reconciliation(metrics: DataFrame, file_items: DataFrame) -> DataFra
     )
 
 
+def download_count_audit(files: DataFrame, native_docs: DataFrame, events: DataFrame) -> DataFrame:
+    """Each dataset's file downloads by the metrics feed, by its native document and by the download log, and their spread.
+
+    A source that does not know a dataset gives NULL, the log 0. Events count once, by their first arrival.
+    """
+    by_metrics = files.where("ds_id IS NOT NULL").groupBy("ds_id").agg(F.sum("downloads").cast("bigint").alias("metrics_count"))
+    counts = F.transform("files", lambda f: F.coalesce(f["download_count"], F.lit(0)))
+    by_document = native_docs.select(
+        F.col("dataset_persistent_id").alias("ds_id"),
+        F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, n: total + n).alias("native_count"),
+    )
+    firsts = first_by_order(
+        events.select("event_id", "arrived_at", "dataset_persistent_id", "kind"),
+        ["event_id"],
+        ("arrived_at", "dataset_persistent_id", "kind"),
+    )
+    by_log = (
+        firsts.where(F.col("kind") == "file")
+        .groupBy(F.col("dataset_persistent_id").alias("ds_id"))
+        .agg(F.count(F.lit(1)).alias("logged"))
+    )
+    logged = F.coalesce("logged", F.lit(0)).cast("bigint")
+    three = ("metrics_count", "native_count", "logged_count")
+    return (
+        by_metrics.join(by_document, "ds_id", "full")
+        .join(by_log, "ds_id", "full")
+        .select("ds_id", "metrics_count", "native_count", logged.alias("logged_count"))
+        .withColumn("spread", F.greatest(*three) - F.least(*three))
+    )
+
+
 def native_file_downloads(native_docs: DataFrame) -> DataFrame:
     """Label and download count of every file entry of every native document."""
     return native_docs.select(

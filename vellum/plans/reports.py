@@ -92,6 +92,23 @@ def funding_impact(cat: Catalog) -> DataFrame:
     )
 
 
+def funding_impact_by_grant(cat: Catalog, grant: str | None = None, agency: str | None = None) -> DataFrame:
+    """Per grant, publications and downloads of the dataset it funds; grants of one dataset each get the full figures."""
+    grants = _eq(_eq(cat.grants, "grant_number", grant), "agency", agency)
+    return (
+        grants.join(_per_dataset_count(cat.publications, "n_pubs"), "ds_id", "left")
+        .join(cat.datasets.select("ds_id", "file_downloads"), "ds_id", "left")
+        .select(
+            "ds_id",
+            "position",
+            "grant_number",
+            "agency",
+            F.coalesce("n_pubs", F.lit(0)).cast("bigint").alias("publications"),
+            F.col("file_downloads").alias("downloads"),
+        )
+    )
+
+
 def funding_distribution(
     cat: Catalog, agency: str | None = None, collection: str | None = None
 ) -> DataFrame:
@@ -100,7 +117,7 @@ def funding_distribution(
     The denominator counts all funding rows of the collection, before any agency filter.
     """
     rows = cat.grants.join(
-        cat.datasets.select(
+        cat.dataset_facts.select(
             "ds_id", F.coalesce("collection", F.lit(cat.root)).alias("collection")
         ),
         "ds_id",
@@ -180,7 +197,7 @@ def publications_by_author(cat: Catalog, name: str) -> DataFrame:
 def datasets_by_author(cat: Catalog, name: str) -> DataFrame:
     """Datasets of the publications citing ``name``, one row per matching publication."""
     pubs = cat.publications.where(F.col("citation").contains(F.lit(name))).select("citation", "ds_id")
-    return pubs.join(cat.datasets.select("ds_id", "title", "url"), "ds_id").select(
+    return pubs.join(cat.dataset_facts.select("ds_id", "title", "url"), "ds_id").select(
         "ds_id", "title", "url", "citation"
     )
 
@@ -204,7 +221,7 @@ def dataset_activity(cat: Catalog, events: DataFrame, start: datetime, end: date
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return (
-        cat.datasets.select("ds_id")
+        cat.dataset_facts.select("ds_id")
         .join(downloads, "ds_id", "left")
         .select(
             "ds_id",
@@ -226,7 +243,7 @@ def total_size(cat: Catalog) -> DataFrame:
     overall = per_ds.agg(F.sum("kb").alias("kb")).select(
         F.lit("all").alias("scope"), F.lit(None).cast("string").alias("id"), F.col("kb").cast(kb).alias("total_kb")
     )
-    datasets = cat.datasets.select("ds_id").join(per_ds, "ds_id", "left").select(
+    datasets = cat.dataset_facts.select("ds_id").join(per_ds, "ds_id", "left").select(
         F.lit("dataset").alias("scope"), F.col("ds_id").alias("id"), F.col("kb").cast(kb).alias("total_kb")
     )
     per_col = (
@@ -239,7 +256,7 @@ def total_size(cat: Catalog) -> DataFrame:
         per_col, F.col("identifier") == F.col("col_identifier"), "left"
     ).select(F.lit("collection").alias("scope"), F.col("identifier").alias("id"), F.col("kb").cast(kb).alias("total_kb"))
     root = (
-        cat.datasets.select("ds_id")
+        cat.dataset_facts.select("ds_id")
         .join(per_ds, "ds_id")
         .agg(F.sum("kb").alias("kb"))
         .select(F.lit("root").alias("scope"), F.lit(cat.root).alias("id"), F.col("kb").cast(kb).alias("total_kb"))
