@@ -147,3 +147,18 @@ def test_streams_read_tables_stored_as_folders(spark, small_dir):
     assert jobs.download_log_stream(spark, folder).count() == jobs.download_log_stream(spark, small_dir).count() > 0
     _same(jobs.download_counts_stream(spark, folder), small_dir, DOWNLOAD_COUNTS_STREAM_SQL)
     _same(jobs.counters_stream(spark, folder), small_dir, COUNTERS_STREAM_SQL)
+
+
+def test_late_changes_are_kept_as_rejected(spark, small_dir):
+    cat = Catalog(Harvest(spark, small_dir))
+    early = cat.harvest.catalog_changes.where("table_name = 'files' AND file_id IS NOT NULL").orderBy("change_id").limit(1)
+    low = early.first()["change_id"]
+    # a made-up later change of the same file, which arrives first
+    both = early.unionByName(early.withColumn("change_id", F.col("change_id") + 1_000_000)).withColumn("arrival", -F.col("change_id"))
+    landing, staged = _land_in_parts(spark, both, "arrival", 2)
+    _copy_parts(staged, landing, _part_files(staged))
+    out = tempfile.mkdtemp(prefix="late-out-")
+    feed = counters.read_change_stream(spark, landing, "part-*.parquet", max_files_per_trigger=1)
+    counters.start_counters(feed, cat, out, f"{out}/_checkpoint").awaitTermination()
+    late = spark.read.parquet(f"{out}/rejected").where("reason = 'repeated or late'")
+    assert [r.change_id for r in late.collect()] == [low]
