@@ -155,3 +155,6 @@ def test_sql_functions_match_reports(spark, odd_dir):
         reports.software_use(cat, subject=subject),
     )
     _same(spark.sql("SELECT * FROM software_license_use()"), reports.software_license_use(cat))
+    _same(spark.sql("SELECT * FROM funding_impact()"), reports.funding_impact(cat))
+    _same(spark.sql("SELECT * FROM funding_distribution()"), reports.funding_distribution(cat))
+    _same(spark.sql("SELECT * FROM datasets_by_author('a')"), reports.datasets_by_author(cat, "a"))

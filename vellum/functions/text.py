@@ -71,8 +71,8 @@ def institution_from_affiliation(c: Column | str) -> Column:
 
 
 def strip_url_prefix(c: Column | str) -> Column:
-    """Drop a leading 'http(s)://host/' so identifiers compare without their resolver."""
-    return F.regexp_replace(_col(c), r"^https?://[^/]+/", "")
+    """Drop the leading address of an ORCID resolver, so identifiers compare without it; other links stay whole."""
+    return F.regexp_replace(_col(c), r"^https?://([^/]*\.)?orcid\.[^/]+/", "")
 
 
 def doi_from_url(c: Column | str) -> Column:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vellum.plans.catalog import Catalog
+from vellum.plans.catalog import ROOT_ID, Catalog
 from vellum.plans.people import People
 
 # The reports as SQL table functions over the catalog views.
@@ -64,6 +64,34 @@ RETURN SELECT citation, url, ds_id FROM publication WHERE contains(citation, aut
 CREATE OR REPLACE TEMPORARY FUNCTION search_authors(term STRING)
 RETURNS TABLE (name STRING)
 RETURN SELECT name FROM author WHERE contains(lower(name), lower(term))
+""",
+    "funding_impact": """
+CREATE OR REPLACE TEMPORARY FUNCTION funding_impact(agency_name STRING DEFAULT NULL)
+RETURNS TABLE (agency STRING, publications BIGINT, downloads BIGINT)
+RETURN
+  WITH g AS (SELECT agency, ds_id, count(*) AS n_grants FROM grants
+             WHERE agency_name IS NULL OR agency = agency_name GROUP BY agency, ds_id),
+       p AS (SELECT ds_id, count(*) AS n_pubs FROM publication GROUP BY ds_id)
+  SELECT g.agency, CAST(sum(g.n_grants * coalesce(p.n_pubs, 0)) AS BIGINT) AS publications,
+         CAST(sum(g.n_grants * d.file_downloads) AS BIGINT) AS downloads
+  FROM g LEFT JOIN p ON p.ds_id = g.ds_id LEFT JOIN dataset d ON d.ds_id = g.ds_id
+  GROUP BY g.agency
+""",
+    "funding_distribution": f"""
+CREATE OR REPLACE TEMPORARY FUNCTION funding_distribution(agency_name STRING DEFAULT NULL, collection_name STRING DEFAULT NULL)
+RETURNS TABLE (collection STRING, agency STRING, share DOUBLE)
+RETURN
+  WITH f AS (SELECT coalesce(d.collection, '{ROOT_ID}') AS collection, g.agency, count(*) AS n
+             FROM grants g JOIN dataset d ON d.ds_id = g.ds_id GROUP BY ALL),
+       t AS (SELECT collection, agency, n, sum(n) OVER (PARTITION BY collection) AS total FROM f)
+  SELECT collection, agency, ((200 * n + total) DIV (2 * total)) / 100D AS share
+  FROM t WHERE (agency_name IS NULL OR agency = agency_name) AND (collection_name IS NULL OR collection = collection_name)
+""",
+    "datasets_by_author": """
+CREATE OR REPLACE TEMPORARY FUNCTION datasets_by_author(author_name STRING)
+RETURNS TABLE (ds_id STRING, title STRING, url STRING, citation STRING)
+RETURN SELECT p.ds_id, d.title, d.url, p.citation
+       FROM publication p JOIN dataset d ON d.ds_id = p.ds_id WHERE contains(p.citation, author_name)
 """,
     "total_size": """
 CREATE OR REPLACE TEMPORARY FUNCTION total_size(ds STRING DEFAULT NULL)
@@ -79,6 +107,9 @@ FUNCTION_VIEWS = {
     "software_license_use": ("software_license", "keywords", "subjects"),
     "publications_by_author": ("publication",),
     "search_authors": ("author",),
+    "funding_impact": ("grants", "publication", "dataset"),
+    "funding_distribution": ("grants", "dataset"),
+    "datasets_by_author": ("publication", "dataset"),
     "total_size": ("files",),
 }
 
