@@ -120,7 +120,7 @@ def _cluster_component(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def complete_linkage(
-    names: DataFrame, pairs: DataFrame, max_component: int = 1000, max_rounds: int = 200
+    names: DataFrame, pairs: DataFrame, max_component: int = 1000
 ) -> DataFrame:
     """Cluster ``names`` (name, first_seen) using ``pairs`` (name_a, name_b, distance).
 
@@ -147,7 +147,7 @@ def complete_linkage(
     large = sized.where(F.col("size") > max_component).select("name")
     large_names = names.join(large, "name", "left_semi")
     large_edges = edges.join(large.select(F.col("name").alias("name_a")), "name_a", "left_semi")
-    spread = linkage_rounds(large_names, large_edges, max_rounds) if not large.isEmpty() else None
+    spread = linkage_rounds(large_names, large_edges) if not large.isEmpty() else None
     singles = names.join(comps.select("name"), "name", "left_anti").select("name", F.col("name").alias("consolidated"))
     out = clustered.unionByName(singles)
     out = out if spread is None else out.unionByName(spread)
@@ -156,7 +156,7 @@ def complete_linkage(
     return spark.read.parquet(f"{folder}/clusters")
 
 
-def linkage_rounds(names: DataFrame, pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
+def linkage_rounds(names: DataFrame, pairs: DataFrame) -> DataFrame:
     """Cluster ``names`` (name, first_seen) using ``pairs`` (name_a, name_b, distance) in distributed rounds.
 
     Returns (name, consolidated): every member takes the spelling of its
@@ -170,8 +170,10 @@ def linkage_rounds(names: DataFrame, pairs: DataFrame, max_rounds: int = 200) ->
         return spark.read.parquet(f"{folder}/{name}")
 
     members = stored(names.select("name", F.col("name").alias("cid"), F.col("first_seen").alias("cord")), "members_0")
-    edges = stored(pairs.select("name_a", "name_b", "distance"), "edges")
-    for round_no in range(1, max_rounds + 1):
+    edges = stored(
+        pairs.select("name_a", "name_b", F.round("distance", DISTANCE_DECIMALS).alias("distance")), "edges"
+    )
+    for round_no in count(1):  # every round but the last merges clusters, so this ends
         ma = members.select(F.col("name").alias("name_a"), F.col("cid").alias("ca"), F.col("cord").alias("oa"))
         mb = members.select(F.col("name").alias("name_b"), F.col("cid").alias("cb"), F.col("cord").alias("ob"))
         cross = edges.join(ma, "name_a").join(mb, "name_b").where(F.col("ca") != F.col("cb"))
@@ -215,6 +217,4 @@ def linkage_rounds(names: DataFrame, pairs: DataFrame, max_rounds: int = 200) ->
             ),
             f"members_{round_no}",
         )
-    else:
-        raise RuntimeError(f"complete linkage did not settle within {max_rounds} rounds")
     return members.select("name", F.col("cid").alias("consolidated"))
