@@ -12,7 +12,9 @@ corpus, so only sampled positions are ranked, and only up to ``length`` bytes:
 2. Runs are ranked by all their bytes (pairs of ranks at the run's two ends). A run that an
    earlier document has too is removed as a whole.
 3. Where different runs share most of a window's bytes, a part of them may be equal: a passage
-   starts or ends there. Only their windows are ranked one by one, one copy of each run.
+   starts or ends there. Up to nine neighbouring windows share a core. One row carries the core's
+   rank and the eight bytes on either side of it, and so stands for them all: each window is
+   the core and eight of these bytes. Only one copy of each run takes part.
 
 The result is the same as comparing every window with every other. Rows are
 keyed by content, so a common passage is one group only where it is aggregated
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vellum.llm import bitmaps
@@ -35,7 +37,7 @@ from vellum.session import run_folder
 ANCHOR = 16
 PIECE = 1 << 18
 PLACE_BITS = 20
-BINS = 4
+REACH = 8  # bytes on either side of a core; REACH + 1 windows share it
 DOC_BITS = 24
 M1, M2, M3 = (np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD))
 
@@ -61,6 +63,7 @@ class Runs:
         for shift in range(8):
             part = padded[shift : shift + (n + 8 - shift + 7) // 8 * 8]
             words[shift::8] = part[: len(part) // 8 * 8].view(np.uint64)[: len(words[shift::8])]
+        self.words = words  # the 8 bytes from each position on
         self.ranks = _mix(words[:n], words[8:])  # of the ANCHOR bytes from each position on
         self.length = length
         span = length - ANCHOR + 1  # anchors to choose from in a window
@@ -80,8 +83,7 @@ class Runs:
         self.count = np.diff(np.append(new, len(windows)))
         self.anchor = anchors[new]
         self.text = np.searchsorted(ends, self.first, side="right")
-        step = -(-span // BINS)
-        self.bins = [(low, min(low + step, span) - 1) for low in range(0, span, step)]
+        self.bins = np.arange(0, span, REACH + 1)  # nearest distance to the anchor of the windows that share a core
 
     def keep(self, mask: np.ndarray) -> None:
         self.first, self.count, self.anchor, self.text = (x[mask] for x in (self.first, self.count, self.anchor, self.text))
@@ -101,19 +103,22 @@ class Runs:
 
     def cores(self) -> tuple[np.ndarray, np.ndarray]:
         """For each run and bin of windows by their distance to the anchor: the rank of the bytes that all
-        windows of the bin share, and whether the run has such windows."""
-        nearest = self.anchor - self.first - self.count + 1
-        furthest = self.anchor - self.first
-        ranks, has = [], []
-        for low, high in self.bins:
-            size = self.length - (high - low)
-            at = self.anchor - low
-            steps = (*range(0, size - ANCHOR, ANCHOR), size - ANCHOR)
-            inside = (furthest >= low) & (nearest <= high)
-            at = np.where(inside, at, 0)
-            ranks.append(_mix(*(self.ranks[np.minimum(at + s, len(self.ranks) - 1)] for s in steps)).view(np.int64) >> 32)
-            has.append(inside)
-        return np.stack(ranks, axis=1), np.stack(has, axis=1)
+        windows of the bin share, and the windows that the run has, one bit each from the left."""
+        nearest = (self.anchor - self.first - self.count + 1)[:, None]
+        furthest = (self.anchor - self.first)[:, None]
+        low, high = self.bins, self.bins + REACH
+        left, right = high - np.minimum(furthest, high), high - np.maximum(nearest, low)
+        has = np.where(left <= right, (2 << np.maximum(right, 0)) - (1 << np.minimum(left, REACH)), 0)
+        at = np.where(has > 0, self.anchor[:, None] - low, 0)
+        size = self.length - REACH
+        steps = (*range(0, size - ANCHOR, ANCHOR), size - ANCHOR)
+        return _mix(*(self.ranks[np.minimum(at + s, len(self.ranks) - 1)] for s in steps)).view(np.int64), has
+
+    def sides(self, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes before and after the cores of bins whose leftmost window is at ``start``, which may lie before the text."""
+        missing = np.maximum(-start, 0).astype(np.uint64) * np.uint64(8)
+        before = self.words[np.maximum(start, 0)] << missing
+        return before.view(np.int64), self.words[start + self.length].view(np.int64)
 
 
 def _text_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[Runs, np.ndarray, np.ndarray]]:
@@ -147,6 +152,11 @@ def _batch(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
 
 
+def _so_far(*keys: str) -> WindowSpec:
+    """Rows with the same keys up to the current one, by doc_id; a common key needs no group held in memory."""
+    return Window.partitionBy(*keys).orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def repeated_ranges(texts: DataFrame, length: int, bitmap_bits: int) -> DataFrame:
     """(doc_id, code): runs of windows that an earlier document has; code is start * length + windows - 1."""
     spark = texts.sparkSession
@@ -166,7 +176,7 @@ def repeated_ranges(texts: DataFrame, length: int, bitmap_bits: int) -> DataFram
             code = (runs.first + offsets[runs.text]) * length + runs.count - 1
             yield _batch(content=runs.contents(), doc_id=ids[runs.text], code=code)
 
-    first = F.min("doc_id").over(Window.partitionBy("content"))
+    first = F.min("doc_id").over(_so_far("content"))
     earlier = F.col("first") < F.col("doc_id")
     texts.mapInArrow(contents, "content long, doc_id long, code long").withColumn("first", first).select(
         F.when(earlier, F.col("doc_id")).alias("doc_id"),
@@ -187,30 +197,42 @@ def repeated_ranges(texts: DataFrame, length: int, bitmap_bits: int) -> DataFram
     def cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs, _, _ in unresolved(batches):
             ranks, has = runs.cores()
-            yield _batch(core=ranks[has].astype(np.int32))
+            yield _batch(core=(ranks[has > 0] >> 32).astype(np.int32))
 
     # one copy of each run is left, so a core that occurs twice has two runs that differ around it
     edges = texts.mapInArrow(cores, "core int").groupBy("core").count().where("count > 1")
     at_edge = spark.sparkContext.broadcast(bitmaps.build(edges, F.col("core").cast("long"), bitmap_bits))
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def edge_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs, ids, offsets in unresolved(batches):
             ranks, has = runs.cores()
-            open_bins = has & bitmaps.holds(at_edge.value, ranks)
-            run = np.repeat(np.arange(len(runs.first)), runs.count)
-            at = np.arange(len(run)) - np.repeat(np.cumsum(runs.count) - runs.count, runs.count) + runs.first[run]
-            width = runs.bins[0][1] + 1
-            take = open_bins[run, (runs.anchor[run] - at) // width]
-            text, at = runs.text[run[take]], at[take]
-            yield _batch(window=runs.windows(at).view(np.int64), doc_id=ids[text], code=(at + offsets[text]) * length)
-
-    earliest = F.min("doc_id").over(Window.partitionBy("window"))
-    single = (
-        texts.mapInArrow(windows, "window long, doc_id long, code long")
-        .withColumn("first", earliest)
-        .where("first < doc_id")
-        .select("doc_id", "code")
-    )
+            run, bin_ = np.nonzero((has > 0) & bitmaps.holds(at_edge.value, ranks >> 32))
+            start, text = runs.anchor[run] - runs.bins[bin_] - REACH, runs.text[run]
+            before, after = runs.sides(start)
+            place = (start + offsets[text] + REACH << REACH + 1) + has[run, bin_]
+            yield _batch(core=ranks[run, bin_], before=before, after=after, doc_id=ids[text], place=place)
+
+    bins = texts.mapInArrow(edge_bins, "core long, before long, after long, doc_id long, place long").repartition("core")
+    bins = bins.withColumn("gone", F.lit(0).cast("long"))
+    for number in range(REACH + 1):  # the bins' windows from the left; all are compared where the core's rows lie
+        left = F.shiftrightunsigned("before", 8 * number) if number < REACH else F.lit(0).cast("long")
+        right = F.shiftleft("after", 64 - 8 * number) if number else F.lit(0).cast("long")
+        bit = F.lit(1 << number).cast("long")
+        own = F.when(F.col("place").bitwiseAND(bit) > 0, F.col("doc_id"))
+        repeated = F.min(own).over(_so_far("core", "beside")) < own
+        bins = bins.withColumn("beside", left.bitwiseOR(right)).withColumn(
+            "gone", F.col("gone").bitwiseOR(F.when(repeated, bit).otherwise(F.lit(0).cast("long")))
+        )
+    start = F.shiftright("place", REACH + 1) - REACH
+
+    def span(number: int) -> Column:
+        """Code of the repeated windows from ``number`` on, if a run of them starts there."""
+        rest = F.shiftright("gone", number)
+        windows = F.bit_count(rest.bitwiseAND(F.bitwise_not(rest + 1)))
+        before = F.shiftright("gone", number - 1).bitwiseAND(F.lit(1)) if number else F.lit(0)
+        return F.when((windows > 0) & (before == 0), (start + number) * length + windows - 1)
+
+    single = bins.where("gone > 0").select("doc_id", F.explode(F.array_compact(F.array(*map(span, range(REACH + 1))))).alias("code"))
     return ranked.where("doc_id is not null").select("doc_id", "code").unionByName(single)
 
 
