@@ -55,7 +55,7 @@ def protected_spans(text: str) -> list[tuple[str, int, int]]:
         domain = DOMAIN.match(text, at + 1) if start < at else None
         if domain:
             spans.append(("email", start, domain.end()))
-            free = domain.end()
+        free = domain.end() if domain else at + 1
         at = text.find("@", max(at + 1, free))
     if not DIGIT.search(text):
         return spans
