@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from vellum.plans import accounts, load, maintain, metrics, normalize, people, quality, reports, sql_entry
+from vellum.operators.ids import assign_ids
 from vellum.plans.catalog import Catalog
 from vellum.session import run_folder
 from vellum.sources.raw import Harvest
@@ -442,6 +443,21 @@ def institution_from_affiliation(spark: SparkSession, folder: str) -> DataFrame:
     return people.affiliation_institutions(open_harvest(spark, folder))
 
 
+def researcher_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each researcher has to show, with the spellings of a name merged."""
+    out = run_folder(spark, "researcher_report")
+    cat = open_harvest(spark, folder)
+    found = people.People(cat)
+    # several figures rest on the merged names, so these are settled once
+    found.author_clusters.write.parquet(f"{out}/names")
+    found.author_clusters = spark.read.schema("name string, consolidated string").parquet(f"{out}/names")
+    found.authors.write.parquet(f"{out}/authors")
+    found.authors = spark.read.parquet(f"{out}/authors")
+    found.institution_clusters.write.parquet(f"{out}/places")
+    found.institution_clusters = spark.read.schema("affiliation string, institution string").parquet(f"{out}/places")
+    return found.researchers
+
+
 def contact_people(spark: SparkSession, folder: str) -> DataFrame:
     return people.contact_people(Harvest(spark, folder).dataset_items)
 
@@ -537,6 +553,21 @@ def insert_script_export(spark: SparkSession, folder: str) -> DataFrame:
     return normalize.table_sizes(written).withColumnRenamed("rows", "lines")
 
 
+def export_ready_tables(spark: SparkSession, folder: str, excluded: tuple[int, ...] = (52, 95)) -> DataFrame:
+    """Write the main tables cleaned for another database, without the ``excluded`` publications; return their rows.
+
+    Publications are numbered by citation before any is left out. Their credits (``produce``) go with them.
+    """
+    out = run_folder(spark, "export_ready_tables")
+    stored = normalize.build_catalog(spark, folder, f"{out}/catalog", ("collection", "dataset", "files", "publication", "produce"))
+    publications = assign_ids(stored["publication"], ["citation"], "pub_id").where(~F.col("pub_id").isin(*excluded))
+    stored["produce"].join(publications.select("citation"), "citation", "left_semi").write.parquet(f"{out}/produce")
+    store.export_rows(stored["files"], stored["dataset"], stored["collection"], publications).write.partitionBy(
+        "table_name"
+    ).parquet(f"{out}/tables")
+    return spark.read.parquet(f"{out}/tables").select("table_name", "id", "title", "description", "url", "pub_date")
+
+
 def catalog_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the CSV export of the catalog tables back into typed tables; list accepted and rejected rows."""
     out = run_folder(spark, "catalog_bulk_load")

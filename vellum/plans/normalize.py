@@ -23,6 +23,7 @@ from vellum.plans.accounts import hashed_secrets
 from vellum.plans.catalog import Catalog
 from vellum.plans.people import People
 from vellum.schemas import ALLOWED_FILE_TYPES, ALLOWED_SUBJECTS, CATALOG_WIDTHS
+from vellum.sources.pages import LandedJsonHarvest
 from vellum.sources.raw import Harvest
 
 # Catalog tables in load order: every table comes after the tables it references.
@@ -195,8 +196,14 @@ SWAP = {
 
 
 def build_catalog(spark: SparkSession, harvest_folder: str, out: str, tables: Iterable[str] = CATALOG_ORDER) -> dict[str, DataFrame]:
-    """Build the catalog tables of one harvest, store each under ``out/<table>``, return them in load order."""
-    cat = Catalog(Harvest(spark, harvest_folder))
+    """Build the catalog tables of one harvest folder, store each under ``out/<table>``, return them in load order."""
+    return store_harvest(Harvest(spark, harvest_folder), out, tables)
+
+
+def store_harvest(harvest: Harvest | LandedJsonHarvest, out: str, tables: Iterable[str] = CATALOG_ORDER) -> dict[str, DataFrame]:
+    """As ``build_catalog``, for an opened harvest of any kind."""
+    spark = harvest.spark
+    cat = Catalog(harvest)
     people = People(cat)
     build = builders(cat, people)
     wanted = list(tables)

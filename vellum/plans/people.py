@@ -175,6 +175,34 @@ class People:
             "file_id", "auth_id", utc_timestamp("published_at").alias("timestamp")
         )
 
+    @cached_property
+    def researchers(self) -> DataFrame:
+        """Per consolidated author: datasets, publications, downloads, funding agencies and institutions.
+
+        Each figure counts once per author whatever else the author has; an author of several
+        spellings is one row. The downloads of a dataset count in full for each of its authors.
+        """
+        credits = self.dataset_authors
+        downloads = credits.join(self.cat.datasets.select("ds_id", "file_downloads"), "ds_id", "left").groupBy("auth_id").agg(
+            F.count(F.lit(1)).alias("datasets"), F.coalesce(F.sum("file_downloads"), F.lit(0)).alias("downloads")
+        )
+        publications = self.produce.groupBy("auth_id").agg(F.count_distinct("citation").alias("publications"))
+        funded = self.cat.grants.where("agency is not null").select("ds_id", "agency").distinct()
+        agencies = credits.join(funded, "ds_id").groupBy("auth_id").agg(F.count_distinct("agency").alias("agencies"))
+        places = self.affiliations.join(self.institutions, "int_id").where(F.col("name") != MISSING_AFFILIATION)
+        institutions = places.groupBy(F.col("ru_id").alias("auth_id")).agg(F.array_sort(F.collect_set("name")).alias("institutions"))
+        joined = self.authors.select("auth_id", "name", "orcid")
+        for figures in (downloads, publications, agencies, institutions):
+            joined = joined.join(figures, "auth_id", "left")
+        none = F.lit(0).cast("bigint")
+        return joined.select(
+            "auth_id",
+            "name",
+            "orcid",
+            *(F.coalesce(c, none).alias(c) for c in ("datasets", "publications", "downloads", "agencies")),
+            F.coalesce("institutions", F.array().cast("array<string>")).alias("institutions"),
+        )
+
     def user_accounts(self, accounts: DataFrame) -> DataFrame:
         """Authors as registered users first (u_id = auth_id), then supplied accounts numbered after them."""
         authors = self.authors.select(

@@ -8,6 +8,7 @@ or a single task.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,6 +103,26 @@ def cleaned_text(df: DataFrame) -> DataFrame:
     return df.withColumns({name: sanitize_text(name) for name in texts})
 
 
+def export_rows(files: DataFrame, datasets: DataFrame, collections: DataFrame, publications: DataFrame) -> DataFrame:
+    """(table_name, id, title, description, url, pub_date): rows of four tables, texts cleaned and dates like 05-Nov-2024.
+
+    ``publications`` carries ``pub_id``. A column that a table lacks is null; ids are kept as they are.
+    """
+    sources = {
+        "files_table": (files, "file_id", {}),
+        "datasets_table": (datasets, "ds_id", {}),
+        "collections_table": (collections, "identifier", {}),
+        "publications_table": (publications, "pub_id", {"title": "citation"}),
+    }
+    parts = []
+    for name, (df, key, renamed) in sources.items():
+        held = {c: renamed.get(c, c) for c in ("title", "description", "url") if renamed.get(c, c) in df.columns}
+        texts = [(sanitize_text(held[c]) if c in held else F.lit(None).cast("string")).alias(c) for c in ("title", "description", "url")]
+        date = F.date_format("pub_date", SCRIPT_DATE_FORMAT) if "pub_date" in df.columns else F.lit(None).cast("string")
+        parts.append(df.select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("id"), *texts, date.alias("pub_date")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def sql_literal(c: Column, data_type) -> Column:
     """A column as a quoted SQL literal: apostrophes doubled, NULL for a missing value."""
     if isinstance(data_type, DateType):
