@@ -73,6 +73,7 @@ CASES = {
     "person_name_flip": (jobs.person_name_flip, people_sql.PERSON_NAME_FLIP_SQL),
     "institution_from_affiliation": (jobs.institution_from_affiliation, people_sql.INSTITUTION_FROM_AFFILIATION_SQL),
     "catalog_sql_entry": (jobs.catalog_sql_entry, catalog_sql.FUNDER_SUMMARY_SQL),
+    "sql_report_book": (jobs.sql_report_book, catalog_sql.SQL_REPORT_BOOK_SQL),
     "collection_download_ranking": (jobs.collection_download_ranking, upkeep_sql.COLLECTION_DOWNLOAD_RANKING_SQL),
 }
 

@@ -381,3 +381,18 @@ SELECT k.ds_id, metrics_count, native_count, coalesce(logged, 0) AS logged_count
        greatest(metrics_count, native_count, coalesce(logged, 0)) - least(metrics_count, native_count, coalesce(logged, 0)) AS spread
 FROM k LEFT JOIN m USING (ds_id) LEFT JOIN n USING (ds_id) LEFT JOIN l USING (ds_id)
 """
+
+FUNDER_SUMMARY_PHYSICS_SQL = FUNDER_SUMMARY_SQL.replace("GROUP BY g.agency", "WHERE s.subject = 'Physics' GROUP BY g.agency")
+
+SQL_REPORT_BOOK_SQL = f"""
+SELECT 'software_use' AS report, software_name AS item_a, NULL::VARCHAR AS item_b, use_count::DOUBLE AS value FROM ({SOFTWARE_USE_SQL})
+UNION ALL SELECT 'software_license_use', license_name, NULL, use_count FROM ({SOFTWARE_LICENSE_USE_SQL})
+UNION ALL SELECT 'funding_distribution', collection, agency, share FROM ({FUNDING_DISTRIBUTION_SQL})
+UNION ALL SELECT 'dataset_activity', ds_id, NULL, rate FROM ({DATASET_ACTIVITY_SQL})
+UNION ALL SELECT 'proportion_gpl', subject, NULL, share FROM ({PROPORTION_GPL_SQL})
+UNION ALL SELECT 'funding_impact', agency, 'publications', publications FROM ({FUNDING_IMPACT_SQL})
+UNION ALL SELECT 'funding_impact', agency, 'downloads', downloads FROM ({FUNDING_IMPACT_SQL})
+UNION ALL SELECT 'total_size', scope, id, total_kb FROM ({TOTAL_SIZE_SQL})
+UNION ALL SELECT 'funder_summary', agency, NULL, downloads FROM ({FUNDER_SUMMARY_PHYSICS_SQL})
+UNION ALL SELECT 'datasets_by_author', ds_id, citation, NULL FROM ({DATASETS_BY_AUTHOR_SQL})
+"""

@@ -628,3 +628,19 @@ def catalog_sql_entry(spark: SparkSession, folder: str) -> DataFrame:
     """Register the catalog for SQL users and answer the funder summary through its table function."""
     sql_entry.register_sql(spark, catalog_tables(spark, folder))
     return spark.sql("SELECT * FROM funder_summary() ORDER BY agency ASC NULLS LAST")
+
+
+def sql_report_book(
+    spark: SparkSession,
+    folder: str,
+    start: datetime = datetime(2025, 1, 1),
+    end: datetime = datetime(2025, 7, 1),
+    subject: str = "Physics",
+    author: str = "Szabo",
+) -> DataFrame:
+    """Call the reports from SQL text and gather their answers in one table."""
+    views = normalize.build_catalog(spark, folder, run_folder(spark, "sql_report_book"), sql_entry.REPORT_TABLES)
+    views["download_event"] = metrics.unique_events(Harvest(spark, folder).download_events)
+    sql_entry.register_sql(spark, views)
+    arguments = {"after": start.isoformat(sep=" "), "until": end.isoformat(sep=" "), "subject": subject, "author": author}
+    return spark.sql(sql_entry.REPORT_BOOK, args=arguments)

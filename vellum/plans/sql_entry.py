@@ -93,10 +93,40 @@ RETURNS TABLE (ds_id STRING, title STRING, url STRING, citation STRING)
 RETURN SELECT p.ds_id, d.title, d.url, p.citation
        FROM publication p JOIN dataset d ON d.ds_id = p.ds_id WHERE contains(p.citation, author_name)
 """,
-    "total_size": """
-CREATE OR REPLACE TEMPORARY FUNCTION total_size(ds STRING DEFAULT NULL)
-RETURNS TABLE (ds_id STRING, size_kb DECIMAL(30,1))
-RETURN SELECT ds_id, sum(size_kb) AS size_kb FROM files WHERE ds IS NULL OR ds_id = ds GROUP BY ds_id
+    "total_size": f"""
+CREATE OR REPLACE TEMPORARY FUNCTION total_size(scope_name STRING DEFAULT NULL)
+RETURNS TABLE (scope STRING, id STRING, total_kb DECIMAL(38,1))
+RETURN
+  WITH f AS (SELECT ds_id, sum(size_kb) AS kb FROM files GROUP BY ds_id),
+       d AS (SELECT d.ds_id, coalesce(c.identifier, '{ROOT_ID}') AS owner, f.kb
+             FROM dataset d LEFT JOIN collection c ON c.identifier = d.collection LEFT JOIN f ON f.ds_id = d.ds_id),
+       o AS (SELECT owner, sum(kb) AS kb FROM d GROUP BY owner),
+       t AS (SELECT 'all' AS scope, CAST(NULL AS STRING) AS id, sum(kb) AS kb FROM f
+             UNION ALL SELECT 'dataset', ds_id, kb FROM d
+             UNION ALL SELECT 'collection', c.identifier, o.kb FROM collection c LEFT JOIN o ON o.owner = c.identifier
+             UNION ALL SELECT 'root', '{ROOT_ID}', sum(kb) FROM d)
+  SELECT scope, id, CAST(kb AS DECIMAL(38,1)) AS total_kb FROM t WHERE scope_name IS NULL OR scope = scope_name
+""",
+    "proportion_gpl": """
+CREATE OR REPLACE TEMPORARY FUNCTION proportion_gpl()
+RETURNS TABLE (subject STRING, share DOUBLE)
+RETURN
+  WITH n AS (SELECT CAST(NULL AS STRING) AS subject, count_if(name = 'GPL-3.0') AS gpl, count(*) AS licensed FROM software_license
+             UNION ALL
+             SELECT s.subject, count_if(l.name = 'GPL-3.0'), count(l.ds_id)
+             FROM subjects s LEFT JOIN software_license l ON l.ds_id = s.ds_id GROUP BY s.subject)
+  SELECT subject, ((200 * gpl + licensed) DIV nullif(2 * licensed, 0)) / 100D AS share FROM n
+""",
+    "dataset_activity": """
+CREATE OR REPLACE TEMPORARY FUNCTION dataset_activity(after_time TIMESTAMP_NTZ DEFAULT NULL, until_time TIMESTAMP_NTZ DEFAULT NULL)
+RETURNS TABLE (ds_id STRING, downloads BIGINT, rate DOUBLE)
+RETURN
+  WITH e AS (SELECT dataset_persistent_id AS ds_id, count(*) AS n FROM download_event
+             WHERE kind = 'dataset' AND (after_time IS NULL OR event_time > after_time)
+               AND (until_time IS NULL OR event_time <= until_time) GROUP BY ALL),
+       c AS (SELECT d.ds_id, coalesce(e.n, 0) AS n, timestampdiff(DAY, after_time, until_time) AS days
+             FROM dataset d LEFT JOIN e ON e.ds_id = d.ds_id)
+  SELECT ds_id, n AS downloads, ((2000 * n + days) DIV nullif(2 * days, 0)) / 1000D AS rate FROM c
 """,
 }
 
@@ -110,9 +140,28 @@ FUNCTION_VIEWS = {
     "funding_impact": ("grants", "publication", "dataset"),
     "funding_distribution": ("grants", "dataset"),
     "datasets_by_author": ("publication", "dataset"),
-    "total_size": ("files",),
+    "total_size": ("files", "dataset", "collection"),
+    "proportion_gpl": ("software_license", "subjects"),
+    "dataset_activity": ("dataset", "download_event"),
 }
 
+# The stored catalog tables that the functions of the report book read.
+REPORT_TABLES = ("collection", "dataset", "files", "subjects", "keywords", "publication", "grants", "analyzes", "software_license")
+
+# Every report called from SQL, its answers side by side: (report, item_a, item_b, value).
+REPORT_BOOK = """
+SELECT 'software_use' AS report, software_name AS item_a, CAST(NULL AS STRING) AS item_b, CAST(use_count AS DOUBLE) AS value FROM software_use()
+UNION ALL SELECT 'software_license_use', license_name, NULL, use_count FROM software_license_use()
+UNION ALL SELECT 'funding_distribution', collection, agency, share FROM funding_distribution()
+UNION ALL SELECT 'dataset_activity', ds_id, NULL, rate FROM dataset_activity(CAST(:after AS TIMESTAMP_NTZ), CAST(:until AS TIMESTAMP_NTZ))
+UNION ALL SELECT 'proportion_gpl', subject, NULL, share FROM proportion_gpl()
+UNION ALL SELECT 'funding_impact', agency, 'publications', publications FROM funding_impact()
+UNION ALL SELECT 'funding_impact', agency, 'downloads', downloads FROM funding_impact()
+UNION ALL SELECT 'total_size', scope, id, total_kb FROM total_size()
+UNION ALL SELECT 'funder_summary', agency, NULL, downloads FROM funder_summary(subject_name => :subject)
+UNION ALL SELECT 'datasets_by_author', ds_id, citation, NULL FROM datasets_by_author(:author)
+"""
+
 
 def catalog_views(cat: Catalog, people: People | None = None) -> dict[str, DataFrame]:
     """The catalog tables under their SQL names."""
