@@ -1,11 +1,12 @@
 """Streaming jobs: final state equals the batch answer, and a stop and restart loses or repeats nothing."""
 
 import tempfile
+from collections import Counter
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from vellum.plans import jobs
+from vellum.plans import jobs, maintain
 from vellum.plans.catalog import Catalog
 from vellum.sources.raw import Harvest
 from vellum.streaming import counters, downloads
@@ -162,3 +163,26 @@ def test_late_changes_are_kept_as_rejected(spark, small_dir):
     counters.start_counters(feed, cat, out, f"{out}/_checkpoint").awaitTermination()
     late = spark.read.parquet(f"{out}/rejected").where("reason = 'repeated or late'")
     assert [r.change_id for r in late.collect()] == [low]
+
+
+def test_counter_history_against_batch_decisions(spark, odd_dir):
+    cat = Catalog(Harvest(spark, odd_dir))
+    feed = cat.harvest.catalog_changes
+    day_of = {r.change_id: r.changed_at.date() for r in feed.collect()}
+    history = jobs.catalog_counters_history(spark, odd_dir).collect()
+
+    paid = Counter()
+    for r in maintain.decide_fund_inserts(cat, feed).where("accepted").collect():
+        paid[r.agency, day_of[r.change_id]] += r.amount or 0
+    assert {(r.owner, r.batch_day): r.moved for r in history if r.counter == "total_amount"} == paid
+    placed = Counter(day_of[r.change_id] for r in maintain.decide_dataset_changes(cat, feed).where("accepted").collect())
+    by_day = Counter()
+    for r in history:
+        by_day[r.batch_day] += r.changes * (r.counter == "n_datasets")
+    assert +by_day == placed
+
+    last = {}
+    for r in sorted(history, key=lambda r: r.batch_day):
+        last[r.counter, r.owner] = r.value
+    current = {(r.counter, r.owner): r.value for r in jobs.counters_stream(spark, odd_dir).collect()}
+    assert last.items() <= current.items()

@@ -494,6 +494,15 @@ def counters_stream(spark: SparkSession, folder: str) -> DataFrame:
     return counters.read_counters(spark, out).select("counter", "owner", "value")
 
 
+def catalog_counters_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the change feed into the stored counters; store and return on which days each counter moved."""
+    out = run_folder(spark, "catalog_counters_history")
+    changes = counters.read_change_stream(spark, folder, "catalog_changes.parquet")
+    counters.start_counters(changes, open_harvest(spark, folder), out, f"{out}/_checkpoint").awaitTermination()
+    counters.counters_history(spark, out).write.parquet(f"{out}/history")
+    return spark.read.parquet(f"{out}/history")
+
+
 # Whole catalog, sinks and SQL
 
 
