@@ -16,6 +16,24 @@ def test_article_without_page_furniture():
     assert main_text(PAGE) == f"Title & more {BODY} Next line Short. {BODY}"
 
 
+def test_all_sections_of_a_page_without_article():
+    long, short = BODY * 13, BODY * 4
+    menu = "<ul><li><a>One</a><li><a>Two</a><li><a>Six</a></ul>"
+    page = f"<body>{menu}<div id=content><h1>Title</h1><section><p>{long}</section><section><p>{short}</section></div></body>"
+    assert main_text(page) == f"Title {long} {short}"
+    articles = f"<div>{menu}<article><p>{long}</article><p>x<article><p>{short}</article></div>"
+    assert main_text(articles) == f"{long} {short}"
+
+
+def test_class_names_do_not_discard_the_article():
+    side = f'<div class="sidebar"><p>{BODY}</div>'
+    for tag in ("main", "article", "div"):
+        page = f'<div class="content-sidebar-wrap"><{tag}><p>{BODY}<p>{BODY}<p>{BODY}</{tag}>{side}</div>'
+        assert main_text(page) == f"{BODY} {BODY} {BODY}"
+    comments = f'<section id="comments"><article class="comment"><p>{BODY * 9}</article></section>'
+    assert main_text(f"<main><article><p>{BODY}</article>{comments}</main>") == BODY
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<p>", "just text", "<nav>menu</nav>", "<b>a</i>b</b><p>c", "<div>" * 3000 + "deep", "a &lt;b&gt; &#233;"]
     expected = ["", "", "", "just text", "", "ab c", "deep", "a <b> é"]

@@ -4,15 +4,18 @@ The standard library's parser streams a page's events. Each block (heading,
 paragraph, list item, cell, text between line breaks) becomes a line with its
 text length and its number of tags. The text-to-tag ratios of the lines are
 smoothed with a Gaussian and split into two clusters; the high cluster marks
-where the content is. The region kept is the element that holds those lines
-(the surrounding ``article`` or ``main`` if there is one), so that an article's
-short lines stay with it. Menus, headers, footers, sidebars, notices, adverts,
-forms, scripts, styles and reader comments never form lines.
+where the content is. The region kept is the smallest element that holds all
+those lines (the surrounding ``article`` or ``main`` if there is one), so that an
+article's short lines stay with it. Menus, headers, footers, sidebars, notices,
+adverts, forms, scripts, styles and reader comments are left out. Names of
+classes and ids only hint at these: an element named so stays if it holds the
+page's article or most of its content.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -38,8 +41,10 @@ FURNITURE = frozenset(
     "notice notices alert popup modal newsletter subscribe signup share sharing social related recommended widget pagination "
     "pager toolbar skip login".split()
 )
+READERS = frozenset("comment comments disqus replies respond".split())
 REGIONS = frozenset("article main".split())
 CONTAINERS = frozenset("article main section div body td table ul ol dl blockquote center".split())
+ONE_CLUSTER = 1.0  # clusters of ratios that lie closer, as natural logarithms, are one
 WHITE = re.compile(r"\s+")
 NAME_WORD = re.compile(r"[a-z]+")
 
@@ -49,12 +54,14 @@ def _is_furniture(tag: str, attrs: list[tuple[str, str | None]], inside: list[st
         return True
     if tag == "header":  # an article's own header holds its title
         return not REGIONS.intersection(inside)
-    named = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden")}
+    named = {k: (v or "").lower() for k, v in attrs if k in ("role", "hidden", "aria-hidden")}
     if "hidden" in named or named.get("aria-hidden") == "true" or named.get("role") in ROLES:
         return True
-    if tag in REGIONS or tag in ("body", "html"):
-        return False
-    return not FURNITURE.isdisjoint(NAME_WORD.findall(f"{named.get('class', '')} {named.get('id', '')}"))
+    return tag in INLINE and not FURNITURE.isdisjoint(_name_words(attrs))
+
+
+def _name_words(attrs: list[tuple[str, str | None]]) -> list[str]:
+    return [word for k, v in attrs if v and k in ("class", "id") for word in NAME_WORD.findall(v.lower())]
 
 
 class _Lines(HTMLParser):
@@ -65,6 +72,7 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.open: list[tuple[str, int, bool]] = []  # tag, number, left out
         self.tags_of: dict[int, str] = {}
+        self.named: dict[int, bool] = {}  # elements with a furniture name; whether it is one of reader comments
         self.pieces: list[str] = []
         self.tags = 0
         self.count = 0
@@ -88,6 +96,10 @@ class _Lines(HTMLParser):
         out = bool(self.open and self.open[-1][2]) or _is_furniture(tag, attrs, [t for t, _, _ in self.open])
         self.count += 1
         self.tags_of[self.count] = tag
+        if not out and tag not in INLINE and tag not in ("body", "html"):
+            words = FURNITURE.intersection(_name_words(attrs))
+            if words:
+                self.named[self.count] = words <= READERS
         self.open.append((tag, self.count, out))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -110,9 +122,12 @@ class _Lines(HTMLParser):
             self.pieces.append(data)
 
 
-def _content_lines(lengths: np.ndarray, tags: np.ndarray, sigma: float) -> np.ndarray:
-    """Which lines lie in the high cluster of the smoothed text-to-tag ratios."""
-    ratios = lengths / np.maximum(tags, 1)
+Line = tuple[str, int, tuple[int, ...]]
+
+
+def _content_lines(lines: list[Line], sigma: float) -> np.ndarray:
+    """Which lines lie in the high cluster of the smoothed text-to-tag ratios, taken as logarithms."""
+    ratios = np.log([len(text) / max(tags, 1) for text, tags, _ in lines])  # else one long line outweighs its neighbours
     reach = max(1, round(3 * sigma))
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / sigma) ** 2)
     smooth = np.convolve(ratios, kernel)[reach : reach + len(ratios)] / np.convolve(np.ones(len(ratios)), kernel)[reach : reach + len(ratios)]
@@ -124,32 +139,58 @@ def _content_lines(lengths: np.ndarray, tags: np.ndarray, sigma: float) -> np.nd
             return upper
         new = smooth[~upper].mean(), smooth[upper].mean()
         if np.allclose(new, (low, high)):
-            return upper
+            return upper if high - low > ONE_CLUSTER else np.ones_like(upper)
         low, high = new
 
 
+def _without_furniture(parser: _Lines, sigma: float) -> list[Line]:
+    """The lines outside elements with furniture names, unless such an element holds the page's article or most content."""
+    named, lines = parser.named, parser.lines
+    furniture = {e for e in named if parser.tags_of[e] not in REGIONS}
+    if furniture.isdisjoint(e for _, _, path in lines for e in path):
+        return lines
+    weight: dict[int, int] = {}
+    blocks: Counter[int] = Counter()
+    total = 0
+    for (text, _, path), kept in zip(lines, _content_lines(lines, sigma)):
+        if kept and not any(named.get(e) for e in path):
+            total += len(text)
+        if kept:
+            for e in furniture.intersection(path):
+                weight[e] = weight.get(e, 0) + len(text)
+                blocks[e] += 1
+    articles = {path[: at + 1] for _, _, path in lines for at, e in enumerate(path) if parser.tags_of[e] in REGIONS and e not in named}
+    inside = [furniture.intersection(path) for path in articles]
+    held = set().union(*inside) if all(inside) else set()
+    held |= {e for path in articles if parser.tags_of[path[-1]] == "main" for e in furniture.intersection(path)}
+    least = 3 if articles and not all(inside) else 1  # beside a short article, one long notice is no content
+    held |= {e for e, n in weight.items() if 2 * n > total and blocks[e] >= least and (not named[e] or not total)}
+    dropped = furniture - held
+    return [line for line in lines if dropped.isdisjoint(line[2])]
+
+
 def main_text(html: str, sigma: float = 1.0) -> str:
     """Text of the page's main region, blocks joined by one space; empty when there is none."""
     parser = _Lines()
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = _without_furniture(parser, sigma) if parser.lines else []
     if not lines:
         return ""
-    lengths = np.array([len(text) for text, _, _ in lines], float)
-    content = _content_lines(lengths, np.array([t for _, t, _ in lines], float), sigma)
-    weight: dict[int, float] = {}
-    for (_, _, path), length, kept in zip(lines, lengths, content):
-        if kept:
-            for element in path:
-                weight[element] = weight.get(element, 0.0) + length
-    total = float(lengths[content].sum())
-    path = max((p for (_, _, p), kept in zip(lines, content) if kept), key=lambda p: sum(weight[e] for e in p))
-    holders = [e for e in path if weight[e] > total / 2 and parser.tags_of[e] in CONTAINERS]
-    regions = [e for e in holders if parser.tags_of[e] in REGIONS]
-    region = regions[-1] if regions else holders[-1] if holders else None
-    return " ".join(text for text, _, p in lines if region is None or region in p)
+    content = [(path, len(text)) for (text, _, path), kept in zip(lines, _content_lines(lines, sigma)) if kept]
+    is_region = lambda e: parser.tags_of[e] in REGIONS
+    marked = [(path, n) for path, n in content if any(map(is_region, path))]
+    if 2 * sum(n for _, n in marked) > sum(n for _, n in content):
+        content = marked
+    paths = [path for path, _ in content]
+    shared = [a for a, b in zip(min(paths), max(paths)) if a == b]  # element numbers never return, so these are the first ones
+    holders = [e for e in shared if is_region(e)] or [e for e in shared if parser.tags_of[e] in CONTAINERS]
+    if content is marked and not any(map(is_region, shared)):  # several articles side by side
+        regions = {next(filter(is_region, path)) for path in paths}
+    else:
+        regions = set(holders[-1:])
+    return " ".join(text for text, _, path in lines if not regions or not regions.isdisjoint(path))
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
