@@ -37,3 +37,12 @@ def test_own_labels_decide(spark):
     docs = documents(spark, [f"see Build{_key(i)[:20]} here" for i in range(10)])
     labelled = secrets.find_candidates(docs).selectExpr("*", "1 AS label")
     assert all(r.is_secret for r in secrets.scan_secrets(docs, labelled).collect())
+
+
+def test_rates_count_all_labelled_findings(spark, monkeypatch):
+    docs = documents(spark, [f'{words(i, 5)} token = "{_key(i)}" and {4_000_000_000_000_000 + i * 7919} more' for i in range(60)])
+    counted, rates = [], secrets._with_rates
+    monkeypatch.setattr(secrets, "_with_rates", lambda found, marked: counted.append((found.count(), marked.count())) or rates(found, marked))
+    numbers = secrets.find_candidates(docs).where("candidate rlike '^[0-9]+$'").count()
+    assert secrets.scan_secrets(docs, train_rows=20).count() == 60 + numbers
+    assert counted == [(20, 60 + numbers), (60 + numbers, 60 + numbers)]

@@ -11,6 +11,9 @@ expressions and Spark's own forest.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -124,24 +127,28 @@ def scan_secrets(
     """(doc_id, path, start, n_chars, candidate, score, is_secret) for every candidate of every document.
 
     ``labelled`` has the columns of ``find_candidates`` and ``label``; it defaults to the corpus's
-    ``known_findings``. The forest is fitted on at most ``train_rows`` of them, drawn by hash. Where the
-    labels have one class only, every candidate gets that class; without labels none is a secret.
+    ``known_findings``. All of them count for the rates of sources and neighbouring words; the forest is
+    fitted on at most about ``train_rows`` of them, drawn by hash, in each class's share. Where the labels
+    have one class only, every candidate gets that class; without labels none is a secret.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "secrets")
     _described(find_candidates(documents), vocabulary(documents)).write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
     marked = known_findings(candidates) if labelled is None else _described(labelled, vocabulary(documents))
-    marked.orderBy(F.xxhash64(F.lit(seed), "candidate", "doc_id"), "doc_id", "start").limit(train_rows).write.parquet(f"{folder}/labelled")
+    marked.write.parquet(f"{folder}/labelled")
     marked = spark.read.parquet(f"{folder}/labelled")
     columns = ["doc_id", "path", "start", F.length("candidate").cast("long").alias("n_chars"), "candidate"]
-    classes = [r["label"] for r in marked.select("label").distinct().collect()]
+    classes = {r["label"]: r["count"] for r in marked.groupBy("label").count().collect()}
     if len(classes) < 2:
-        score = F.lit(float(classes[0]) if classes else 0.0)
+        score = F.lit(float(next(iter(classes), 0)))
         return candidates.select(*columns, score.alias("score"), (score >= 0.5).alias("is_secret"))
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="sqrt")
-    model = forest.fit(assemble.transform(_with_rates(marked, marked)))
+    drawn = marked.orderBy(F.xxhash64(F.lit(seed), "candidate", "doc_id"), "doc_id", "start")
+    share = min(1.0, train_rows / sum(classes.values()))
+    sample = reduce(DataFrame.union, (drawn.where(F.col("label") == c).limit(math.ceil(n * share)) for c, n in sorted(classes.items())))
+    model = forest.fit(assemble.transform(_with_rates(sample, marked)))
     judged = model.transform(assemble.transform(_with_rates(candidates, marked)))
     score = vector_to_array("probability")[1]
     return judged.select(*columns, score.alias("score"), (score >= 0.5).alias("is_secret"))
