@@ -36,3 +36,10 @@ def test_differing_branches_name_the_paragraphs(spark):
 
 def test_repeated_ids_count_once(spark):
     assert merkle.compare_with_edits(documents(spark, [(1, "b"), (1, "a"), (None, "c")])).count() == 1
+
+
+def test_equal_roots_mean_equal_texts(spark):
+    pairs = [("a\n\nb", "a\n \nb"), ("a\x01b", "ab"), ("a b", "a b")]
+    a, b = merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b"))
+    got = spark.createDataFrame(pairs, "a string, b string").select(a == b, merkle.likeness(a, b) == 1).collect()
+    assert [tuple(r) for r in got] == [(False, False), (False, False), (True, True)]

@@ -2,8 +2,9 @@
 
 Sections end at blank lines, paragraphs at line breaks, phrases after
 punctuation or four words. Every node's digest is the MD5 of its children's
-digests, so equal roots mean equal texts, and where two roots differ the
-branches that differ show which paragraphs were edited.
+digests; the root's also covers the digest of the whole text, white space of
+blank lines included. So equal roots mean equal texts, and where two roots
+differ the branches that differ show which paragraphs were edited.
 
 A fingerprint is text: the root's digest, a colon, then the phrase labels (the
 first five hex digits of each phrase's digest), with ``,`` after each paragraph
@@ -18,17 +19,15 @@ from pyspark.sql import functions as F
 from vellum.operators.ids import assign_ids
 
 LABEL = 5
-PHRASE = r"((?:[^\s.,!?;:]++\s*+){1,4}+[\s.,!?;:]*+)"
+PHRASE = r"[\s.,!?;:]*+(?:[^\s.,!?;:]++\s*+){1,4}+[\s.,!?;:]*+|[\s.,!?;:]++"
 SECTION_END = r"\n[ \t\r]*\n"
-CUT = "\x01"
 
 
 def fingerprint(text: Column) -> Column:
     """The Merkle fingerprint of ``text``; a null text counts as empty."""
 
     def phrases(paragraph: Column) -> Column:
-        cut = F.split(F.regexp_replace(paragraph, PHRASE, f"$1{CUT}"), CUT)
-        return F.transform(F.filter(cut, lambda piece: piece != ""), F.md5)
+        return F.transform(F.regexp_extract_all(paragraph, F.lit(PHRASE), F.lit(0)), F.md5)
 
     def paragraph_node(paragraph: Column) -> Column:
         return F.transform(F.array(phrases(paragraph)), lambda p: F.struct(
@@ -42,9 +41,10 @@ def fingerprint(text: Column) -> Column:
             F.md5(F.array_join(n["digest"], "")).alias("digest"), F.array_join(n["labels"], ",").alias("labels")
         ))[0]
 
-    sections = F.transform(F.split(F.coalesce(text, F.lit("")), SECTION_END), section_node)
+    text = F.coalesce(text, F.lit(""))
+    sections = F.transform(F.split(text, SECTION_END), section_node)
     return F.transform(F.array(sections), lambda s: F.concat(
-        F.md5(F.array_join(s["digest"], "")), F.lit(":"), F.array_join(s["labels"], ";")
+        F.md5(F.concat(F.array_join(s["digest"], ""), F.md5(text))), F.lit(":"), F.array_join(s["labels"], ";")
     ))[0]
 
 
@@ -53,9 +53,12 @@ def _labels(print_: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Likeness of two fingerprints, 0 to 1: twice their common phrase labels over all of theirs; 1 for equal roots."""
+    """Likeness of two fingerprints, 0 to 1: twice their common phrase labels over all of theirs; 1 for equal roots only."""
     both = F.transform(F.array(F.struct(F.array_distinct(_labels(a)).alias("a"), F.array_distinct(_labels(b)).alias("b"))), lambda x: (
-        F.size(F.array_intersect(x["a"], x["b"])) * F.lit(2.0) / F.greatest(F.size(x["a"]) + F.size(x["b"]), F.lit(1))
+        F.least(  # the same phrases in another order or layout are just short of 1
+            F.size(F.array_intersect(x["a"], x["b"])) * F.lit(2.0) / F.greatest(F.size(x["a"]) + F.size(x["b"]), F.lit(1)),
+            1 - 1 / (F.size(x["a"]) + F.size(x["b"]) + F.lit(1.0)),
+        )
     ))[0]
     return F.when(F.substring_index(a, ":", 1) == F.substring_index(b, ":", 1), F.lit(1.0)).otherwise(both)
 
