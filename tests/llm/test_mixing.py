@@ -49,3 +49,10 @@ def test_shards_and_texts(spark):
 def test_empty_table(spark):
     assert mixing.mix_report(documents(spark, []).limit(0)).count() == 0
     assert mixing.mixed_documents(documents(spark, [None, ""])).count() == 0
+
+
+def test_rows_without_doc_id_take_part(spark):
+    docs = documents(spark, [(None if i % 4 == 0 else i, words(i, 50)) for i in range(200)])
+    mixed = mixing.mixed_documents(docs).collect()
+    assert abs(sum(len(r.text.split()) for r in mixed) - 10_000) <= 3
+    assert len({r.text for r in mixed if r.doc_id is None}) > 20

@@ -33,6 +33,11 @@ def _unit(*parts: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11).cast("double") / F.lit(float(1 << 53))
 
 
+def _row_hash() -> Column:
+    """Stands in for a missing doc_id; null where there is one."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64(F.col("text").cast("string"), F.col("source").cast("string")))
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], most: float = 3.0) -> DataFrame:
     """(source, source_no, weight, source_size, target) from (source, size).
 
@@ -123,7 +128,7 @@ def mix_sources(
     """The mix's plan: a table of documents and a table of the copies it takes.
 
     * documents: doc_id, source, size, source_size, target, one row per row of ``documents``.
-    * copies: doc_id, row_key, copy, shard, place, words; a document's first ``words`` words go
+    * copies: doc_id, row_hash (for rows without a doc_id), row_key, copy, shard, place, words; a document's first ``words`` words go
       to ``shard``, sorted there by ``place``. No document is taken more than ``most`` (rounded up) times.
 
     Shards hold ``shard_words`` words at most on average, their number being a power of two; the
@@ -137,8 +142,9 @@ def mix_sources(
         F.col("source").cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.monotonically_increasing_id().alias("row_key"),
+        _row_hash().alias("row_hash"),
     ).write.parquet(f"{folder}/sizes")
-    sizes = spark.read.schema("doc_id long, source string, size long, row_key long").parquet(f"{folder}/sizes")
+    sizes = spark.read.schema("doc_id long, source string, size long, row_key long, row_hash long").parquet(f"{folder}/sizes")
     sources = source_targets(sizes, weights, most)
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     levels = max(0, (-(-total // shard_words) - 1).bit_length())
@@ -153,7 +159,7 @@ def mix_sources(
     ).withColumn("rest", (F.round("target") - F.col("whole") * F.col("source_size")).cast("long"))
     rows = (
         sizes.join(planned, F.col("source").eqNullSafe(F.col("name")))
-        .withColumn("draw", _unit(F.lit(seed), "doc_id"))
+        .withColumn("draw", _unit(F.lit(seed), "doc_id", "row_hash"))
         .withColumn("block", F.floor(F.col("draw") * F.col("n_blocks")))
     )
     block_sizes = rows.groupBy("source_no", "block", "whole", "rest").agg(F.sum("size").alias("block_size"))
@@ -189,7 +195,7 @@ def mix_sources(
         placed.join(drawn, ["source_no", "block"])
         .withColumn("words", F.when(F.col("copy") <= F.col("whole"), F.col("size")).otherwise(F.least("size", left)))
         .where("words > 0")
-        .select("doc_id", "row_key", "copy", "shard", _unit(F.lit(seed), F.lit("place"), "row_key", "copy").alias("place"), "words")
+        .select("doc_id", "row_hash", "row_key", "copy", "shard", _unit(F.lit(seed), F.lit("place"), "row_key", "copy").alias("place"), "words")
     )
     return rows.select("doc_id", "row_key", "source", "size", "source_size", "target"), taken
 
@@ -208,14 +214,15 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
 
     Rows come shard by shard, shuffled within each shard. ``n_chars``, where the table has it,
     follows the text. Repeated rows of one doc_id are taken as often as any of them is.
+    Rows without a doc_id take part like others, told apart by text and source.
     """
     _, taken = mix_sources(documents, **settings)
-    copies = taken.groupBy("doc_id", "copy").agg(F.min("shard").alias("shard"), F.min("place").alias("place"), F.max("words").alias("words"))
+    copies = taken.groupBy("doc_id", "row_hash", "copy").agg(F.min("shard").alias("shard"), F.min("place").alias("place"), F.max("words").alias("words"))
     after_words = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
     size = F.regexp_count("text", F.lit(WORD))
     mixed = documents.join(
-        copies.select(*(F.col(c).alias(f"__{c}") for c in ("doc_id", "shard", "place", "words"))),
-        F.col("doc_id") == F.col("__doc_id"),
+        copies.select(*(F.col(c).alias(f"__{c}") for c in ("doc_id", "row_hash", "shard", "place", "words"))),
+        F.col("doc_id").eqNullSafe(F.col("__doc_id")) & _row_hash().eqNullSafe(F.col("__row_hash")),
     ).withColumn(
         "text",
         F.when(F.col("__words") >= size, F.col("text")).otherwise(
