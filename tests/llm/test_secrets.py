@@ -46,3 +46,22 @@ def test_rates_count_all_labelled_findings(spark, monkeypatch):
     numbers = secrets.find_candidates(docs).where("candidate rlike '^[0-9]+$'").count()
     assert secrets.scan_secrets(docs, train_rows=20).count() == 60 + numbers
     assert counted == [(20, 60 + numbers), (60 + numbers, 60 + numbers)]
+
+
+def test_short_values_and_every_place(spark):
+    texts = [f'{words(i, 9)} token = "{_key(i)}" and {4_000_000_000_000_000 + i * 7919} more' for i in range(40)]
+    # invented passwords
+    texts += ['set password: "Tr0ub4dor&3" now', f"first {_key(70)} é\U0001F600 then token = {_key(70)}.", "password='a b$1' or xTr0ub4dor"]
+    docs = documents(spark, texts, ["s"] * len(texts))
+    places = {}
+    for r in secrets.find_candidates(docs).where("doc_id >= 40").orderBy("doc_id", "start").collect():
+        assert texts[r.doc_id][r.start :].startswith(r.candidate) and texts[r.doc_id][: r.start].endswith(r.before)
+        places.setdefault(r.doc_id, []).append((r.candidate, r.before.split()[-1]))
+    assert places == {
+        40: [("Tr0ub4dor&3", '"')],
+        41: [(_key(70), "first"), (_key(70), "=")],
+        42: [("a b$1", "password='")],
+    }
+    clean = {r.doc_id: r.text for r in secrets.redact_secrets(docs).collect()}
+    assert clean[40] == 'set password: "[SECRET]" now' and _key(70) not in clean[41]
+    assert clean[42] == "password='[SECRET]' or xTr0ub4dor"

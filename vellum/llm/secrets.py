@@ -1,7 +1,9 @@
 """Find secrets in texts: candidate strings, and a random forest that removes the false positives.
 
-A candidate is a run of at least 16 letters, digits and ``_+/=-`` that has a
-digit or a capital after a small letter. The forest judges its length, the
+A candidate is a value in quotes or after ``:`` or ``=``, of any length and
+with any signs, or else a run of at least 16 letters, digits and ``_+/-``. It has
+a digit or a capital after a small letter, unless a name such as ``password``
+stands before it. Every place of a candidate counts. The forest judges its length, the
 changes between kinds of characters in it, how much of it corpus words cover,
 and how often findings in the same source and next to the same words were
 secrets. It learns from labelled findings; where the caller has none, known
@@ -17,50 +19,66 @@ from functools import reduce
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vellum.session import run_folder
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{16,}+"
+TELLING = "(?:secret|token|passw(?:or)?d|api_?-?key|access_?-?key|private_?-?key|credential|auth)"
+ASSIGNS = rf"""(?i:{TELLING})["']?\s{{0,3}}[:=]\s{{0,3}}"""
+# None starts inside a word; saying so first spares most places the other tests.
+CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?:%s)" % "|".join(
+    (
+        rf"""(?<=")(?<={ASSIGNS}")[^"\n]++(?=")""",  # these two may hold blanks
+        rf"""(?<=')(?<={ASSIGNS}')[^'\n]++(?=')""",
+        r"""(?<=(?<![\p{L}\p{N}])["'`])[^\s"'`]++(?=["'`])""",
+        r"""(?<=[:=]\s{0,3})(?<=[\p{L}\p{N}_"']\s{0,3}[:=]\s{0,3})(?!//)[^\s"'`]*[^\s"'`.,;)\]}>]""",
+        r"[A-Za-z0-9_+/-]{16,}+={0,2}+",
+    )
+)
+MAY_HOLD = r"""["'`:=]|(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16}"""  # true of every text with a candidate
 MIXED = "[0-9]|[a-z][A-Z]"
 CHANGE = "(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])|(?<=[_+/=-])(?=[^_+/=-])"
 CONTEXT = 40
 LAST_WORD = r"([\p{L}_-]+)[^\p{L}]*$"
 FIRST_WORD = r"^[^\p{L}]*([\p{L}_-]+)"
 # Known formats: a credential given to a name that says so, or with its issuer's prefix; and numbers or ids that are none.
-ASSIGNED = r"""(?i)(secret|token|passw(or)?d|api_?-?key|access_?-?key|private_?-?key|credential|auth)["']?\s*[:=]\s*["']?$"""
+ASSIGNED = rf"""{ASSIGNS}["']?$"""
 ISSUED = "^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{30,}|xox[abprs]-|sk_live_|AIza|eyJ[A-Za-z0-9_-]{10,})"
-HARMLESS = "^([0-9_+/=-]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[a-z]+([-_/][a-z0-9]+)+)$"
+HARMLESS = "^([0-9_+/=.,:%-]+|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[a-z]+([-_/][a-z0-9]+)+)$"
 FEATURES = ["length", "changes", "kinds", "digits", "coverage", "path_rate", "before_rate", "after_rate"]
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
-    """(doc_id, path, start, candidate, before, after), one row per document and distinct candidate, at its first place.
+    """(doc_id, path, start, candidate, before, after), one row per place of a candidate.
 
     ``path`` is the document's source; ``start`` counts code points from 0. Null texts have no candidates.
     """
-    found = F.filter(F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))), lambda c: c.rlike(MIXED))
-    place = lambda c: F.position(c, F.col("text"))
+    part = lambda group: F.regexp_extract_all("text", F.lit(rf"\G((?s:.*?))({CANDIDATE})"), F.lit(group))
+    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts"))
+
+    def after_next(state: Column, pair: Column) -> Column:
+        place = state["end"] + F.length(pair["gap"])
+        return F.struct((place + F.length(pair["candidate"])).alias("end"), F.array_append(state["starts"], place).alias("starts"))
+
+    def described(found: Column) -> Column:
+        place, text = found["start"], found["candidate"]
+        return F.struct(
+            place.alias("start"),
+            text.alias("candidate"),
+            F.substring("text", F.greatest(place + 1 - CONTEXT, F.lit(1)), F.least(place, F.lit(CONTEXT))).alias("before"),
+            F.substring("text", place + 1 + F.length(text), F.lit(CONTEXT)).alias("after"),
+        )
+
     return (
         documents.select(
             F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("path"), F.col("text").cast("string")
         )
-        .select(
-            "doc_id",
-            "path",
-            F.inline(
-                F.transform(
-                    found,
-                    lambda c: F.struct(
-                        (place(c) - 1).alias("start"),
-                        c.alias("candidate"),
-                        F.substring("text", F.greatest(place(c) - CONTEXT, F.lit(1)), F.least(place(c) - 1, F.lit(CONTEXT))).alias("before"),
-                        F.substring("text", place(c) + F.length(c), F.lit(CONTEXT)).alias("after"),
-                    ),
-                )
-            ),
-        )
+        .where(F.col("text").rlike(MAY_HOLD))
+        .select("*", part(1).alias("gap"), part(2).alias("candidate"))
+        .select("*", F.aggregate(F.arrays_zip("gap", "candidate"), start, after_next)["starts"].alias("start"))
+        .select("doc_id", "path", F.inline(F.transform(F.arrays_zip("start", "candidate"), described)))
+        .where(F.col("candidate").rlike(MIXED) | F.col("before").rlike(ASSIGNED))
     )
 
 
@@ -155,14 +173,21 @@ def scan_secrets(
 
 
 def redact_secrets(documents: DataFrame, mark: str = "[SECRET]", **settings) -> DataFrame:
-    """``documents`` with every secret in their texts replaced by ``mark``; ``n_chars``, where present, follows the text."""
+    """``documents`` with every secret in their texts replaced by ``mark``; ``n_chars``, where present, follows the text.
+
+    A secret goes wherever its document repeats it; one under 16 characters only where it is no part of a longer word.
+    """
+    literal = lambda s: F.concat(F.lit(r"\Q"), F.replace(s, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    alone = lambda s: F.concat(F.lit(r"(?<![\p{L}\p{N}])"), literal(s), F.lit(r"(?![\p{L}\p{N}])"))
+    pattern = lambda s: F.when(F.length(s) < 16, alone(s)).otherwise(literal(s))
     secrets = (
         scan_secrets(documents, **settings)
         .where("is_secret and doc_id is not null")
         .groupBy(F.col("doc_id").alias("__id"))
         .agg(F.sort_array(F.collect_set(F.struct(F.col("n_chars"), F.col("candidate"))), asc=False)["candidate"].alias("__secrets"))
     )
-    text = F.aggregate("__secrets", F.col("text"), lambda t, s: F.replace(t, s, F.lit(mark)))
+    put = mark.replace("\\", r"\\").replace("$", r"\$")
+    text = F.regexp_replace("text", F.array_join(F.transform("__secrets", pattern), "|"), F.lit(put))
     redacted = documents.join(secrets, F.col("doc_id") == F.col("__id"), "left").withColumn(
         "text", F.when(F.col("__secrets").isNull(), F.col("text")).otherwise(text)
     )
