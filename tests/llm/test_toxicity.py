@@ -30,3 +30,11 @@ def test_labels_of_one_class_or_none(spark):
     assert toxicity.toxicity_report(docs, labels.limit(0)).where("predicted = 1").isEmpty()
     assert toxicity.toxicity_report(docs, labels.where("toxic = 1")).where("predicted = 0").isEmpty()
     assert toxicity.toxicity_report(docs.limit(0), labels).count() == 0
+
+
+def test_words_of_signs_and_set_apart_signs(spark):
+    trigrams = toxicity.letter_trigrams(documents(spark, ["a boil, the grobnik and a boil"] * 50))
+    reader = toxicity.Reader(trigrams)
+    assert reader.read("8011") == ["=boil/1"]
+    assert "=grobnik/1" in reader.read("you g r 0 b n 1 k !")
+    assert reader.read("4159460738 5147") == []

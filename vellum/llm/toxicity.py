@@ -31,7 +31,10 @@ KINDS = 64  # letter codes: 0 for anything but a letter, KINDS - 1 for letters b
 LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿßœ"
 CODES = np.array([LETTERS.find(chr(c)) + 1 or (KINDS - 1 if chr(c).isalpha() else 0) for c in range(0x250)], np.int64)
 CHANGE_COST, DROP_COST, READ_OVER_COST = 1.0, 2.5, 7.0
-SET_APART = re.compile(r"(?<!\w)(?:[^\W\d_][ .*_-]{1,2}){3,}[^\W\d_](?!\w)")
+WORD_SCORE = -5.0  # log-odds a character, from which on digits and signs alone are read as a word
+BETWEEN = " .*_-"
+SINGLE = rf"(?:[^\W\d_]|[{re.escape(''.join(STANDS_FOR))}])"
+SET_APART = re.compile(rf"(?<!\w)(?:{SINGLE}[{BETWEEN}]{{1,2}}){{2,}}{SINGLE}(?!\w)")
 EDGE = re.compile(r"^[^\w@$€(|+]+|[^\w@$€|+!]+$|(?<=\w)!+$|([@$€|+!#%&*])\1{2,}\W*$")
 DISGUISED = re.compile(r"[\d@$!|+€(]|[^\w]|_|([^\W\d_])\1\1")
 BEGINNINGS = range(4, 8)
@@ -70,12 +73,17 @@ def _code(letter: str) -> int:
 
 
 def restore(token: str, trigrams: np.ndarray) -> str:
-    """The likeliest word behind a disguised token: Viterbi over the letters its characters may stand for."""
+    """The likeliest word behind a disguised token: Viterbi over the letters its characters may stand for.
+
+    Blanks between letters set apart are read over or end a word. Numbers that make no likely word give none.
+    """
     states: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
     before = ""
     for char in token:
         options = [(char, 0.0)] if char.isalpha() else [("", READ_OVER_COST if char in STANDS_FOR else DROP_COST)]
         options += [(letter, CHANGE_COST) for letter in STANDS_FOR.get(char, "")]
+        if char == " ":
+            options.append((" ", DROP_COST))
         if char == before and char.isalpha():
             options.append(("", 0.5))  # a repeated letter may be one
         before = char
@@ -88,7 +96,9 @@ def restore(token: str, trigrams: np.ndarray) -> str:
                 if key not in reached or value > reached[key][0]:
                     reached[key] = (value, (word, letter) if letter else word)
         states = reached
-    _, word = max((score + float(trigrams[a, b, 0]), word) for (a, b), (score, word) in states.items())
+    best, word = max((score + float(trigrams[a, b, 0]), word) for (a, b), (score, word) in states.items())
+    if best < WORD_SCORE * len(token) and not any(c.isalpha() for c in token):
+        return ""
     letters = []
     while word:
         word, letter = word
@@ -107,17 +117,21 @@ class Reader:
     def features_of(self, token: str) -> tuple[str, ...]:
         word = EDGE.sub("", token)
         if DISGUISED.search(word):
-            word = restore(word, self.trigrams) if any(c.isalpha() for c in word) else ""
-        found = [f"={word}"] if word else []
-        found += [word[:n] for n in BEGINNINGS if len(word) > n]
+            readable = any(c.isalpha() for c in word) or all(c in STANDS_FOR or c in BETWEEN for c in word)
+            word = restore(word, self.trigrams) if readable else ""
+        words = word.split()
+        found = [f"={word}" for word in words]
+        found += [word[:n] for word in words for n in BEGINNINGS if len(word) > n]
         return tuple(f for f in found if self.known is None or f in self.known)
 
     def read(self, text: str) -> list[str]:
         """Feature names, each as ``name/k`` for every k up to its count, at most COUNTED."""
-        text = SET_APART.sub(lambda m: "".join(c for c in m[0] if c.isalpha()), text.lower())
+        text = text.lower()
+        apart = [m[0] for m in SET_APART.finditer(text)]
+        text = SET_APART.sub(" ", text) if apart else text
         counts: Counter[str] = Counter()
         memo = self.memo
-        for token in text.split():
+        for token in text.split() + apart:
             features = memo.get(token)
             if features is None:
                 if len(memo) >= MEMO:
