@@ -8,7 +8,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import html_text, merkle, mixing, neighbours, pieces, privacy, repeats, secrets, simhash, toxicity
+from vellum.llm import (
+    centroids,
+    html_text,
+    merkle,
+    mixing,
+    neighbours,
+    phrases,
+    pieces,
+    privacy,
+    repeats,
+    secrets,
+    sharding,
+    simhash,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +83,21 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document keeps once passages of 50 bytes or more that an earlier document has are removed."""
     kept = repeats.remove_repeats(_table(spark, folder, "documents"), length=50)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every 64-dimensional vector's cluster after ten rounds with eight centroids."""
+    return centroids.cluster_vectors(_table(spark, folder, "embeddings"), k=8, rounds=10, seed=3, dimensions=64)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"), longest=4, least=30, absorbed=80, top=2000)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in eight shards that hold near equal numbers of bytes."""
+    dealt = sharding.shard_documents(_table(spark, folder, "documents"), shards=8)
+    return dealt.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
