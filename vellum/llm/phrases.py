@@ -36,6 +36,7 @@ FOLD = bytes(MARK[0] if b in BREAKS else 32 if b == 9 else b + 32 if 65 <= b <=
 FILTER_BITS = 28  # at most 32 MB a filter; a larger corpus fills it up, which lets more candidates pass
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
+WIDE = 8
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[str, bytes]]:
@@ -132,27 +133,27 @@ class Trie:
     def _place(self, edges: np.ndarray, draw: np.random.Generator) -> None:
         """Find each parent of ``edges`` (state and byte) a base whose places are free for all its bytes."""
         self.used += len(edges)
+        parents, count = np.unique(edges >> 8, return_counts=True)
+        wide = parents[count >= WIDE]  # these get 256 new places each, whose gaps others fill
+        self.base[wide] = len(self.base) + 256 * np.arange(len(wide))
+        self._grow(max(len(self.base) + 256 * (len(wide) + 1), 3 * self.used + 512))
+        settled = np.repeat(count >= WIDE, count)
         while len(edges):
-            if 2 * self.used + 512 > len(self.base):
-                self._grow(4 * self.used + 512)
+            places = self.base[edges[settled] >> 8] + (edges[settled] & 255)
+            self.check[places] = edges[settled] >> 8
+            edges = edges[~settled]
+            if not len(edges):
+                break
             parents, first, count = np.unique(edges >> 8, return_index=True, return_counts=True)
-            owner = np.repeat(np.arange(len(parents)), count)
-            base = draw.integers(1, len(self.base) - 256, len(parents))
-            places = base[owner] + (edges & 255)
-            # of parents that want one place, that with the most children gets it
-            order = np.lexsort((places, -count[owner]))
+            base = np.repeat(draw.integers(1, len(self.base) - 256, len(parents)), count)
+            places = base + (edges & 255)
             won = np.zeros(len(edges), bool)
-            won[order[np.unique(places[order], return_index=True)[1]]] = True
-            settled = np.logical_and.reduceat(won & (self.check[places] == -1), first)
-            self.base[parents[settled]] = base[settled]
-            done = settled[owner]
-            self.check[places[done]] = edges[done] >> 8
-            edges = edges[~done]
-            if settled.mean() < 0.1:
-                self._grow(len(self.base) * 3 // 2)
+            won[np.unique(places, return_index=True)[1]] = True  # two parents may want one place
+            settled = np.repeat(np.logical_and.reduceat(won & (self.check[places] == -1), first), count)
+            self.base[edges[settled] >> 8] = base[settled]
 
     def _grow(self, size: int) -> None:
-        more = size - len(self.base)
+        more = max(size - len(self.base), 0)
         self.base = np.concatenate([self.base, np.zeros(more, np.int32)])
         self.check = np.concatenate([self.check, np.full(more, -1, np.int32)])
 
@@ -214,7 +215,7 @@ def _named(texts: DataFrame, filters: Broadcast, block_bytes: int) -> DataFrame:
 
 
 def count_phrases(
-    documents: DataFrame, longest: int = 4, least: int = 30, shard_bytes: int = 1 << 24, block_bytes: int = 1 << 22
+    documents: DataFrame, longest: int = 4, least: int = 30, shard_bytes: int = 1 << 22, block_bytes: int = 1 << 22
 ) -> DataFrame:
     """(lang, phrase, words, n): every phrase of up to ``longest`` words that occurs ``least`` times or more in its language.
 
@@ -232,7 +233,7 @@ def count_phrases(
     for words in range(1, longest + 1):
         _frequent_hashes(texts, spark.sparkContext.broadcast(filters), least, block_bytes).write.parquet(f"{folder}/hashes{words}")
         hashes = spark.read.schema("key long").parquet(f"{folder}/hashes{words}")
-        bits = min(max((16 * hashes.count()).bit_length(), 16), FILTER_BITS)
+        bits = min(max((128 * hashes.count()).bit_length(), 16), FILTER_BITS)
         filters.append(bitmaps.build(hashes, F.col("key"), bits))
     named = _named(texts, spark.sparkContext.broadcast(filters), block_bytes).withColumn("size", F.octet_length("phrase") + F.octet_length("lang"))
     named.withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{folder}/phrases")
