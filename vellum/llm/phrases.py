@@ -92,6 +92,9 @@ class _Words:
         np.multiply.accumulate(powers, out=powers)
         seed = int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
         self.hashes = _mixed((sums[self.end] - sums[self.start]) * powers[self.start] ^ np.uint64(seed))
+        first = np.flatnonzero(np.diff(piece, prepend=-1))
+        codes = np.add.reduceat(self.hashes, first) if len(first) else self.hashes
+        self.piece = np.repeat(_mixed(codes) >> np.uint64(32), np.diff(first, append=len(piece))).astype(np.int32)
 
     def phrases(self, filters: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(first word, hash) of phrases of 1, 2, ... words; each length keeps to phrases whose parts pass ``filters``."""
@@ -180,29 +183,38 @@ class Trie:
 
 
 def _frequent_hashes(texts: DataFrame, filters: Broadcast, least: int, block_bytes: int) -> DataFrame:
-    """Hashes (column key) that phrases one word longer than the last filter's share at least ``least`` times."""
+    """Hashes (key) that phrases one word longer than the last filter's share at least ``least`` times.
+
+    ``piece`` is the smallest code of a piece that holds such a phrase; it chooses who names the phrase.
+    """
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, block in _blocks(batches, block_bytes):
-            *_, (_, keys) = _Words(lang, block).phrases(filters.value)
-            keys, counts = np.unique(keys, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
+            words = _Words(lang, block)
+            *_, (at, keys) = words.phrases(filters.value)
+            keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
+            pieces = words.piece[at[first]]
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(pieces), pa.array(counts)], ["key", "piece", "n"])
 
-    counted = texts.mapInArrow(hashes, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return counted.where(F.col("n") >= least).select("key")
+    counted = texts.mapInArrow(hashes, "key long, piece int, n long").groupBy("key")
+    return counted.agg(F.min("piece").alias("piece"), F.sum("n").alias("n")).where(F.col("n") >= least).select("key", "piece")
 
 
-def _named(texts: DataFrame, filters: Broadcast, block_bytes: int) -> DataFrame:
-    """The distinct phrases (lang, phrase) whose hashes pass ``filters``, which are by number of words."""
+def _named(texts: DataFrame, filters: Broadcast, namers: Broadcast, block_bytes: int) -> DataFrame:
+    """The distinct phrases (lang, phrase) whose hashes pass ``filters``, which are by number of words.
+
+    Only pieces that pass ``namers`` name a phrase, so that frequent ones are not sent by every task.
+    """
 
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         told: set[int] = set()
         for lang, block in _blocks(batches, block_bytes):
             words, found = _Words(lang, block), []
-            for longer, ((at, keys), known) in enumerate(zip(words.phrases(filters.value), filters.value)):
-                keys, first = np.unique(keys, return_index=True)
-                passed = bitmaps.holds(known, keys)
-                for key, i in zip(keys[passed].tolist(), at[first[passed]].tolist()):
+            levels = zip(words.phrases(filters.value), filters.value, namers.value)
+            for longer, ((at, keys), known, namer) in enumerate(levels):
+                passed = bitmaps.holds(namer, keys ^ words.piece[at]) & bitmaps.holds(known, keys)
+                keys, first = np.unique(keys[passed], return_index=True)
+                for key, i in zip(keys.tolist(), at[passed][first].tolist()):
                     if key not in told:
                         told.add(key)
                         found.append(block[words.start[i] : words.end[i + longer]])
@@ -230,12 +242,14 @@ def count_phrases(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text")
     ).where("text is not null")
     filters: list[np.ndarray] = []
+    namers: list[np.ndarray] = []
     for words in range(1, longest + 1):
         _frequent_hashes(texts, spark.sparkContext.broadcast(filters), least, block_bytes).write.parquet(f"{folder}/hashes{words}")
-        hashes = spark.read.schema("key long").parquet(f"{folder}/hashes{words}")
+        hashes = spark.read.schema("key long, piece int").parquet(f"{folder}/hashes{words}")
         bits = min(max((128 * hashes.count()).bit_length(), 16), FILTER_BITS)
         filters.append(bitmaps.build(hashes, F.col("key"), bits))
-    named = _named(texts, spark.sparkContext.broadcast(filters), block_bytes).withColumn("size", F.octet_length("phrase") + F.octet_length("lang"))
+        namers.append(bitmaps.build(hashes, F.col("key").bitwiseXOR(F.col("piece").cast("long")), bits))
+    named = _named(texts, *map(spark.sparkContext.broadcast, (filters, namers)), block_bytes).withColumn("size", F.octet_length("phrase") + F.octet_length("lang"))
     named.withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{folder}/phrases")
     phrases = spark.read.schema("lang string, phrase string, size int, id long").parquet(f"{folder}/phrases")
     total = phrases.agg(F.sum("size")).first()[0] or 0
