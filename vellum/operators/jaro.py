@@ -9,12 +9,19 @@ by a global rarest-first order; by the prefix-filter argument, two sets sharing
 also within any longer prefix. Every string emits one prefix per feasible
 bucket of partner lengths (geometric buckets), sized by the smallest ``tau``
 over that bucket, keyed by (token, own bucket, partner bucket); an equi-join
-on the key yields all candidates. Survivors of an exact token-overlap test are scored by a vectorised
-UDF and kept when within ``d``.
+on the key yields all candidates.
+
+Common letters make many keys meet, so each row also carries a bit signature of
+its string's tokens, and the join itself tests it: a bit that ``a`` has and
+``b`` lacks stands for at least one token of ``a`` that ``b`` lacks, and a close
+pair has at most ``la - tau`` of those. Pairs that fail never leave the join.
+The rest are scored by a vectorised UDF and kept when within ``d``.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,11 +102,33 @@ def _tau(la: F.Column, lb: F.Column, coef: float) -> F.Column:
     return F.ceil(F.lit(coef) * la * lb / (la + lb) - F.lit(1e-9)).cast("int")
 
 
-def similar_pairs(values: DataFrame, column: str, max_distance: float = 0.2) -> DataFrame:
-    """All unordered pairs of distinct values within Jaro distance ``max_distance``.
+# Words of 64 bits in a signature; names longer than about 100 characters begin to fill them.
+SIGNATURE_WORDS = 4
 
-    Returns (name_a, name_b, distance) with name_a < name_b in binary order.
-    """
+
+def _signature(token: F.Column) -> list[F.Column]:
+    """Aggregates that set one bit per token of a group, over ``SIGNATURE_WORDS`` columns."""
+    place = F.pmod(F.xxhash64(token), F.lit(64 * SIGNATURE_WORDS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    return [
+        F.bit_or(F.when(F.floor(place / 64) == word, bit).otherwise(F.lit(0).cast("bigint"))).alias(f"sig{word}")
+        for word in range(SIGNATURE_WORDS)
+    ]
+
+
+def _may_be_close(coef: float) -> F.Column:
+    """Whether the signatures of ``a`` and ``b`` leave room for the tokens that a close pair shares."""
+    tau = _tau(F.col("a.len"), F.col("b.len"), coef)
+
+    def only_in(x: str, y: str) -> F.Column:
+        words = (F.bit_count(F.col(f"{x}.sig{w}").bitwiseAND(F.bitwise_not(F.col(f"{y}.sig{w}")))) for w in range(SIGNATURE_WORDS))
+        return reduce(lambda m, n: m + n, words)
+
+    return (only_in("a", "b") <= F.col("a.len") - tau) & (only_in("b", "a") <= F.col("b.len") - tau)
+
+
+def candidate_pairs(values: DataFrame, column: str, max_distance: float = 0.2) -> DataFrame:
+    """Distinct (name_a, name_b) with name_a < name_b: every pair within ``max_distance``, and few others."""
     if not 0 <= max_distance < 1 / 3:
         raise ValueError("max_distance must lie in [0, 1/3) for exact candidate generation")
     coef = 2.0 - 3.0 * max_distance
@@ -107,18 +136,19 @@ def similar_pairs(values: DataFrame, column: str, max_distance: float = 0.2) ->
         values.select(F.col(column).alias("name"))
         .where(F.col("name").isNotNull() & (F.length("name") > 0))
         .distinct()
-        .withColumn("tokens", _tokens(F.col("name")))
-        .withColumn("len", F.size("tokens"))
     )
-    occurrences = names.select("name", F.explode("tokens").alias("token"))
+    occurrences = names.select("name", F.explode(_tokens(F.col("name"))).alias("token"))
     # global order of tokens: rarest first, ties by the token text
     freq = occurrences.groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
     ranked = (
         occurrences.join(freq, "token")
         .groupBy("name")
-        .agg(F.array_sort(F.collect_list(F.struct("freq", "token"))).alias("ordered"))
-        .select("name", F.transform("ordered", lambda t: t["token"]).alias("ranks"))
-        .join(names.select("name", "len", "tokens"), "name")
+        .agg(
+            F.array_sort(F.collect_list(F.struct("freq", "token"))).alias("ordered"),
+            F.count(F.lit(1)).cast("int").alias("len"),
+            *_signature(F.col("token")),
+        )
+        .withColumn("ranks", F.transform("ordered", lambda t: t["token"]))
     )
     ratio = 1.0 - 3.0 * max_distance
     lo = F.greatest(F.lit(1), F.ceil(F.col("len") * F.lit(ratio) - F.lit(1e-9)).cast("int"))
@@ -135,33 +165,29 @@ def similar_pairs(values: DataFrame, column: str, max_distance: float = 0.2) ->
         .where(F.col("tau") >= 1)
         .select(
             "name",
+            "len",
+            *(f"sig{word}" for word in range(SIGNATURE_WORDS)),
             "own",
             "partner",
             F.explode(F.slice("ranks", 1, F.greatest(F.col("len") - F.col("tau") + 1, F.lit(1)))).alias("rank"),
         )
     )
-    a = emitted.select(F.col("name").alias("name_a"), F.col("own").alias("ba"), F.col("partner").alias("bb"), "rank")
-    b = emitted.select(F.col("name").alias("name_b"), F.col("own").alias("bb"), F.col("partner").alias("ba"), "rank")
-    lengths = names.select("name", "len")
-    candidates = (
-        a.join(b, ["rank", "ba", "bb"])
-        .where(F.col("name_a") < F.col("name_b"))
-        .select("name_a", "name_b")
-        .distinct()
-        .join(lengths.select(F.col("name").alias("name_a"), F.col("len").alias("la")), "name_a")
-        .join(lengths.select(F.col("name").alias("name_b"), F.col("len").alias("lb")), "name_b")
-    )
-    ta = names.select(F.col("name").alias("name_a"), F.col("tokens").alias("ta"))
-    tb = names.select(F.col("name").alias("name_b"), F.col("tokens").alias("tb"))
-    checked = (
-        candidates.join(ta, "name_a")
-        .join(tb, "name_b")
-        .where(F.size(F.array_intersect("ta", "tb")) >= _tau(F.col("la"), F.col("lb"), coef))
+    same_key = (
+        (F.col("a.rank") == F.col("b.rank")) & (F.col("a.own") == F.col("b.partner")) & (F.col("a.partner") == F.col("b.own"))
     )
+    met = emitted.alias("a").join(emitted.alias("b"), same_key & (F.col("a.name") < F.col("b.name")) & _may_be_close(coef))
+    return met.select(F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b")).distinct()
+
+
+def similar_pairs(values: DataFrame, column: str, max_distance: float = 0.2) -> DataFrame:
+    """All unordered pairs of distinct values within Jaro distance ``max_distance``.
+
+    Returns (name_a, name_b, distance) with name_a < name_b in binary order.
+    """
     # scoring is the CPU-heavy step: spread it over all shuffle partitions, which
     # adaptive execution would otherwise coalesce into a few because the rows are small
     spread = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    scored = checked.repartition(spread, "name_a", "name_b").select(
+    scored = candidate_pairs(values, column, max_distance).repartition(spread, "name_a", "name_b").select(
         "name_a", "name_b", jaro_distance_udf("name_a", "name_b").alias("distance")
     )
     return scored.where(F.round("distance", DISTANCE_DECIMALS) <= F.lit(max_distance))
