@@ -6,6 +6,7 @@ from vellum.plans import catalog_sql, jobs, people_sql, upkeep_sql
 from comparing import diff_rows, duckdb_rows
 
 CASES = {
+    "usage_report": (jobs.usage_report, upkeep_sql.USAGE_REPORT_SQL),
     "funding_impact_by_grant": (jobs.funding_impact_by_grant, catalog_sql.FUNDING_IMPACT_BY_GRANT_SQL),
     "download_count_audit": (jobs.download_count_audit, catalog_sql.DOWNLOAD_COUNT_AUDIT_SQL),
     "files_table": (jobs.files_table, catalog_sql.FILES_TABLE_SQL),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,3 +67,30 @@ def fill_missing_ids(df: DataFrame, column: str, parent: str, order: Sequence[st
     numbered = assign_ids(df, order, "__n")
     filled = F.coalesce(F.col(column), F.concat(F.col(parent), F.lit("/"), F.col("__n").cast("string")))
     return numbered.withColumn(column, filled).drop("__n")
+
+
+def extend_ids(
+    known: DataFrame | None, found: DataFrame, keys: Sequence[str], order: Sequence[str | Column], within: str
+) -> DataFrame:
+    """Ids for all ``known`` rows (``keys`` and id) and for the ``found`` rows they lack.
+
+    An id once given stays with its key for good; new keys are numbered in
+    ``order`` after the highest id given so far in their group ``within`` (one of
+    ``keys``), starting from 1. NULL equals NULL in keys. New keys are numbered
+    together by ``assign_ids``, and each group is then shifted to where it starts.
+    """
+    same = lambda other: reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(other[f"__{k}"]) for k in keys))
+    highest = None
+    if known is not None:
+        kept = known.select(*(F.col(k).alias(f"__{k}") for k in keys))
+        found = found.join(kept, same(kept), "left_anti")
+        highest = known.groupBy(F.col(within).alias("__within")).agg(F.max("id").alias("__highest"))
+    numbered = assign_ids(found, [within, *order], "__n")
+    first = numbered.groupBy(F.col(within).alias("__group")).agg(F.min("__n").alias("__first"))
+    numbered = numbered.join(first, F.col(within) == F.col("__group"))
+    start = F.lit(0)
+    if highest is not None:
+        numbered = numbered.join(highest, F.col(within) == F.col("__within"), "left")
+        start = F.coalesce("__highest", F.lit(0))
+    new = numbered.select(*keys, (start + F.col("__n") - F.col("__first") + 1).cast("bigint").alias("id"))
+    return new if known is None else known.select(*keys, "id").unionByName(new)

@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from vellum.plans import accounts, load, maintain, metrics, normalize, people, quality, reports, sql_entry
+from vellum.plans import accounts, load, maintain, metrics, normalize, people, quality, reports, search_index, sql_entry, usage, values
 from vellum.operators.ids import assign_ids
 from vellum.plans.catalog import Catalog
 from vellum.session import run_folder
@@ -653,3 +653,33 @@ def sql_report_book(
     sql_entry.register_sql(spark, views)
     arguments = {"after": start.isoformat(sep=" "), "until": end.isoformat(sep=" "), "subject": subject, "author": author}
     return spark.sql(sql_entry.REPORT_BOOK, args=arguments)
+
+
+# Usage by period and metadata by path
+
+
+def usage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and sessions per dataset and month, without double clicks."""
+    return usage.usage_report(Harvest(spark, folder).download_events)
+
+
+def unique_downloaders_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users per dataset for each month, year and all time, from stored monthly sketches."""
+    stored = stored_table(spark, "monthly_users", usage.monthly_users(Harvest(spark, folder).download_events))
+    return usage.users_by_period(stored)
+
+
+def metadata_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value of the native documents by its path; unreadable fields are stored beside them."""
+    out = run_folder(spark, "metadata_values")
+    fields, _ = values.store_fields(Harvest(spark, folder).native_docs, out)
+    return values.lay_out_values(fields, out)
+
+
+def catalog_search_hits(spark: SparkSession, folder: str, signs: tuple[str, ...] = ("&", "%")) -> DataFrame:
+    """The entries that name an author or a keyword of the alias list, or hold one of ``signs``, from a stored index."""
+    cat = open_harvest(spark, folder)
+    index = run_folder(spark, "search_index")
+    search_index.store_index(search_index.catalog_entries(cat), index)
+    words = cat.harvest.keyword_aliases.select(F.explode(F.array("alias", "keyword", *map(F.lit, signs))).alias("term"))
+    return search_index.find_terms(spark, index, words.union(cat.author_mentions.select("name")))

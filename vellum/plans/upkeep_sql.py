@@ -336,3 +336,23 @@ SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY downloads DESC
        identifier, downloads, users
 FROM per
 """
+
+# Requests and sessions per dataset and month, double clicks left out.
+USAGE_REPORT_SQL = """
+WITH once AS (
+  SELECT * FROM download_events
+  QUALIFY row_number() OVER (
+    PARTITION BY event_id
+    ORDER BY arrived_at, event_time, dataset_persistent_id, kind, file_id NULLS FIRST, u_id NULLS FIRST, source) = 1
+), requests AS (
+  SELECT *, lead(event_time) OVER (
+    PARTITION BY u_id, kind, dataset_persistent_id, file_id ORDER BY event_time, event_id) AS next_time
+  FROM once
+)
+SELECT dataset_persistent_id AS ds_id, CAST(date_trunc('month', event_time) AS DATE) AS month, count(*) AS requests,
+  count(DISTINCT CASE WHEN u_id IS NULL THEN 'event ' || event_id ELSE u_id || ' at ' || date_trunc('hour', event_time) END)
+    AS unique_requests
+FROM requests
+WHERE u_id IS NULL OR next_time IS NULL OR next_time - event_time > INTERVAL 30 SECOND
+GROUP BY ALL
+"""
