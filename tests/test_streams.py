@@ -10,6 +10,7 @@ from vellum.plans import jobs, maintain
 from vellum.plans.catalog import Catalog
 from vellum.sources.raw import Harvest
 from vellum.streaming import counters, downloads
+from vellum.streaming.runs import SeenIds, StoredRuns
 from vellum.streaming.streams_sql import COUNTERS_STREAM_SQL, DOWNLOAD_COUNTS_STREAM_SQL
 from comparing import diff_rows, duckdb_rows
 
@@ -186,3 +187,43 @@ def test_counter_history_against_batch_decisions(spark, odd_dir):
         last[r.counter, r.owner] = r.value
     current = {(r.counter, r.owner): r.value for r in jobs.counters_stream(spark, odd_dir).collect()}
     assert last.items() <= current.items()
+
+
+def test_few_runs_hold_many_batches(spark):
+    add_up = lambda rows: rows.groupBy("k").sum("n").toDF("k", "n")
+    runs = StoredRuns(spark, f"{tempfile.mkdtemp(prefix='runs-')}/r", "k string, n long", add_up, fan=3)
+    assert runs.current().count() == 0
+    for batch in range(11):
+        rows = spark.createDataFrame([("all", 1), (f"b{batch}", 5)] if batch != 10 else [], "k string, n long")
+        runs.store(rows, batch)
+        if batch in (4, 8):
+            runs.store(rows, batch)  # replayed after a failure
+        assert len(runs.runs_before(batch + 1)) <= 5
+    assert {r.k: r.n for r in add_up(runs.current()).collect()} == {"all": 10} | {f"b{i}": 5 for i in range(10)}
+    assert {r.k: r.n for r in add_up(runs.before(4)).collect()} == {"all": 4} | {f"b{i}": 5 for i in range(4)}
+
+
+def test_a_late_id_reads_its_own_block(spark):
+    seen = SeenIds(spark, f"{tempfile.mkdtemp(prefix='seen-')}/s", block_size=10)
+    frame = lambda ids: spark.createDataFrame([(i,) for i in ids], "event_id long")
+    for batch in range(3):
+        seen.take(frame(range(batch * 100, batch * 100 + 100)), "event_id", batch)
+    fresh = seen.unseen(frame([5, 297, 400, -3]), "event_id", 3)
+    assert sorted(r.event_id for r in fresh.collect()) == [-3, 400]
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [block" in plan
+
+
+def test_restart_with_a_newer_catalog_counts_nothing_twice(spark, odd_dir):
+    cat = Catalog(Harvest(spark, odd_dir))
+    landing, staged = _land_in_parts(spark, cat.harvest.catalog_changes, "change_id", 2)
+    parts = _part_files(staged)
+    out = tempfile.mkdtemp(prefix="restart-out-")
+    for names in (parts[:1], parts[1:]):
+        _copy_parts(staged, landing, names)
+        feed = counters.read_change_stream(spark, landing, "part-*.parquet")
+        counters.start_counters(feed, cat, out, f"{out}/_checkpoint").awaitTermination()
+        # a later harvest that already lists fewer files and datasets
+        cat = Catalog(Harvest(spark, odd_dir))
+        cat.harvest.dataset_items = cat.harvest.dataset_items.limit(3)
+    _same(counters.read_counters(spark, out).select("counter", "owner", "value"), odd_dir, COUNTERS_STREAM_SQL)
