@@ -1,4 +1,4 @@
-"""Remove passages that an earlier document already has, byte for byte, by sparse prefix doubling.
+"""Remove passages that an earlier document already has, by ranking a sample of its windows.
 
 A suffix array sorts text positions by ever longer prefixes: positions are
 ranked, then pairs of ranks at growing offsets are ranked, and those that have
@@ -25,10 +25,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vellum.llm import bitmaps
@@ -148,6 +149,18 @@ def _text_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple
         yield laid()
 
 
+@contextmanager
+def _small_batches(spark: SparkSession, rows: int = 500):
+    """Hand texts to Python a few at a time: Spark's default of 10,000 whole texts weighs on both sides."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(int(before), rows) if int(before) > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _batch(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
 
@@ -246,9 +259,10 @@ def remove_repeats(documents: DataFrame, length: int = 50, bitmap_bits: int = 27
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     stored = f"{run_folder(spark, 'repeats')}/ranges"
-    repeated_ranges(texts, length, bitmap_bits).groupBy("doc_id").agg(
-        F.sort_array(F.collect_list("code")).alias("codes")
-    ).write.parquet(stored)
+    with _small_batches(spark):
+        repeated_ranges(texts, length, bitmap_bits).groupBy("doc_id").agg(
+            F.sort_array(F.collect_list("code")).alias("codes")
+        ).write.parquet(stored)
     ranges = spark.read.schema("doc_id long, codes array<long>").parquet(stored)
     touched = spark.sparkContext.broadcast(bitmaps.build(ranges, F.xxhash64("doc_id"), DOC_BITS))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
