@@ -7,7 +7,7 @@ from vellum.plans import jobs
 from vellum.plans.catalog import Catalog
 from vellum.plans.normalize import build_catalog
 from vellum.plans.people import People
-from vellum.plans.refresh import REFRESHED, compare_rows, refresh_catalog
+from vellum.plans.refresh import REFRESHED, STORED_REPORTS, compare_rows, refresh_catalog, refresh_reports, row_changes, store_reports
 from vellum.session import run_folder
 from vellum.sources.raw import Harvest
 
@@ -27,6 +27,34 @@ def test_refresh_from_the_same_harvest_changes_nothing(spark, small_dir):
     assert changes.count() == sum(df.count() for df in fresh.values())
 
 
+def test_rows_to_insert_delete_and_update(spark):
+    sized = lambda rows: spark.createDataFrame(rows, "scope string, id string, n long").selectExpr("scope", "id", "cast(n as decimal(38,1)) kb")
+    before = sized([("all", None, 1), ("a", "x", 2), ("a", "y", None), ("a", "z", 4), ("b", None, None)])
+    after = sized([("all", None, 5), ("a", "x", 2), ("a", "y", None), ("b", None, 6), ("c", "x", None)])
+    got = {tuple(r) for r in row_changes(before, after, ("scope", "id"), "kb").collect()}
+    assert got == {
+        ("all", None, "update", "5.0"), ("a", "z", "delete", None), ("b", None, "update", "6.0"), ("c", "x", "insert", None),
+    }
+
+
+def test_reports_follow_a_later_harvest(spark, odd_dir):
+    cat, fewer = Catalog(Harvest(spark, odd_dir)), Catalog(Harvest(spark, odd_dir))
+    fewer.harvest.dataset_items = fewer.harvest.dataset_items.where("page_start > 0 or item_pos % 3 > 0")
+    before = store_reports(fewer, run_folder(spark, "reports"))
+    fresh, changes = refresh_reports(before, cat, run_folder(spark, "reports"))
+    told = defaultdict(dict)
+    for r in changes.collect():
+        told[r.table_name][r.item_a, r.item_b] = (r.op, r.value)
+    for name, (keys, value) in STORED_REPORTS.items():
+        rows = lambda df: {tuple(r[k] for k in keys) + (None,) * (2 - len(keys)): r for r in df.collect()}
+        old, new = rows(before[name]), rows(fresh[name])
+        text = lambda r: None if value is None or r[value] is None else str(r[value])
+        expected = {k: ("delete", None) for k in old.keys() - new.keys()} | {k: ("insert", text(new[k])) for k in new.keys() - old.keys()}
+        expected |= {k: ("update", text(new[k])) for k in new.keys() & old.keys() if new[k] != old[k]}
+        assert told[name] == expected
+    assert refresh_reports(fresh, cat, run_folder(spark, "reports"))[1].isEmpty()
+
+
 def test_export_leaves_out_publications_and_cleans_the_rest(spark, odd_dir):
     cat = Catalog(Harvest(spark, odd_dir))
     citations = sorted((r.citation for r in cat.publications.collect()), key=str.encode)
