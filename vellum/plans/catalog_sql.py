@@ -396,3 +396,26 @@ UNION ALL SELECT 'total_size', scope, id, total_kb FROM ({TOTAL_SIZE_SQL})
 UNION ALL SELECT 'funder_summary', agency, NULL, downloads FROM ({FUNDER_SUMMARY_PHYSICS_SQL})
 UNION ALL SELECT 'datasets_by_author', ds_id, citation, NULL FROM ({DATASETS_BY_AUTHOR_SQL})
 """
+
+# Each collection's growth and use by month, with totals to date.
+COLLECTION_HISTORY_SQL = f"""
+WITH placed AS (
+  SELECT d.ds_id, d.pub_date, coalesce(c.identifier, 'root') AS identifier
+  FROM ({DATASETS_TABLE_SQL}) d LEFT JOIN collection_items c ON c.identifier = d.collection
+), events AS (
+  SELECT dataset_persistent_id AS ds_id, event_time FROM download_events
+  QUALIFY row_number() OVER (
+    PARTITION BY event_id ORDER BY arrived_at, event_time, dataset_persistent_id, kind, file_id NULLS FIRST, u_id NULLS FIRST) = 1
+), parts AS (
+  SELECT identifier, pub_date AS day, 1 AS datasets, 0 AS files, 0.0 AS kb, 0 AS downloads FROM placed
+  UNION ALL SELECT identifier, f.pub_date, 0, 1, coalesce(f.size_kb, 0), 0 FROM ({FILES_TABLE_SQL}) f JOIN placed USING (ds_id)
+  UNION ALL SELECT identifier, CAST(event_time AS DATE), 0, 0, 0, 1 FROM events JOIN placed USING (ds_id)
+), monthly AS (
+  SELECT identifier, CAST(date_trunc('month', day) AS DATE) AS month, CAST(sum(datasets) AS BIGINT) AS new_datasets,
+    CAST(sum(files) AS BIGINT) AS new_files, CAST(sum(kb) AS DECIMAL(38,1)) AS new_kb, CAST(sum(downloads) AS BIGINT) AS downloads
+  FROM parts WHERE day IS NOT NULL GROUP BY ALL
+)
+SELECT *, CAST(sum(new_datasets) OVER to_date AS BIGINT) AS total_datasets, CAST(sum(new_files) OVER to_date AS BIGINT) AS total_files,
+  CAST(sum(new_kb) OVER to_date AS DECIMAL(38,1)) AS total_kb, CAST(sum(downloads) OVER to_date AS BIGINT) AS total_downloads
+FROM monthly WINDOW to_date AS (PARTITION BY identifier ORDER BY month)
+"""

@@ -669,6 +669,12 @@ def unique_downloaders_by_period(spark: SparkSession, folder: str) -> DataFrame:
     return usage.users_by_period(stored)
 
 
+def collection_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each collection's growth and use by month, with totals to date."""
+    cat = open_harvest(spark, folder)
+    return usage.collection_history(cat, cat.harvest.download_events)
+
+
 def metadata_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every value of the native documents by its path; unreadable fields are stored beside them."""
     out = run_folder(spark, "metadata_values")

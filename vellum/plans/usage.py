@@ -7,10 +7,13 @@ them without reading the log again.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.operators.dedupe import first_by_order
+from vellum.plans.catalog import Catalog
 
 FIRST_ARRIVAL = ("arrived_at", "event_time", "dataset_persistent_id", "kind", "file_id", "u_id", "source")
 DOUBLE_CLICK_SECONDS = 30
@@ -78,3 +81,31 @@ def users_by_period(stored: DataFrame) -> DataFrame:
         estimate(months.rangeBetween(-11, Window.currentRow)).alias("year_users"),
         estimate(months.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("total_users"),
     )
+
+
+def collection_history(cat: Catalog, events: DataFrame) -> DataFrame:
+    """Each collection's new datasets, files, kilobytes and downloads by month, with their totals to date.
+
+    A row stands for a month in which something of the collection was published
+    or downloaded. Files and downloads count with their dataset's collection,
+    also when the dataset has no date; those of unlisted datasets count nowhere.
+    Everything is summed per dataset first, so a busy one costs a row a month.
+    """
+    month = F.trunc("pub_date", "month").alias("month")
+    one, none, kb = F.lit(1).cast("bigint"), F.lit(0).cast("bigint"), "decimal(38,1)"
+    measures = ("new_datasets", "new_files", "new_kb", "downloads")
+    row = lambda df, *values: df.select("ds_id", "month", *(v.alias(name) for v, name in zip(values, measures)))
+    parts = [
+        row(cat.dataset_facts.select("ds_id", month), one, none, F.lit(0).cast(kb), none),
+        row(cat.files.select("ds_id", month, "size_kb"), none, one, F.coalesce(F.col("size_kb").cast(kb), F.lit(0).cast(kb)), none),
+        row(_events(events), none, none, F.lit(0).cast(kb), one),
+    ]
+    add_up = [F.sum(name).cast(kb if name == "new_kb" else "bigint").alias(name) for name in measures]
+    per_dataset = reduce(DataFrame.unionByName, parts).where("month is not null").groupBy("ds_id", "month").agg(*add_up)
+    placed = cat.datasets_in_collections.select("ds_id", F.col("col_identifier").alias("identifier"))
+    monthly = per_dataset.join(placed, "ds_id").groupBy("identifier", "month").agg(*add_up)
+    to_date = Window.partitionBy("identifier").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = lambda name: F.sum(name).over(to_date).cast(kb if name == "new_kb" else "bigint")
+    return monthly.select(
+        "identifier", "month", *measures, *(total(name).alias("total_" + name.removeprefix("new_")) for name in measures)
+    )
