@@ -65,3 +65,13 @@ def test_short_values_and_every_place(spark):
     clean = {r.doc_id: r.text for r in secrets.redact_secrets(docs).collect()}
     assert clean[40] == 'set password: "[SECRET]" now' and _key(70) not in clean[41]
     assert clean[42] == "password='[SECRET]' or xTr0ub4dor"
+
+
+def test_places_in_a_text_with_very_many_candidates(spark):
+    text = "\u00e9 " + " ".join(f'"Quoted{i}" plain' for i in range(3000)) + " \x01 end"
+    rows = secrets.find_candidates(documents(spark, [text])).orderBy("start").collect()
+    assert [r.candidate for r in rows] == [f"Quoted{i}" for i in range(3000)]
+    for r in rows:
+        end = r.start + len(r.candidate)
+        assert text[r.start : end] == r.candidate
+        assert r.before == text[max(r.start - 40, 0) : r.start] and r.after == text[end : end + 40].replace("\x01", " ")

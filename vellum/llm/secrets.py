@@ -40,6 +40,9 @@ MAY_HOLD = r"""["'`:=]|(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16}"""  # true of eve
 MIXED = "[0-9]|[a-z][A-Z]"
 CHANGE = "(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])|(?<=[_+/=-])(?=[^_+/=-])"
 CONTEXT = 40
+NEAR = 8  # parts of a text, candidates and what lies between them, that give a candidate's context
+BLOCK = 512  # parts whose places are summed in one go; an array grows by being copied
+MARK = "\x01"  # set around candidates; one in a text reads as a blank
 LAST_WORD = r"([\p{L}_-]+)[^\p{L}]*$"
 FIRST_WORD = r"^[^\p{L}]*([\p{L}_-]+)"
 # Known formats: a credential given to a name that says so, or with its issuer's prefix; and numbers or ids that are none.
@@ -52,36 +55,50 @@ FEATURES = ["length", "changes", "kinds", "digits", "coverage", "path_rate", "be
 def find_candidates(documents: DataFrame) -> DataFrame:
     """(doc_id, path, start, candidate, before, after), one row per place of a candidate.
 
-    ``path`` is the document's source; ``start`` counts code points from 0. Null texts have no candidates.
+    ``path`` is the document's source; ``start`` counts code points from 0; ``before`` and ``after`` hold
+    up to 40 characters. Null texts have no candidates. The time a text takes grows in step with its length.
     """
-    part = lambda group: F.regexp_extract_all("text", F.lit(rf"\G((?s:.*?))({CANDIDATE})"), F.lit(group))
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts"))
-
-    def after_next(state: Column, pair: Column) -> Column:
-        place = state["end"] + F.length(pair["gap"])
-        return F.struct((place + F.length(pair["candidate"])).alias("end"), F.array_append(state["starts"], place).alias("starts"))
-
-    def described(found: Column) -> Column:
-        place, text = found["start"], found["candidate"]
-        return F.struct(
-            place.alias("start"),
-            text.alias("candidate"),
-            F.substring("text", F.greatest(place + 1 - CONTEXT, F.lit(1)), F.least(place, F.lit(CONTEXT))).alias("before"),
-            F.substring("text", place + 1 + F.length(text), F.lit(CONTEXT)).alias("after"),
-        )
-
+    marked = F.regexp_replace(F.translate("text", MARK, " "), CANDIDATE, f"{MARK}$0{MARK}")
+    sizes = F.transform("parts", F.length)  # parts are gap, candidate, gap, ..., gap
+    blocks = F.transform(F.sequence(F.lit(0), F.size("parts") - 1, F.lit(BLOCK)), lambda at: F.slice("sizes", at + 1, BLOCK))
+    block = lambda i: F.floor(i / BLOCK).cast("int")
+    near = lambda parts, places: F.concat(*(F.coalesce(F.get(parts, at), F.lit("")) for at in places))
+    described = lambda i: F.struct(
+        (F.get("block_starts", block(i)) + F.get(F.get("places", block(i)), i % BLOCK)).alias("start"),
+        F.get("parts", i).alias("candidate"),
+        F.right(near("tails", (i - k for k in range(NEAR, 0, -1))), F.lit(CONTEXT)).alias("before"),
+        F.left(near("heads", (i + k for k in range(1, NEAR + 1))), F.lit(CONTEXT)).alias("after"),
+    )
     return (
         documents.select(
             F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("path"), F.col("text").cast("string")
         )
         .where(F.col("text").rlike(MAY_HOLD))
-        .select("*", part(1).alias("gap"), part(2).alias("candidate"))
-        .select("*", F.aggregate(F.arrays_zip("gap", "candidate"), start, after_next)["starts"].alias("start"))
-        .select("doc_id", "path", F.inline(F.transform(F.arrays_zip("start", "candidate"), described)))
+        .select("doc_id", "path", F.split(marked, MARK).alias("parts"))
+        .where(F.size("parts") > 1)
+        .select("*", sizes.alias("sizes"))
+        .select("*", blocks.alias("blocks"))
+        .select(
+            "doc_id",
+            "path",
+            "parts",
+            F.transform("blocks", _starts).alias("places"),
+            _starts(F.transform("blocks", lambda b: F.aggregate(b, F.lit(0), lambda x, y: x + y))).alias("block_starts"),
+            F.transform("parts", lambda p: F.right(p, F.lit(CONTEXT))).alias("tails"),
+            F.transform("parts", lambda p: F.left(p, F.lit(CONTEXT))).alias("heads"),
+        )
+        .select("doc_id", "path", F.inline(F.transform(F.sequence(F.lit(1), F.size("parts") - 2, F.lit(2)), described)))
         .where(F.col("candidate").rlike(MIXED) | F.col("before").rlike(ASSIGNED))
     )
 
 
+def _starts(sizes: Column) -> Column:
+    """Where each of some pieces of the given ``sizes`` starts, laid end to end."""
+    first = F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts"))
+    after = lambda state, size: F.struct((state["end"] + size).alias("end"), F.array_append(state["starts"], state["end"]).alias("starts"))
+    return F.aggregate(sizes, first, after)["starts"]
+
+
 def known_findings(candidates: DataFrame) -> DataFrame:
     """``candidates`` that a known format settles, with ``label`` 1 (secret) or 0."""
     label = (
