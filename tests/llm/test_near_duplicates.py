@@ -72,3 +72,7 @@ def test_empty_table_and_missing_ids(spark):
     assert simhash.near_duplicate_groups(documents(spark, []).limit(0)).count() == 0
     docs = documents(spark, [(None, "a b c"), (None, "d"), (1, "a b c"), (1, "a b c")])
     assert sorted((r.doc_id or 0) for r in simhash.drop_near_duplicates(docs).collect()) == [0, 0, 1]
+    rows = simhash.near_duplicate_groups(docs).collect()
+    found = sorted(((r.doc_id or 0, r.fingerprint, r.component_id) for r in rows), key=lambda r: r[:2])
+    first, second = (format(_fingerprint(t), "016x") for t in ("a b c", "d"))
+    assert found == sorted([(0, first, None), (0, second, None), (1, first, 1), (1, first, 1)], key=lambda r: r[:2])

@@ -223,20 +223,20 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 4, max_bits: int
     ``fingerprint`` is 16 lowercase hex digits; ``component_id`` is the smallest
     doc_id reachable over links, itself included. Texts without words (null,
     empty, blank) have the zero fingerprint and link like any other. Repeated
-    rows each get a row; other columns of ``documents`` are not read.
+    rows each get a row; other columns of ``documents`` are not read. Rows without
+    a doc_id get their fingerprint and no component_id, and link nothing.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "near_duplicates")
     fingerprints(documents, shingle).write.parquet(f"{folder}/prints")
     prints = spark.read.schema("doc_id long, fp long").parquet(f"{folder}/prints")
-    firsts = prints.groupBy("fp").agg(F.min("doc_id").alias("rep"))
+    firsts = prints.where("doc_id is not null").groupBy("fp").agg(F.min("doc_id").alias("rep"))
     groups = connected_components(fingerprint_links(firsts, max_bits), f"{folder}/groups")
     named = firsts.join(groups, F.col("rep") == F.col("name"), "left").select(
         "fp", F.coalesce("comp", "rep").alias("component_id")
     )
-    return prints.join(named, "fp").select(
-        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
-    )
+    component = F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
+    return prints.join(named, "fp", "left").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), component)
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
