@@ -1,6 +1,7 @@
 """Token ids equal those of the SentencePiece library, and decode to the text."""
 
 import os
+import random
 from pathlib import Path
 
 import pytest
@@ -28,6 +29,15 @@ def test_parity_and_round_trip(spark, model):
     assert {r.doc_id: r.text for r in pieces.decode_documents(tokens, model).collect()} == texts
 
 
+def test_any_ids_decode_as_in_sentencepiece(model):
+    original, decoder = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.Decoder(model)
+    draw = random.Random(5)
+    low = range(min(300, original.vocab_size()))  # unknown, control and byte pieces come first
+    for _ in range(3000):
+        ids = [draw.choice(low) if draw.random() < 0.6 else draw.randrange(original.vocab_size()) for _ in range(draw.randint(0, 6))]
+        assert decoder.decode(ids) == original.decode(ids), ids
+
+
 def _field(number, kind, data):
     return bytes([number << 3 | kind]) + (bytes([len(data)]) if kind == 2 else b"") + data
 

@@ -7,6 +7,7 @@ models. Batches are encoded by several threads, outside Python's lock.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 import struct
@@ -61,6 +62,7 @@ class PieceModel:
     dummy_prefix: bool = True
     trim_blanks: bool = True
     unknown: int = 0
+    unknown_text: str = " \u2047 "
 
     @classmethod
     def parse(cls, data: bytes) -> PieceModel:
@@ -80,6 +82,8 @@ class PieceModel:
                 trainer = dict(_fields(value))
                 model.algorithm = trainer.get(3, UNIGRAM)
                 model.byte_fallback = bool(trainer.get(35, 0))
+                if 44 in trainer:
+                    model.unknown_text = bytes(trainer[44]).decode()
             elif number == 3:
                 normaliser = dict(_fields(value))
                 model.charsmap = bytes(normaliser.get(2, b""))
@@ -132,19 +136,38 @@ def build_tokenizer(data: bytes) -> Tokenizer:
     return tokenizer
 
 
+def _mark_every_byte(error: UnicodeDecodeError) -> tuple[str, int]:
+    return "\ufffd" * (error.end - error.start), error.end
+
+
+codecs.register_error("mark_every_byte", _mark_every_byte)
+
+
 class Decoder:
-    """Joins the bytes of pieces, several times faster than decoding piece by piece; broken UTF-8 gives replacement marks."""
+    """Joins the bytes of pieces, several times faster than decoding piece by piece.
+
+    As in SentencePiece, control pieces give no text, the unknown piece gives the
+    model's mark for it, and every byte of broken UTF-8 a replacement mark.
+    """
 
     def __init__(self, data: bytes):
         model = PieceModel.parse(data)
-        self.dummy_prefix = model.dummy_prefix
-        self.bytes_of = [
-            bytes([int(text[3:5], 16)]) if kind == BYTE else text.replace(BLANK, " ").encode() for text, _, kind in model.pieces
-        ]
+        self.trims = model.dummy_prefix or model.trim_blanks
+        self.bytes_of = [self._bytes(text, kind, model) for text, _, kind in model.pieces]
+        self.spaced = [kind not in (UNKNOWN, BYTE) and text.startswith(BLANK) for text, _, kind in model.pieces]
+
+    @staticmethod
+    def _bytes(text: str, kind: int, model: PieceModel) -> bytes:
+        if kind == CONTROL:
+            return b""
+        if kind == UNKNOWN:
+            return model.unknown_text.encode()
+        return bytes([int(text[3:5], 16)]) if kind == BYTE else text.replace(BLANK, " ").encode()
 
     def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if self.dummy_prefix and text.startswith(" ") else text
+        text = b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "mark_every_byte")
+        first = next((i for i in ids if self.bytes_of[i]), None)
+        return text[1:] if self.trims and first is not None and self.spaced[first] else text
 
 
 BATCH_CHARS = 1 << 20
