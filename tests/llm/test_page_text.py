@@ -1,5 +1,7 @@
 """Main text of made-up pages."""
 
+import time
+
 from vellum.llm.html_text import extract_main_text, main_text
 
 BODY = "A paragraph that is long enough to stand for the article's text, with several words in it."
@@ -34,6 +36,35 @@ def test_class_names_do_not_discard_the_article():
     assert main_text(f"<main><article><p>{BODY}</article>{comments}</main>") == BODY
 
 
+def test_optional_tags_and_a_form_around_the_page():
+    menu = "<nav><a>One</a><a>Two</a></nav>"
+    article = f"<h1>Title</h1><p>{BODY}<p>{BODY}"
+    for start in ("<head><title>T</title><body>", "<html><head><meta charset=utf-8><title>T</title>", "<title>T</title>"):
+        assert main_text(f"{start}{menu}<div>{article}</div>") == f"Title {BODY} {BODY}"
+        assert main_text(f"{start}{menu}<article>{article}</article>") == f"Title {BODY} {BODY}"
+    assert main_text(f"<head><title>T</title>{BODY}") == BODY
+    for tag in ("article", "div"):
+        page = f"<body><form action=x><input type=hidden>{menu}<{tag}>{article}</{tag}><select><option>One</select></form>"
+        assert main_text(page) == f"Title {BODY} {BODY}"
+    assert main_text(f"<body><article>{article}</article><form><p>Write to us<p>Your name</form>") == f"Title {BODY} {BODY}"
+
+
+def test_names_that_only_contain_a_furniture_word():
+    parts = f'<h2 class="section-banner">Part</h2><div class="social-science"><p>{BODY}</div><p>A <em class="related">close</em> word'
+    page = f'<article><p>{BODY}{parts}<div class="site-ad box"><p>Buy</div><div id="related-posts"><p>More</div></article>'
+    assert main_text(page) == f"{BODY} Part {BODY} A close word"
+
+
+def test_time_grows_with_the_page():
+    spent = []
+    for count in (4_000, 32_000):
+        start = time.process_time()
+        assert main_text(f"<div><p>{BODY}" * count).count(BODY) == count
+        assert main_text("<div><b>x" * count + "</i></p></b>" * count).count("x") == count
+        spent.append(time.process_time() - start)
+    assert spent[1] < 24 * spent[0]  # eight times the size; the square would be 64
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<p>", "just text", "<nav>menu</nav>", "<b>a</i>b</b><p>c", "<div>" * 3000 + "deep", "a &lt;b&gt; &#233;"]
     expected = ["", "", "", "just text", "", "ab c", "deep", "a <b> é"]

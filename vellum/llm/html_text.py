@@ -7,16 +7,17 @@ smoothed with a Gaussian and split into two clusters; the high cluster marks
 where the content is. The region kept is the smallest element that holds all
 those lines (the surrounding ``article`` or ``main`` if there is one), so that an
 article's short lines stay with it. Menus, headers, footers, sidebars, notices,
-adverts, forms, scripts, styles and reader comments are left out. Names of
-classes and ids only hint at these: an element named so stays if it holds the
-page's article or most of its content.
+adverts, forms, scripts, styles and reader comments are left out. Forms and names
+of classes and ids only hint at these: such an element stays if it holds the
+page's article or most of its content. The time a page takes grows in step with
+its size.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterable, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -30,7 +31,7 @@ INLINE = frozenset(
     "span strike strong sub sup time tt u var wbr img".split()
 )
 LEFT_OUT = frozenset(
-    "script style head title noscript template nav footer aside form button select textarea dialog menu iframe object "
+    "script style head title noscript template nav footer aside button select textarea dialog menu iframe object "
     "svg canvas audio video map".split()
 )
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar toolbar".split())
@@ -42,65 +43,92 @@ FURNITURE = frozenset(
     "pager toolbar skip login".split()
 )
 READERS = frozenset("comment comments disqus replies respond".split())
+# Words that may stand beside them in a name, as in site-footer; others change its meaning, as in social-science.
+BESIDE = frozenset(
+    "site page main top bottom left right global primary secondary mobile sticky inner outer box block bar wrap wrapper container "
+    "list item items area panel group link links button buttons icon icons post posts article articles entry story section form "
+    "feed row col slot unit message text thread media to".split()
+)
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SIBLINGS = frozenset("p li td th dt dd option".split())  # these end where their next sibling starts
 REGIONS = frozenset("article main".split())
 CONTAINERS = frozenset("article main section div body td table ul ol dl blockquote center".split())
 ONE_CLUSTER = 1.0  # clusters of ratios that lie closer, as natural logarithms, are one
 WHITE = re.compile(r"\s+")
 NAME_WORD = re.compile(r"[a-z]+")
+Line = tuple[str, int, int]  # text, tags since the line before, innermost block
 
 
-def _is_furniture(tag: str, attrs: list[tuple[str, str | None]], inside: list[str]) -> bool:
-    if tag in LEFT_OUT:
-        return True
-    if tag == "header":  # an article's own header holds its title
-        return not REGIONS.intersection(inside)
-    named = {k: (v or "").lower() for k, v in attrs if k in ("role", "hidden", "aria-hidden")}
-    if "hidden" in named or named.get("aria-hidden") == "true" or named.get("role") in ROLES:
-        return True
-    return tag in INLINE and not FURNITURE.isdisjoint(_name_words(attrs))
-
-
-def _name_words(attrs: list[tuple[str, str | None]]) -> list[str]:
-    return [word for k, v in attrs if v and k in ("class", "id") for word in NAME_WORD.findall(v.lower())]
+def _furniture_words(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """Words of page furniture in the class names and the id, taken from names that say nothing else."""
+    found: set[str] = set()
+    for key, value in attrs:
+        if value and key in ("class", "id"):
+            for name in value.lower().split():
+                words = set(NAME_WORD.findall(name))
+                if all(w in FURNITURE or w in BESIDE or len(w) < 3 for w in words):
+                    found |= words & FURNITURE
+    return found
 
 
-class _Lines(HTMLParser):
-    """Collects lines as [text pieces, tags, path of element numbers]."""
+class _Page(HTMLParser):
+    """Collects a page's lines and its tree of blocks, numbered as they start; number 0 is the page itself."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, int, bool]] = []  # tag, number, left out
-        self.tags_of: dict[int, str] = {}
-        self.named: dict[int, bool] = {}  # elements with a furniture name; whether it is one of reader comments
+        self.lines: list[Line] = []
+        self.parents, self.tags_of = [0], [""]
+        self.named: dict[int, bool] = {}  # blocks that may be furniture; whether their names speak of reader comments
+        self.open: list[tuple[str, int, bool]] = []  # tag, block, left out
+        self.opened: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.tags = 0
-        self.count = 0
 
     def end_line(self) -> None:
         if self.pieces:
             text = WHITE.sub(" ", "".join(self.pieces)).strip()
             if text:
-                self.lines.append((text, self.tags, tuple(n for _, n, _ in self.open)))
+                self.lines.append((text, self.tags, self.open[-1][1] if self.open else 0))
                 self.tags = 0
             self.pieces = []
 
+    def close_last(self) -> None:
+        self.opened[self.open.pop()[0]] -= 1
+
+    def is_left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag in LEFT_OUT:
+            return True
+        if tag == "header":  # an article's own header holds its title
+            return not any(self.opened[region] for region in REGIONS)
+        told = {k: (v or "").lower() for k, v in attrs if k in ("role", "hidden", "aria-hidden")}
+        if "hidden" in told or told.get("aria-hidden") == "true" or told.get("role") in ROLES:
+            return True
+        alone = tag in INLINE and not self.pieces and (not self.open or self.open[-1][0] in CONTAINERS)
+        return alone and bool(_furniture_words(attrs))  # inside a sentence, a name takes no words away
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_line()
-            if self.open and self.open[-1][0] in ("p", "li", "td", "th", "dt", "dd", "option") and self.open[-1][0] == tag:
-                self.open.pop()  # these end where their next sibling starts
+            if self.open and self.open[-1][0] == tag and tag in SIBLINGS:
+                self.close_last()
+        if self.opened["head"] and (tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD):
+            while self.opened["head"]:  # its end tag may be missing
+                self.close_last()
         self.tags += 1
         if tag in VOID:
             return
-        out = bool(self.open and self.open[-1][2]) or _is_furniture(tag, attrs, [t for t, _, _ in self.open])
-        self.count += 1
-        self.tags_of[self.count] = tag
-        if not out and tag not in INLINE and tag not in ("body", "html"):
-            words = FURNITURE.intersection(_name_words(attrs))
-            if words:
-                self.named[self.count] = words <= READERS
-        self.open.append((tag, self.count, out))
+        around, out = self.open[-1][1:] if self.open else (0, False)
+        out = out or self.is_left_out(tag, attrs)
+        if not out and tag not in INLINE:
+            self.parents.append(around)
+            self.tags_of.append(tag)
+            around = len(self.parents) - 1
+            words = set() if tag in HEADINGS or tag in ("body", "html") else _furniture_words(attrs)
+            if words or tag == "form":
+                self.named[around] = bool(words) and words <= READERS
+        self.open.append((tag, around, out))
+        self.opened[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -110,19 +138,37 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_line()
+        if not self.opened[tag]:
+            return
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
-                del self.open[at:]
+                while len(self.open) > at:
+                    self.close_last()
                 break
             if tag in INLINE and self.open[at][0] not in INLINE:
                 break  # a stray inline end tag closes no block
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.close_last()  # text starts the body
         if not (self.open and self.open[-1][2]):
             self.pieces.append(data)
 
+    def summed(self, values: Iterable[tuple[int, int]]) -> list[int]:
+        """For every block, the sum of the (block, number) pairs that lie in it."""
+        total = [0] * len(self.parents)
+        for block, value in values:
+            total[block] += value
+        for block in range(len(total) - 1, 0, -1):
+            total[self.parents[block]] += total[block]
+        return total
 
-Line = tuple[str, int, tuple[int, ...]]
+    def inside(self, blocks: Container[int]) -> list[bool]:
+        """For every block, whether it is one of ``blocks`` or lies in one."""
+        found = [0 in blocks]
+        for block in range(1, len(self.parents)):
+            found.append(found[self.parents[block]] or block in blocks)
+        return found
 
 
 def _content_lines(lines: list[Line], sigma: float) -> np.ndarray:
@@ -143,54 +189,50 @@ def _content_lines(lines: list[Line], sigma: float) -> np.ndarray:
         low, high = new
 
 
-def _without_furniture(parser: _Lines, sigma: float) -> list[Line]:
-    """The lines outside elements with furniture names, unless such an element holds the page's article or most content."""
-    named, lines = parser.named, parser.lines
-    furniture = {e for e in named if parser.tags_of[e] not in REGIONS}
-    if furniture.isdisjoint(e for _, _, path in lines for e in path):
-        return lines
-    weight: dict[int, int] = {}
-    blocks: Counter[int] = Counter()
-    total = 0
-    for (text, _, path), kept in zip(lines, _content_lines(lines, sigma)):
-        if kept and not any(named.get(e) for e in path):
-            total += len(text)
-        if kept:
-            for e in furniture.intersection(path):
-                weight[e] = weight.get(e, 0) + len(text)
-                blocks[e] += 1
-    articles = {path[: at + 1] for _, _, path in lines for at, e in enumerate(path) if parser.tags_of[e] in REGIONS and e not in named}
-    inside = [furniture.intersection(path) for path in articles]
-    held = set().union(*inside) if all(inside) else set()
-    held |= {e for path in articles if parser.tags_of[path[-1]] == "main" for e in furniture.intersection(path)}
-    least = 3 if articles and not all(inside) else 1  # beside a short article, one long notice is no content
-    held |= {e for e, n in weight.items() if 2 * n > total and blocks[e] >= least and (not named[e] or not total)}
-    dropped = furniture - held
-    return [line for line in lines if dropped.isdisjoint(line[2])]
+def _without_furniture(page: _Page, regions: set[int], sigma: float) -> list[Line]:
+    """The lines outside blocks that may be furniture, unless such a block holds the page's article or most content."""
+    furniture = set(page.named) - regions
+    within = page.inside(furniture)
+    if not any(within[block] for _, _, block in page.lines):
+        return page.lines
+    content = [(block, len(text)) for (text, _, block), kept in zip(page.lines, _content_lines(page.lines, sigma)) if kept]
+    by_readers = page.inside({block for block, readers in page.named.items() if readers})
+    total = sum(n for block, n in content if not by_readers[block])
+    weight, blocks = page.summed(content), page.summed((block, 1) for block, _ in content)
+    filled = page.summed((block, 1) for _, _, block in page.lines)
+    articles = [e for e in regions if filled[e] and e not in page.named]
+    all_within = all(within[e] for e in articles)
+    holds = page.summed((e, 1) for e in articles if all_within or page.tags_of[e] == "main")
+    least = 1 if all_within else 3  # beside a short article, one long notice is no content
+    most = lambda e: 2 * weight[e] > total and blocks[e] >= least and (not page.named[e] or not total)
+    dropped = page.inside({e for e in furniture if not holds[e] and not most(e)})
+    return [line for line in page.lines if not dropped[line[2]]]
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """Text of the page's main region, blocks joined by one space; empty when there is none."""
-    parser = _Lines()
-    parser.feed(html)
-    parser.close()
-    parser.end_line()
-    lines = _without_furniture(parser, sigma) if parser.lines else []
+    page = _Page()
+    page.feed(html)
+    page.close()
+    page.end_line()
+    regions = {e for e, tag in enumerate(page.tags_of) if tag in REGIONS}
+    lines = _without_furniture(page, regions, sigma) if page.lines else []
     if not lines:
         return ""
-    content = [(path, len(text)) for (text, _, path), kept in zip(lines, _content_lines(lines, sigma)) if kept]
-    is_region = lambda e: parser.tags_of[e] in REGIONS
-    marked = [(path, n) for path, n in content if any(map(is_region, path))]
+    content = [(block, len(text)) for (text, _, block), kept in zip(lines, _content_lines(lines, sigma)) if kept]
+    in_region = page.inside(regions)
+    marked = [(block, n) for block, n in content if in_region[block]]
     if 2 * sum(n for _, n in marked) > sum(n for _, n in content):
         content = marked
-    paths = [path for path, _ in content]
-    shared = [a for a, b in zip(min(paths), max(paths)) if a == b]  # element numbers never return, so these are the first ones
-    holders = [e for e in shared if is_region(e)] or [e for e in shared if parser.tags_of[e] in CONTAINERS]
-    if content is marked and not any(map(is_region, shared)):  # several articles side by side
-        regions = {next(filter(is_region, path)) for path in paths}
+    held = page.summed((block, 1) for block, _ in content)
+    shared = [e for e in range(1, len(held)) if held[e] == len(content)]  # outermost first
+    holders = [e for e in shared if e in regions] or [e for e in shared if page.tags_of[e] in CONTAINERS]
+    if content is marked and regions.isdisjoint(shared):  # several articles side by side
+        chosen = {e for e in regions if held[e]}
     else:
-        regions = set(holders[-1:])
-    return " ".join(text for text, _, path in lines if not regions or not regions.isdisjoint(path))
+        chosen = set(holders[-1:]) or {0}
+    kept = page.inside(chosen)
+    return " ".join(text for text, _, block in lines if kept[block])
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
