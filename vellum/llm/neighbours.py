@@ -1,13 +1,16 @@
 """Approximate nearest neighbours by inner product, over robust-pruned directed graphs.
 
-Distinct vectors are dealt to shards of bounded size. Each shard builds a graph:
+Distinct vectors are dealt to shards of bounded size, whose members differ in
+length by a factor of less than two. Each shard builds a graph:
 a greedy search from the entry point proposes neighbours for every vector, and
 pruning drops a candidate when a kept neighbour is nearer to it by the factor
 ``alpha``, which keeps edges in different directions. Queries stream through
 each shard's task and search its graph with a beam; the shards' best are merged.
 
 A coordinate that lifts all vectors of a shard to the same length turns the
-largest inner product into the nearest point, so one graph serves both.
+largest inner product into the nearest point, so one graph serves both. On
+vectors without any clusters, such as random ones of many dimensions, a beam
+misses much; there the shards can be searched whole instead.
 """
 
 from __future__ import annotations
@@ -113,9 +116,25 @@ class PrunedGraph:
 
 
 def _lifted(vectors: np.ndarray) -> np.ndarray:
-    squares = (vectors.astype(np.float64) ** 2).sum(axis=1)
+    scaled = vectors / np.abs(vectors).max(initial=0.0)  # squares of very large or small numbers would leave the range of doubles
+    squares = (scaled**2).sum(axis=1)
     extra = np.sqrt(np.maximum(squares.max(initial=0.0) - squares, 0.0))
-    return np.hstack([vectors, extra[:, None]]).astype(np.float32)
+    return np.hstack([scaled, extra[:, None]]).astype(np.float32)
+
+
+def _searched(graph: PrunedGraph, queries: np.ndarray, beam: int) -> np.ndarray:
+    scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
+    return graph.search(np.hstack([scaled, np.zeros((len(queries), 1))]).astype(np.float32), beam)[0]
+
+
+def _with_band(vectors: DataFrame) -> DataFrame:
+    """Adds ``band``, the same for lengths that differ by a factor of less than two; lengths near 1 share one."""
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (x / F.col("top")) * (x / F.col("top")))
+    return (
+        vectors.withColumn("top", F.array_max(F.transform("vector", F.abs)))
+        .withColumn("band", F.floor(F.log2("top") + F.log2(squares) / 2 + 0.5))
+        .drop("top")
+    )
 
 
 def nearest_neighbours(
@@ -124,13 +143,15 @@ def nearest_neighbours(
     k: int = 20,
     shard_rows: int = 16_384,
     beam: int = 160,
+    exact: bool = False,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` vectors of ``embeddings`` nearest to each of ``queries``, itself left out.
 
     Both have vec_id and embedding. Nearness is the inner product, in double precision; ties go to
     the smaller vec_id. Null and zero vectors and those with null or non-finite components take no
     part; vectors meet only others of their length. Equal vectors share one place in the graph,
-    which holds their ``k + 1`` smallest ids. ``beam`` must be above ``k``.
+    which holds their ``k + 1`` smallest ids. ``beam`` must be above ``k``. ``exact`` compares every
+    query with every vector of each shard, in blocks, instead of searching its graph.
     """
     spark = embeddings.sparkSession
     folder = run_folder(spark, "neighbours")
@@ -144,22 +165,25 @@ def nearest_neighbours(
         )
 
     same = Window.partitionBy("vector").orderBy("vec_id")
-    usable(embeddings).withColumn("place", F.row_number().over(same)).where(F.col("place") <= k + 1).groupBy("size", "vector").agg(
-        F.sort_array(F.collect_set("vec_id")).alias("ids")
-    ).write.parquet(f"{folder}/points")
+    held = usable(embeddings).withColumn("place", F.dense_rank().over(same)).where(F.col("place") <= k + 1)
+    _with_band(held.groupBy("size", "vector").agg(F.sort_array(F.collect_set("vec_id")).alias("ids"))).write.parquet(f"{folder}/points")
     points = spark.read.parquet(f"{folder}/points")
-    shards = max(1, -(-points.count() // shard_rows))
-    held = points.select(
-        "size", F.pmod(F.xxhash64("vector"), F.lit(shards)).alias("shard"), F.lit(0).alias("asks"), "vector", "ids"
-    )
-    asked = usable(queries).dropDuplicates(["vec_id"]).select(
+    before = Window.orderBy("size", "band").rowsBetween(Window.unboundedPreceding, -1)  # over one row for each size and band
+    points.groupBy("size", "band").agg(F.ceil(F.count(F.lit(1)) / shard_rows).cast("int").alias("shards")).withColumn(
+        "first", F.coalesce(F.sum("shards").over(before), F.lit(0)).cast("int")
+    ).write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    shards = groups.agg(F.coalesce(F.sum("shards"), F.lit(0))).head()[0]
+    shard = F.col("first") + F.pmod(F.xxhash64("vector"), F.col("shards")).cast("int")
+    held = points.join(groups, ["size", "band"]).select("size", shard.alias("shard"), F.lit(0).alias("asks"), "vector", "ids")
+    asked = usable(queries).dropDuplicates(["vec_id"]).join(groups, "size").select(
         "size",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"),
+        F.explode(F.sequence("first", F.col("first") + F.col("shards") - 1)).alias("shard"),
         F.lit(1).alias("asks"),
         "vector",
         F.array("vec_id").alias("ids"),
     )
-    rows = held.unionByName(asked).repartition(max(shards, 2), "size", "shard").sortWithinPartitions("size", "shard", "asks")
+    rows = held.unionByName(asked).repartitionById(max(shards, 1), F.col("shard")).sortWithinPartitions("size", "shard", "asks")
     schema = "query_id long, vec_id long, score double"
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +196,7 @@ def nearest_neighbours(
                     continue
                 size, shard, asks = keys[:, a].tolist()
                 if key != (size, shard):
-                    key, waiting, graph = (size, shard), [], None
+                    key, waiting, vectors = (size, shard), [], None
                 part = batch.slice(a, b - a)
                 flat = part.column(3).flatten().to_numpy().reshape(-1, size)
                 if not asks:
@@ -180,19 +204,22 @@ def nearest_neighbours(
                     continue
                 if not waiting:
                     continue
-                if graph is None:
+                if vectors is None:
                     vectors = np.concatenate([v for v, _ in waiting])
                     ids = [i for _, some in waiting for i in some]
-                    graph = PrunedGraph(_lifted(vectors))
+                    graph = None if exact else PrunedGraph(_lifted(vectors))
                 for at in range(0, len(flat), AT_ONCE):
                     block = flat[at : at + AT_ONCE]
                     asking = part.column(4).slice(at, AT_ONCE).flatten().to_pylist()
-                    padded = np.hstack([block, np.zeros((len(block), 1))]).astype(np.float32)
-                    near, _ = graph.search(padded, beam)
-                    exact = np.einsum("qbd,qd->qb", vectors[near], block)
-                    exact[near < 0] = -np.inf
+                    if exact:
+                        near = np.broadcast_to(np.arange(len(vectors)), (len(block), len(vectors)))
+                        scores_of = block @ vectors.T
+                    else:
+                        near = _searched(graph, block, beam)
+                        scores_of = np.einsum("qbd,qd->qb", vectors[near], block)
+                        scores_of[near < 0] = -np.inf
                     out: list[tuple[int, int, float]] = []
-                    for query, places, scores in zip(asking, near, exact):
+                    for query, places, scores in zip(asking, near, scores_of):
                         best = np.argsort(-scores, kind="stable")[: k + 1]
                         found = [(-s, i) for p, s in zip(places[best].tolist(), scores[best].tolist()) if p >= 0 for i in ids[p] if i != query]
                         out += [(query, i, -s) for s, i in sorted(found)[:k]]
