@@ -168,7 +168,8 @@ def scan_secrets(
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "secrets")
-    _described(find_candidates(documents), vocabulary(documents)).write.parquet(f"{folder}/candidates")
+    find_candidates(documents).write.parquet(f"{folder}/found")
+    _described(spark.read.parquet(f"{folder}/found"), vocabulary(documents)).write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
     marked = known_findings(candidates) if labelled is None else _described(labelled, vocabulary(documents))
     marked.write.parquet(f"{folder}/labelled")
