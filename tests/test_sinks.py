@@ -92,8 +92,8 @@ def test_insert_script_lines(spark):
             lines += fh.read().splitlines()
     assert lines[0] == "-- odd: 6 columns (id, text, amount, day, at, tags)"
     assert sorted(lines[1:]) == [
-        "INSERT INTO odd VALUES ('1', 'O''Donnell, \"Pat\"', '12.50', '05-Nov-2024', '05-Nov-2024 14:03:09', '[\"a\",\"b\"]');",
-        "INSERT INTO odd VALUES ('4', NULL, '0.00', '01-Jun-2023', '01-Jun-2023 23:59:59', '[\"it''s\"]');",
+        "insert into odd values ('1', 'O''Donnell, \"Pat\"', '12.50', '05-Nov-2024', '05-Nov-2024 14:03:09', '[\"a\",\"b\"]');",
+        "insert into odd values ('4', NULL, '0.00', '01-Jun-2023', '01-Jun-2023 23:59:59', '[\"it''s\"]');",
     ]
 
 

@@ -419,3 +419,11 @@ SELECT *, CAST(sum(new_datasets) OVER to_date AS BIGINT) AS total_datasets, CAST
   CAST(sum(new_kb) OVER to_date AS DECIMAL(38,1)) AS total_kb, CAST(sum(downloads) OVER to_date AS BIGINT) AS total_downloads
 FROM monthly WINDOW to_date AS (PARTITION BY identifier ORDER BY month)
 """
+
+# The rows that come back when four catalog tables pass through an insert script: the rows that went in.
+INSERT_SCRIPT_TO_CATALOG_SQL = f"""
+SELECT 'files' AS table_name, file_id AS id, title, description, NULL::VARCHAR AS url, pub_date, downloads FROM ({FILES_TABLE_SQL})
+UNION ALL SELECT 'dataset', ds_id, title, description, url, pub_date, file_downloads FROM ({DATASETS_TABLE_SQL})
+UNION ALL SELECT 'collection', identifier, title, NULL, NULL, pub_date, file_downloads FROM ({COLLECTIONS_TABLE_SQL})
+UNION ALL SELECT 'publication', citation, NULL, NULL, url, NULL, NULL FROM ({PUBLICATIONS_TABLE_SQL})
+"""

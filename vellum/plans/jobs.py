@@ -8,6 +8,7 @@ the keyword parameters are the settings the catalog's standard reports use.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from vellum.plans import accounts, load, maintain, metrics, normalize, people, quality, reports, search_index, sql_entry, usage, values
+from vellum.plans import accounts, load, maintain, metrics, normalize, people, quality, reports, restore, search_index, sql_entry, usage, values
 from vellum.operators.ids import assign_ids
 from vellum.plans.catalog import Catalog
 from vellum.session import run_folder
@@ -562,6 +563,31 @@ def insert_script_export(spark: SparkSession, folder: str) -> DataFrame:
     return normalize.table_sizes(written).withColumnRenamed("rows", "lines")
 
 
+def insert_script_to_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Write four catalog tables as an insert script, restore them from the script alone, and return the restored rows.
+
+    Values pass the script unchanged, line breaks included. A column that a table lacks is null.
+    """
+    out = run_folder(spark, "insert_script_to_catalog")
+    tables = {
+        "collection": collections_table(spark, folder),
+        "dataset": datasets_table(spark, folder),
+        "files": files_table(spark, folder),
+        "publication": publications_table(spark, folder),
+    }
+    store.export_insert_script(tables, f"{out}/script", keep_breaks=True)
+    schemas = {name: df.schema for name, df in tables.items()}
+    restored = restore.restore_tables(spark, f"{out}/script", schemas, f"{out}/restored")
+    keys = {"collection": "identifier", "dataset": "ds_id", "files": "file_id", "publication": "citation"}
+    types = {"title": "string", "description": "string", "url": "string", "pub_date": "date", "downloads": "bigint"}
+    parts = []
+    for name, df in restored.items():
+        df = df.withColumnRenamed("file_downloads", "downloads")
+        columns = [(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()]
+        parts.append(df.select(F.lit(name).alias("table_name"), F.col(keys[name]).alias("id"), *columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def export_ready_tables(spark: SparkSession, folder: str, excluded: tuple[int, ...] = (52, 95)) -> DataFrame:
     """Write the main tables cleaned for another database, without the ``excluded`` publications; return their rows.
 

@@ -123,8 +123,8 @@ def export_rows(files: DataFrame, datasets: DataFrame, collections: DataFrame, p
     return reduce(DataFrame.unionByName, parts)
 
 
-def sql_literal(c: Column, data_type) -> Column:
-    """A column as a quoted SQL literal: apostrophes doubled, NULL for a missing value."""
+def sql_literal(c: Column, data_type, keep_breaks: bool = False) -> Column:
+    """A column as a quoted SQL literal: apostrophes doubled, NULL for a missing value, line breaks one space unless kept."""
     if isinstance(data_type, DateType):
         text = F.date_format(c, SCRIPT_DATE_FORMAT)
     elif isinstance(data_type, (TimestampType, TimestampNTZType)):
@@ -132,30 +132,33 @@ def sql_literal(c: Column, data_type) -> Column:
     elif isinstance(data_type, (ArrayType, StructType, MapType)):
         text = F.to_json(c)
     else:
-        text = F.regexp_replace(c.cast("string"), r"\R+", " ")  # a statement stays on one line
+        text = c.cast("string")
+        text = text if keep_breaks else F.regexp_replace(text, r"\R+", " ")
     quoted = F.concat(F.lit("'"), F.replace(text, F.lit("'"), F.lit("''")), F.lit("'"))
     return F.coalesce(quoted, F.lit("NULL"))
 
 
-def insert_statements(df: DataFrame, table: str) -> DataFrame:
-    """One positional ``INSERT INTO table VALUES (...);`` line per row, as column ``value``."""
-    values = F.concat_ws(", ", *[sql_literal(F.col(f.name), f.dataType) for f in df.schema.fields])
-    return df.select(F.concat(F.lit(f"INSERT INTO {table} VALUES ("), values, F.lit(");")).alias("value"))
+def insert_statements(df: DataFrame, table: str, keep_breaks: bool = False) -> DataFrame:
+    """One positional ``insert into table values (...);`` per row, as column ``value``."""
+    values = F.concat_ws(", ", *[sql_literal(F.col(f.name), f.dataType, keep_breaks) for f in df.schema.fields])
+    return df.select(F.concat(F.lit(f"insert into {table} values ("), values, F.lit(");")).alias("value"))
 
 
-def export_insert_script(tables: dict[str, DataFrame], path: str) -> None:
+def export_insert_script(tables: dict[str, DataFrame], path: str, keep_breaks: bool = False) -> None:
     """Write the tables as SQL insert scripts under ``path/NN_<table>``, in the given (parents-first) order.
 
     The header comment forms the first partition of each folder, so its part
     file sorts first; the statements follow in parallel part files. Reading the
     folders in name order and their part files in name order gives the script.
+    Each statement takes one line, unless ``keep_breaks`` leaves the line breaks
+    of its values in place.
     """
     spark = next(iter(tables.values())).sparkSession
     width = max(2, len(str(len(tables))))
     for i, (name, df) in enumerate(tables.items(), start=1):
         header = f"-- {name}: {len(df.columns)} columns ({', '.join(df.columns)})"
         head = spark.range(1).select(F.lit(header).alias("value")).coalesce(1)
-        head.union(insert_statements(df, name)).write.mode("errorifexists").text(
+        head.union(insert_statements(df, name, keep_breaks)).write.mode("errorifexists").text(
             f"{path.rstrip('/')}/{i:0{width}d}_{name}"
         )
 
