@@ -1,11 +1,13 @@
 """Name pairs and name clusters against brute force, and the tables built on them."""
 
 import itertools
+import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from vellum.operators.jaro import jaro_similarity, similar_pairs
-from vellum.operators.linkage import complete_linkage
+from vellum.operators.linkage import _cluster_component, complete_linkage
 from vellum.plans import jobs
 from vellum.plans.people import People
 from vellum.plans.catalog import Catalog
@@ -182,3 +184,31 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "name_a string, name_b string")
     got = {r.name: r.comp for r in connected_components(df, tempfile.mkdtemp(prefix="cc-")).collect()}
     assert got == expected
+
+
+def _greedy_merges(n, close):
+    """Merge the closest pair again and again, looking at every pair each time; ties go to the earliest-seen pair."""
+    groups = {i: [i] for i in range(n)}
+    while True:
+        found = [
+            (max(close.get((min(a, b), max(a, b)), 9) for a in groups[i] for b in groups[j]), i, j)
+            for i, j in itertools.combinations(sorted(groups), 2)
+        ]
+        d, i, j = min(found, default=(9, 0, 0))
+        if d == 9:
+            return {f"n{m}": f"n{i}" for i, g in groups.items() for m in g}
+        groups[i] += groups.pop(j)
+
+
+def test_component_clusters_equal_greedy_merging_with_many_ties():
+    rng = random.Random(5)
+    for n in (2, 3, 9, 16, 24):
+        for share in (0.3, 0.8, 1.0):
+            close = {(i, i + 1): 0.1 for i in range(n - 1)}
+            close |= {p: rng.choice((0.05, 0.1, 0.15)) for p in itertools.combinations(range(n), 2) if rng.random() < share}
+            rows = pd.DataFrame(
+                [(f"n{a}", f"n{b}", d, a, b) for (a, b), d in close.items()],
+                columns=["name_a", "name_b", "distance", "seen_a", "seen_b"],
+            )
+            got = _cluster_component(rows)
+            assert dict(zip(got["name"], got["consolidated"])) == _greedy_merges(n, close)

@@ -100,21 +100,27 @@ def _cluster_component(rows: pd.DataFrame) -> pd.DataFrame:
     dist[b, a] = d
     np.fill_diagonal(dist, np.inf)
     cluster = np.arange(n)  # members are sorted by first sighting, so index order is seen order
-    active = np.ones(n, dtype=bool)
+    # every cluster's nearest among those seen later; ties go to the earliest seen, as argmin takes the first
+    near = np.zeros(n, dtype=np.int64)
+    gap = np.full(n, np.inf)
+    stale = range(n - 1)
     while True:
-        live = dist[np.ix_(active, active)]
-        best = live.min() if live.size else np.inf
-        if not np.isfinite(best):
+        for k in stale:
+            near[k] = k + 1 + dist[k, k + 1 :].argmin()
+            gap[k] = dist[k, near[k]]
+        i = int(gap.argmin())
+        if not np.isfinite(gap[i]):
             break
-        ids = np.flatnonzero(active)
-        ii, jj = np.nonzero(np.triu(live == best, 1))
-        i, j = ids[ii[0]], ids[jj[0]]  # row-major order: the pair with the earliest-seen members
+        j = int(near[i])
         merged = np.maximum(dist[i], dist[j])
         dist[i], dist[:, i] = merged, merged
         dist[i, i] = np.inf
         dist[j], dist[:, j] = np.inf, np.inf
-        active[j] = False
+        gap[j] = np.inf
         cluster[cluster == j] = i
+        # merging only lengthens distances, so no other cluster's nearest can have changed
+        stale = np.flatnonzero(np.isfinite(gap) & ((near == i) | (near == j)) | (np.arange(n) == i))
+        stale = stale[stale < n - 1]
     spelling = members["name"].to_numpy()
     return pd.DataFrame({"name": spelling, "consolidated": spelling[cluster]})
 
