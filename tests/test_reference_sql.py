@@ -6,6 +6,7 @@ from vellum.plans import catalog_sql, jobs, people_sql, upkeep_sql
 from comparing import diff_rows, duckdb_rows
 
 CASES = {
+    "dataset_file_listing": (jobs.dataset_file_listing, catalog_sql.DATASET_FILE_LISTING_SQL),
     "collection_history": (jobs.collection_history, catalog_sql.COLLECTION_HISTORY_SQL),
     "usage_report": (jobs.usage_report, upkeep_sql.USAGE_REPORT_SQL),
     "funding_impact_by_grant": (jobs.funding_impact_by_grant, catalog_sql.FUNDING_IMPACT_BY_GRANT_SQL),

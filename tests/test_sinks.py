@@ -145,6 +145,30 @@ def test_colocated_rollup_needs_no_exchange(spark, small_dir):
     _same(rollup, expected)
 
 
+def test_hot_keys_are_spread_over_buckets(spark):
+    rows = [(i, "hot" if i % 3 == 0 else None if i % 7 == 0 else f"d{i % 500}") for i in range(24000)]
+    files = spark.createDataFrame(rows, "file_id bigint, ds_id string")
+    keys = sorted({k for _, k in rows if k})
+    datasets = spark.createDataFrame([(k, k.upper()) for k in keys] + [(None, "none")], "ds_id string, title string")
+    names = store.write_colocated(
+        {"files": files, "dataset": datasets}, "spread_test", tempfile.mkdtemp(prefix="spread-"), 16,
+        {"files": ("ds_id", "file_id")}, spread=("files",),
+    )
+    stored = spark.table(names["files"])
+    sizes = sorted(r["count"] for r in stored.groupBy(F.input_file_name()).count().collect())
+    assert sum(sizes) == len(rows) and len(sizes) == 16 and sizes[-1] < 2 * sizes[8]
+    once = spark.table(names["dataset"]).where("key_part = 0").drop("key_part")
+    _same(once, datasets)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = stored.join(spark.table(names["dataset"]), ["ds_id", "key_part"]).select("file_id", "ds_id", "title")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        _same(joined, files.join(datasets, "ds_id").select("file_id", "ds_id", "title"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_sql_functions_match_reports(spark, odd_dir):
     cat = Catalog(Harvest(spark, odd_dir))
     sql_entry.register_sql(spark, sql_entry.catalog_views(cat))

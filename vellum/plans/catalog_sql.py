@@ -427,3 +427,9 @@ UNION ALL SELECT 'dataset', ds_id, title, description, url, pub_date, file_downl
 UNION ALL SELECT 'collection', identifier, title, NULL, NULL, pub_date, file_downloads FROM ({COLLECTIONS_TABLE_SQL})
 UNION ALL SELECT 'publication', citation, NULL, NULL, url, NULL, NULL FROM ({PUBLICATIONS_TABLE_SQL})
 """
+
+# Every file of a known dataset with the dataset's title, collection and licence.
+DATASET_FILE_LISTING_SQL = f"""
+SELECT f.file_id, f.ds_id, f.title, f.filetype, f.size_kb, d.title AS dataset_title, d.collection, d.license_name
+FROM ({FILES_TABLE_SQL}) f JOIN ({DATASETS_TABLE_SQL}) d USING (ds_id)
+"""

@@ -659,6 +659,23 @@ def colocated_catalog_write(spark: SparkSession, folder: str, buckets: int = 16)
     )
 
 
+def dataset_file_listing(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
+    """Every file of a known dataset with the dataset's title, collection and licence, joined without an exchange.
+
+    Both tables are stored in buckets first; a dataset with very many files is dealt over several of them.
+    """
+    out = run_folder(spark, "dataset_file_listing")
+    tables = {"dataset": datasets_table(spark, folder), "files": stored_table(spark, "files", files_table(spark, folder))}
+    sort = {name: COLOCATED_SORT[name] for name in tables}
+    names = store.write_colocated(tables, f"listing_{uuid.uuid4().hex[:12]}", out, buckets, sort, spread=("files",))
+    datasets = spark.table(names["dataset"]).select(
+        "ds_id", "key_part", F.col("title").alias("dataset_title"), "collection", "license_name"
+    )
+    return spark.table(names["files"]).join(datasets, ["ds_id", "key_part"]).select(
+        "file_id", "ds_id", "title", "filetype", "size_kb", "dataset_title", "collection", "license_name"
+    )
+
+
 def catalog_sql_entry(spark: SparkSession, folder: str) -> DataFrame:
     """Register the catalog for SQL users and answer the funder summary through its table function."""
     sql_entry.register_sql(spark, catalog_tables(spark, folder))

@@ -163,6 +163,40 @@ def export_insert_script(tables: dict[str, DataFrame], path: str, keep_breaks: b
         )
 
 
+# A key is spread when it holds more than this part of one bucket's fair share of rows, into pieces of about that size:
+# small ones, as pieces meet in a bucket by chance.
+PIECE = 1 / 16
+
+
+def spread_hot_keys(
+    tables: dict[str, DataFrame], spread: Sequence[str], buckets: int, key: str = "ds_id"
+) -> dict[str, DataFrame]:
+    """``tables`` with a column ``key_part``, so that no bucket of (key, key_part) holds a whole hot key.
+
+    Rows of a hot key are dealt over its parts in the tables named in ``spread`` and repeated for each part in the
+    others; all other rows have part 0. Joining a spread table with any of the others on key and ``key_part`` gives
+    the same rows as joining on the key. Read alone, the others list each row once where ``key_part`` is 0.
+    """
+    hot = None
+    for name in spread:
+        piece = max(PIECE * tables[name].count() / buckets, 1.0)
+        parts = tables[name].groupBy(key).agg(F.ceil(F.count(F.lit(1)) / F.lit(piece)).cast("int").alias("parts")).where("parts > 1")
+        hot = parts if hot is None else hot.unionByName(parts)
+    # at most buckets / PIECE keys a table are hot, so they can be broadcast whatever the size of the tables
+    hot = F.broadcast(hot.groupBy(F.col(key).alias("__key")).agg(F.max("parts").alias("__parts")))
+    out = {}
+    for name, df in tables.items():
+        parts = F.coalesce("__parts", F.lit(1))
+        if name in spread:
+            joined = df.join(hot, df[key].eqNullSafe(F.col("__key")), "left")
+            part = F.pmod(F.xxhash64(*df.columns), parts).cast("int")
+        else:
+            joined = df.join(hot, df[key] == F.col("__key"), "left")
+            part = F.explode(F.sequence(F.lit(0), parts - 1))
+        out[name] = joined.select(*df.columns, part.alias("key_part"))
+    return out
+
+
 def write_colocated(
     tables: dict[str, DataFrame],
     database: str,
@@ -170,9 +204,13 @@ def write_colocated(
     buckets: int,
     sort_columns: dict[str, Sequence[str]],
     key: str = "ds_id",
+    spread: Sequence[str] = (),
 ) -> dict[str, str]:
     """Save dataset-keyed tables bucketed by ``key`` into ``buckets`` and sorted on lookup columns.
 
+    With ``spread``, hot keys of the tables named there are dealt over several buckets, and all tables are bucketed
+    by ``key`` and ``key_part`` (see ``spread_hot_keys``).
+
     Tables go into ``database`` (created at ``location`` when absent). Joins and
     aggregates on ``key`` between these tables then read matching buckets and
     need no exchange. Returns the qualified table names.
@@ -180,10 +218,12 @@ def write_colocated(
     spark = next(iter(tables.values())).sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     names = {}
+    keys = (key, "key_part") if spread else (key,)
+    tables = spread_hot_keys(tables, spread, buckets, key) if spread else tables
     for name, df in tables.items():
         qualified = f"{database}.{name}"
         # rows of a bucket come to one task first, so each bucket is one file
-        writer = df.repartition(buckets, key).write.mode("errorifexists").format("parquet").bucketBy(buckets, key)
+        writer = df.repartition(buckets, *keys).write.mode("errorifexists").format("parquet").bucketBy(buckets, *keys)
         columns = list(sort_columns.get(name, ()))
         if columns:
             writer = writer.sortBy(*columns)
