@@ -44,3 +44,47 @@ def test_revealing_terms_are_protected_everywhere(spark):
     clean = {r.doc_id: r.text for r in privacy.sanitise(docs).collect()}
     assert clean[8] == "write to [EMAIL]" and "Quillfeather" not in clean[6] and clean[9] is None
     assert privacy.find_private_spans(docs.limit(0)).count() == 0
+
+
+def test_names_seen_once_and_short_names_are_protected(spark):
+    common = [f"The {words(i, 20)} and Monday {words(i + 50, 9)}" for i in range(8)]
+    texts = [
+        f"{words(70, 15)} Ana Quill ana@mail.example on Monday. The {words(71, 15)}",
+        f"{words(72, 15)} said Quill {words(73, 5)}",
+        f"{words(74, 15)} zyxw lee@mail.example {words(75, 15)}",
+        *common,
+    ]
+    docs = documents(spark, texts)
+    got = {r.doc_id: r.spans for r in privacy.find_private_spans(docs).collect()}
+    found = lambda i: {texts[i][int(a) : int(b)] for kind, a, b in (s.split(":") for s in got[i].split(",") if s) if kind == "term"}
+    assert found(0) == {"Ana", "Quill", "ana"} and found(1) == {"Quill"}
+    assert found(2) == set() and all(got[i] == "" for i in range(3, 11))
+    assert "   [EMAIL] on Monday" in privacy.sanitise(docs).where("doc_id = 0").first().text
+
+
+def test_disclosure_equals_a_plain_count(spark):
+    rng = random.Random(4)
+    people = ["Ana", "Lee", "Quill", "Orla", "zed", "yan"]
+    texts = []
+    for i in range(60):
+        who = rng.choice(people)
+        texts.append(f"{words(i, 8)} {who} {rng.choice(people[:2])}@x.example {words(i + 200, 30)} {rng.choice(people)}")
+    near, totals, passages = {}, {}, {}
+    for text in texts:
+        (_, start, end), = privacy.protected_spans(text)
+        left, right = text[max(0, start - 60) : start], text[end : end + 60]
+        left = left if start <= 60 or not text[start - 61].isalpha() else re.sub(r"^[a-zA-Z]+", "", left)
+        right = right if end + 60 >= len(text) or not text[end + 60].isalpha() else re.sub(r"[a-zA-Z]+$", "", right)
+        for term in set(re.findall(r"[a-zA-Z]{2,}", left + "|" + right)):
+            key = (term.lower(), text[start:end].lower())
+            near.setdefault(key, []).append(term.istitle())
+            passages.setdefault(key, set()).add((left, right))
+        for term in set(re.findall(r"[a-zA-Z]{2,}", text.lower())):
+            totals[term] = totals.get(term, 0) + 1
+    expected = {
+        t for (t, e), names in near.items()
+        if (any(names) or len(t) >= 4 and len(passages[t, e]) >= 3) and len(names) + any(names) >= 0.5 * (totals[t] + 2)
+    }
+    spans = [(texts[r.doc_id], r.spans) for r in privacy.find_private_spans(documents(spark, texts)).collect()]
+    got = {t[int(a) : int(b)].lower() for t, found in spans for k, a, b in (s.split(":") for s in found.split(",")) if k == "term"}
+    assert got == expected

@@ -4,8 +4,12 @@ Emails, IP addresses, card and phone numbers are protected entities. A name or
 a nickname beside them can reveal them just as well. The corpus says which
 terms do: a term's disclosure of an entity is the share of the term's texts in
 which it stands near that entity (an estimate of the odds of the entity, given
-the term). Terms at or above ``disclosure`` are protected too, wherever they
-occur; their spans join the patterns' own.
+the term). The estimate is smoothed, as if each term had been seen in two more
+texts: a word written like a name reveals the entity in one of them, any other
+word in none. So a name seen once, beside an address, is protected, and a
+common word that starts with a capital letter is not. Terms at or above
+``disclosure`` are protected wherever they occur; their spans join the
+patterns' own.
 
 The terms to count are passed to the scans as a bitmap of fixed size, so only
 rows of possible terms are shuffled, and a join settles them exactly.
@@ -33,7 +37,10 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-TERM = re.compile(r"[^\W\d_]{4,}")
+TERM = re.compile(r"[^\W\d_]{2,}")
+WORD = 4
+# Texts added to every term's own, and those of them in which a name counts as near the entity.
+ADDED_TEXTS, ADDED_NEAR = 2, 1
 DIGIT = re.compile(r"[0-9]")
 BITS = 24
 NEAR_CHARS = 60
@@ -98,14 +105,18 @@ class _Terms:
 
 
 def revealing_terms(texts: DataFrame, near: DataFrame, disclosure: float, least: int) -> DataFrame:
-    """(term): terms near one entity in at least ``least`` different passages and in ``disclosure`` of their texts.
+    """(term): terms near one entity in ``disclosure`` of their texts, by the smoothed estimate.
 
-    ``near`` holds (term, entity, passage, doc_id). Copies of a passage count once.
+    ``near`` holds (term, name, entity, passage, doc_id). A term never written like a name there must also stand near
+    the entity in at least ``least`` different passages (copies of a passage count once) and, in scripts that have
+    capital letters, be ``WORD`` letters long.
     """
+    long_enough = (F.length("term") >= WORD) | (F.upper("term") == F.lower("term"))
     joint = near.groupBy("term", "entity").agg(
-        F.countDistinct("passage").alias("passages"), F.countDistinct("doc_id").alias("near_texts")
-    ).where(F.col("passages") >= least)
-    strongest = joint.groupBy("term").agg(F.max("near_texts").alias("near_texts"))
+        F.countDistinct("passage").alias("passages"), F.countDistinct("doc_id").alias("near_texts"), F.max("name").alias("name")
+    ).where(F.col("name") | long_enough & (F.col("passages") >= least))
+    likely = F.col("near_texts") + F.when(F.col("name"), ADDED_NEAR).otherwise(0)
+    strongest = joint.groupBy("term").agg(F.max(likely).alias("near_texts"))
     shared = texts.sparkSession.sparkContext.broadcast(_term_bitmap(strongest))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +134,7 @@ def revealing_terms(texts: DataFrame, near: DataFrame, disclosure: float, least:
             )
 
     totals = texts.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("texts"))
-    return strongest.join(totals, "term").where(F.col("near_texts") >= disclosure * F.col("texts")).select("term")
+    return strongest.join(totals, "term").where(F.col("near_texts") >= disclosure * (F.col("texts") + ADDED_TEXTS)).select("term")
 
 
 def find_private_spans(documents: DataFrame, disclosure: float = 0.5, least: int = 3) -> DataFrame:
@@ -138,9 +149,9 @@ def find_private_spans(documents: DataFrame, disclosure: float = 0.5, least: int
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = (
         "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, "
-        "near array<struct<term: string, entity: long, passage: long>>"
+        "near array<struct<term: string, name: boolean, entity: long, passage: long>>"
     )
-    near_type = pa.list_(pa.struct([("term", pa.string()), ("entity", pa.int64()), ("passage", pa.int64())]))
+    near_type = pa.list_(pa.struct([("term", pa.string()), ("name", pa.bool_()), ("entity", pa.int64()), ("passage", pa.int64())]))
 
     def signed(text: str) -> int:
         return int.from_bytes(xxhash.xxh64_digest(text.encode("utf-8", "replace")), "big", signed=True)
@@ -157,10 +168,18 @@ def find_private_spans(documents: DataFrame, disclosure: float = 0.5, least: int
                 digests.append(hashlib.sha256(joined[-1].encode()).hexdigest())
                 near = []
                 for _, start, end in spans:
-                    left, right = text[max(0, start - NEAR_CHARS) : start].lower(), text[end : end + NEAR_CHARS].lower()
-                    entity, passage = signed(text[start:end].lower()), signed(f"{left}\0{right}")
-                    near += [(term, entity, passage) for term in {*TERM.findall(left), *TERM.findall(right)}]
-                nears.append([dict(zip(("term", "entity", "passage"), n)) for n in near])
+                    first, last = max(0, start - NEAR_CHARS), min(len(text), end + NEAR_CHARS)
+                    while 0 < first < start and text[first - 1].isalpha():  # leave out words that the edges cut
+                        first += 1
+                    while end < last < len(text) and text[last].isalpha():
+                        last -= 1
+                    left, right = text[first:start], text[end:last]
+                    entity, passage = signed(text[start:end].lower()), signed(f"{left}\0{right}".lower())
+                    names: dict[str, bool] = {}
+                    for term in TERM.findall(left) + TERM.findall(right):
+                        names[term.lower()] = names.get(term.lower(), False) or term.istitle()
+                    near += [(term, name, entity, passage) for term, name in names.items()]
+                nears.append([dict(zip(("term", "name", "entity", "passage"), n)) for n in near])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(n, pa.int64()) for n in counts), pa.array(digests), pa.array(joined), pa.array(nears, near_type)],
                 ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans", "near"],
@@ -209,9 +228,9 @@ def sanitise(documents: DataFrame, **settings) -> DataFrame:
     @F.pandas_udf("string")
     def replaced(texts, spans):
         def one(text: str, joined: str) -> str:
-            parts = sorted((int(a), int(b), kind) for kind, a, b in (s.split(":") for s in joined.split(",")))
+            parts = sorted((int(a), -int(b), kind) for kind, a, b in (s.split(":") for s in joined.split(",")))
             out, at = [], 0
-            for start, end, kind in parts:
+            for start, end, kind in ((a, -b, kind) for a, b, kind in parts):  # a term that starts an address goes with it
                 if start >= at:
                     out += [text[at:start], "" if kind == "term" else f"[{kind.upper()}]"]
                 at = max(at, end)
