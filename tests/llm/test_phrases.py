@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from rows import ODD, documents
 
@@ -69,6 +70,28 @@ def test_nothing_frequent(spark):
     assert phrases.mine_phrases(documents(spark, [])).count() == 0
 
 
+def test_passes_do_not_grow_with_the_candidates(spark, monkeypatch):
+    built, build = [], phrases.Trie.__init__
+
+    def noted(trie, strings):
+        built.append(sum(map(len, strings)))
+        build(trie, strings)
+
+    monkeypatch.setattr(phrases.Trie, "__init__", noted)
+    docs = documents(spark, _texts(3, 200))
+    counted = {(r.lang, r.phrase): r.n for r in phrases.count_phrases(docs, least=3, shard_bytes=600).collect()}
+    expected = {(lang, " ".join(p)): n for lang, c in _plain_counts([(r.lang, r.text) for r in docs.collect()]).items() for p, n in c.items()}
+    assert counted == {key: n for key, n in expected.items() if n >= 3}
+    assert len(built) == 1 and built[0] <= 600
+
+
+def test_phrases_that_share_a_hash_count_apart():
+    block = b"new york new yard new york a new york\xff"
+    start, end = np.array([0, 9, 18, 29, 27]), np.array([8, 17, 26, 37, 28])
+    texts, counts = phrases._tally(block, start, end, np.zeros(5, np.int64))
+    assert sorted(zip(texts.to_pylist(), counts.tolist())) == [("a", 1), ("new yard", 1), ("new york", 3)]
+
+
 def test_trie_holds_what_it_was_given():
     draw = random.Random(2)
     strings = sorted({bytes(draw.randrange(256) for _ in range(draw.randrange(1, 6))) for _ in range(5000)})

@@ -6,19 +6,20 @@ parts passed, Spark sums the hashes' counts, and a filter of the frequent
 hashes decides what the next length looks at. Hashes only choose candidates:
 two phrases that share one make a candidate too many, never a wrong count.
 
-Candidates are then counted exactly. Each shard of them becomes a double-array
-trie over bytes, broadcast to the tasks: byte b leads from state s to
-``base[s] + b`` if ``check`` names s there. Numpy moves the states of all word
-starts of a block of text forward together, one byte a step, and counts the
-states that end a candidate; Spark sums the counts of all tasks. A shard holds
-no more than ``shard_bytes`` of candidates, so the tries' size does not grow
-with the corpus; the number of shards, and of passes over the texts, does.
+Candidates are then counted exactly, in one pass over the texts. The most frequent
+of them, up to ``shard_bytes``, become a double-array trie over bytes, broadcast
+to the tasks: byte b leads from state s to ``base[s] + b`` if ``check`` names s
+there. Numpy moves the states of all word starts of a block of text forward
+together, one byte a step, and counts the states that end a candidate. What the
+trie does not hold is counted block by block and sent as text. Spark sums the
+counts of all tasks, so neither the trie nor the number of passes grows with the corpus.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ FILTER_BITS = 28  # at most 32 MB a filter; a larger corpus fills it up, which l
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 WIDE = 8
+KEY_BYTES = 32  # longer phrases, language included, stay out of the trie
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[str, bytes]]:
@@ -92,9 +94,6 @@ class _Words:
         np.multiply.accumulate(powers, out=powers)
         seed = int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
         self.hashes = _mixed((sums[self.end] - sums[self.start]) * powers[self.start] ^ np.uint64(seed))
-        first = np.flatnonzero(np.diff(piece, prepend=-1))
-        codes = np.add.reduceat(self.hashes, first) if len(first) else self.hashes
-        self.piece = np.repeat(_mixed(codes) >> np.uint64(32), np.diff(first, append=len(piece))).astype(np.int32)
 
     def phrases(self, filters: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(first word, hash) of phrases of 1, 2, ... words; each length keeps to phrases whose parts pass ``filters``."""
@@ -170,58 +169,75 @@ class Trie:
             state = following
         return state
 
-    def count(self, text: np.ndarray, start: np.ndarray, gap: np.ndarray, root: int) -> np.ndarray:
-        """(number of a string) for each place in ``start`` where it begins and ends at a gap."""
-        at, state, found = start, np.full(len(start), root, np.int64), []
+    def count(self, text: np.ndarray, start: np.ndarray, gap: np.ndarray, root: int) -> tuple[np.ndarray, ...]:
+        """(number of a string, words in it less one, index in ``start``) wherever one begins there and ends at a gap."""
+        at, state, word = start, np.full(len(start), root, np.int64), np.arange(len(start))
+        longer, found = np.zeros(len(start), np.int64), [np.zeros((3, 0), np.int64)]
         while len(at):
             state_next = self.base[state] + text[at]
             kept = self.check[state_next] == state
-            at, state = at[kept] + 1, state_next[kept]
-            ended = self.number[state[gap[at]]]
-            found.append(ended[ended >= 0])
-        return np.concatenate(found) if found else np.zeros(0, np.int32)
+            at, state, word, longer = at[kept] + 1, state_next[kept], word[kept], longer[kept]
+            ended = np.flatnonzero(gap[at])
+            number = self.number[state[ended]]
+            found.append(np.stack([number, longer[ended], word[ended]])[:, number >= 0])
+            longer[ended] += 1
+        return tuple(np.concatenate(found, axis=1))
 
 
 def _frequent_hashes(texts: DataFrame, filters: Broadcast, least: int, block_bytes: int) -> DataFrame:
-    """Hashes (key) that phrases one word longer than the last filter's share at least ``least`` times.
-
-    ``piece`` is the smallest code of a piece that holds such a phrase; it chooses who names the phrase.
-    """
+    """Hashes (key, n) that phrases one word longer than the last filter's share at least ``least`` times."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, block in _blocks(batches, block_bytes):
-            words = _Words(lang, block)
-            *_, (at, keys) = words.phrases(filters.value)
-            keys, first, counts = np.unique(keys, return_index=True, return_counts=True)
-            pieces = words.piece[at[first]]
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(pieces), pa.array(counts)], ["key", "piece", "n"])
-
-    counted = texts.mapInArrow(hashes, "key long, piece int, n long").groupBy("key")
-    return counted.agg(F.min("piece").alias("piece"), F.sum("n").alias("n")).where(F.col("n") >= least).select("key", "piece")
-
-
-def _named(texts: DataFrame, filters: Broadcast, namers: Broadcast, block_bytes: int) -> DataFrame:
-    """The distinct phrases (lang, phrase) whose hashes pass ``filters``, which are by number of words.
-
-    Only pieces that pass ``namers`` name a phrase, so that frequent ones are not sent by every task.
-    """
+            *_, (_, keys) = _Words(lang, block).phrases(filters.value)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.unique(keys, return_counts=True)], ["key", "n"])
+
+    counted = texts.mapInArrow(hashes, "key long, n long").groupBy("key")
+    return counted.agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+def _cut_out(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.StringArray:
+    """The parts of UTF-8 ``text`` from each ``start`` to its ``end``."""
+    offsets = np.zeros(len(start) + 1, np.int32)
+    np.cumsum(end - start, out=offsets[1:])
+    parts = text[np.repeat(start - offsets[:-1], end - start) + np.arange(offsets[-1])]
+    return pa.StringArray.from_buffers(len(start), pa.py_buffer(offsets), pa.py_buffer(parts))
+
+
+def _tally(block: bytes, start: np.ndarray, end: np.ndarray, keys: np.ndarray) -> tuple[pa.StringArray, np.ndarray]:
+    """(phrases, counts): the phrases from ``start`` to ``end``, those with one hash together if all their bytes are equal."""
+    _, first, group = np.unique(keys, return_index=True, return_inverse=True)
+    size, like = end - start, start[first][group]
+    same = size == (end - start)[first][group]
+    eight = np.ndarray(len(block) + 1, "<u8", block + bytes(8), strides=(1,))  # the 8 bytes from each position on
+    left, at = np.flatnonzero(same), 0
+    while len(left):
+        spare = np.maximum(8 - (size[left] - at), 0).astype(np.uint64) * np.uint64(8)
+        equal = (eight[start[left] + at] ^ eight[like[left] + at]) << spare == 0
+        same[left[~equal]] = False
+        at += 8
+        left = left[equal & (size[left] > at)]
+    apart = np.flatnonzero(~same)  # counted one by one
+    shown = np.concatenate([first, apart])
+    counts = np.concatenate([np.bincount(group[same], minlength=len(first)), np.ones(len(apart), np.int64)])
+    return _cut_out(np.frombuffer(block, np.uint8), start[shown], end[shown]), counts
+
+
+def _named(texts: DataFrame, filters: Broadcast, block_bytes: int) -> DataFrame:
+    """The distinct phrases (lang, phrase) whose hashes pass ``filters``, which are by number of words."""
 
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        told: set[int] = set()
+        told = np.zeros(0, np.int64)
         for lang, block in _blocks(batches, block_bytes):
-            words, found = _Words(lang, block), []
-            levels = zip(words.phrases(filters.value), filters.value, namers.value)
-            for longer, ((at, keys), known, namer) in enumerate(levels):
-                passed = bitmaps.holds(namer, keys ^ words.piece[at]) & bitmaps.holds(known, keys)
-                keys, first = np.unique(keys[passed], return_index=True)
-                for key, i in zip(keys.tolist(), at[passed][first].tolist()):
-                    if key not in told:
-                        told.add(key)
-                        found.append(block[words.start[i] : words.end[i + longer]])
-            if len(told) > 1_000_000:
-                told.clear()
-            phrases = pa.array(found, pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), phrases], ["lang", "phrase"])
+            words, text = _Words(lang, block), np.frombuffer(block, np.uint8)
+            for longer, ((at, keys), known) in enumerate(zip(words.phrases(filters.value), filters.value)):
+                passed = bitmaps.holds(known, keys)
+                at, (keys, first) = at[passed], np.unique(keys[passed], return_index=True)
+                new = ~np.isin(keys, told)
+                told = np.concatenate([told, keys[new]])
+                at = at[first[new]]
+                phrases = _cut_out(text, words.start[at], words.end[at + longer])
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), phrases], ["lang", "phrase"])
 
     return texts.mapInArrow(names, "lang string, phrase string").distinct()
 
@@ -242,48 +258,59 @@ def count_phrases(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text")
     ).where("text is not null")
     filters: list[np.ndarray] = []
-    namers: list[np.ndarray] = []
+    levels: list[DataFrame] = []
+    total = 0
     for words in range(1, longest + 1):
-        _frequent_hashes(texts, spark.sparkContext.broadcast(filters), least, block_bytes).write.parquet(f"{folder}/hashes{words}")
-        hashes = spark.read.schema("key long, piece int").parquet(f"{folder}/hashes{words}")
-        bits = min(max((128 * hashes.count()).bit_length(), 16), FILTER_BITS)
-        filters.append(bitmaps.build(hashes, F.col("key"), bits))
-        namers.append(bitmaps.build(hashes, F.col("key").bitwiseXOR(F.col("piece").cast("long")), bits))
-    named = _named(texts, *map(spark.sparkContext.broadcast, (filters, namers)), block_bytes).withColumn("size", F.octet_length("phrase") + F.octet_length("lang"))
-    named.withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{folder}/phrases")
-    phrases = spark.read.schema("lang string, phrase string, size int, id long").parquet(f"{folder}/phrases")
-    total = phrases.agg(F.sum("size")).first()[0] or 0
-    shards = -(-total // shard_bytes)
-    shard = F.pmod(F.xxhash64("id"), F.lit(max(shards, 1)))
-
-    def counts(trie, ids):
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            numbers = np.zeros(len(ids.value), np.int64)
-            for lang, block in _blocks(batches, block_bytes):
-                root = trie.value.after(lang.encode() + LANG_END)
-                if root >= 0:
-                    text = np.frombuffer(block, np.uint8)
-                    gap = (text == 32) | (text == MARK[0])
-                    start = np.flatnonzero(np.diff(gap, prepend=True))[::2]
-                    numbers += np.bincount(trie.value.count(text, start, gap, root), minlength=len(numbers))
-            met = np.flatnonzero(numbers)
-            yield pa.RecordBatch.from_arrays([pa.array(ids.value[met]), pa.array(numbers[met])], ["id", "n"])
-
-        return count
-
-    for number in range(shards):
-        own = phrases.where(shard == number).select("id", "lang", "phrase").toArrow()
-        strings = [f"{a}".encode() + LANG_END + b.encode() for a, b in zip(own["lang"].to_pylist(), own["phrase"].to_pylist())]
-        sent = [spark.sparkContext.broadcast(x) for x in (Trie(strings), own["id"].to_numpy())]
-        texts.mapInArrow(counts(*sent), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).where(
-            F.col("n") >= least
-        ).write.parquet(f"{folder}/counts/shard={number}")
-        for held in sent:
-            held.destroy()
-    if not shards:
-        return spark.createDataFrame([], "lang string, phrase string, words int, n long")
-    counted = spark.read.schema("id long, n long").parquet(*(f"{folder}/counts/shard={i}" for i in range(shards)))
-    return phrases.join(counted, "id").select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "n")
+        with_shorter = spark.sparkContext.broadcast(filters)
+        _frequent_hashes(texts, with_shorter, least, block_bytes).write.parquet(f"{folder}/hashes{words}")
+        with_shorter.destroy()
+        levels.append(spark.read.schema("key long, n long").parquet(f"{folder}/hashes{words}"))
+        size = levels[-1].count()
+        total += size
+        filters.append(bitmaps.build(levels[-1], F.col("key"), min(max((128 * size).bit_length(), 16), FILTER_BITS)))
+
+    room = shard_bytes // KEY_BYTES
+    often = 0
+    if total > room:
+        share = F.percentile_approx("n", 1 - room / total, 100_000)
+        often = reduce(DataFrame.unionByName, levels).agg(share).first()[0]
+    bits = max((128 * room).bit_length(), 16)
+    common = spark.sparkContext.broadcast([bitmaps.build(level.where(F.col("n") > often), F.col("key"), bits) for level in levels])
+    short = F.octet_length("phrase") + F.octet_length("lang") < KEY_BYTES
+    held = _named(texts, common, block_bytes).where(short).toArrow()
+    common.destroy()
+    strings = [f"{a}".encode() + LANG_END + b.encode() for a, b in zip(held["lang"].to_pylist(), held["phrase"].to_pylist())]
+    sent = [spark.sparkContext.broadcast(x) for x in (Trie(strings), held.combine_chunks(), filters)]
+    trie, names, known = sent
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = ["lang", "phrase", "n"]
+        numbers = np.zeros(names.value.num_rows, np.int64)
+        for lang, block in _blocks(batches, block_bytes):
+            words, text = _Words(lang, block), np.frombuffer(block, np.uint8)
+            in_trie = np.zeros((longest, len(words.start)), bool)
+            root = trie.value.after(lang.encode() + LANG_END)
+            if root >= 0:
+                gap = (text == 32) | (text == MARK[0])
+                number, longer, word = trie.value.count(text, words.start, gap, root)
+                numbers += np.bincount(number, minlength=len(numbers))
+                in_trie[longer, word] = True
+            for longer, ((at, keys), passing) in enumerate(zip(words.phrases(known.value), known.value)):
+                rest = bitmaps.holds(passing, keys) & ~in_trie[longer, at]
+                at = at[rest]
+                phrases, counts = _tally(block, words.start[at], words.end[at + longer], keys[rest])
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(counts)], columns)
+        met = pa.array(np.flatnonzero(numbers))
+        for part in names.value.take(met).append_column("n", pa.array(numbers).take(met)).to_batches():
+            yield part
+
+    texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(
+        F.col("n") >= least
+    ).write.parquet(f"{folder}/counts")
+    for value in sent:
+        value.destroy()
+    counted = spark.read.schema("lang string, phrase string, n long").parquet(f"{folder}/counts")
+    return counted.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), "n")
 
 
 def mine_phrases(
