@@ -121,6 +121,16 @@ def _check_clusters(result, ordered):
         assert not all(_close(a, b) for a in x for b in y), (x, y)
 
 
+def test_pairs_meet_and_are_scored_in_many_tasks(spark):
+    names = spark.createDataFrame([(f"Name {a}{b}",) for a in "abcdef" for b in "uvwxyz"], "name string")
+    pairs = similar_pairs(names, "name")
+    assert pairs.count() > 0
+    plan = pairs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("ArrowEvalPython") == 1  # scored once, after pairs that meet more than once are merged
+    assert plan.index("ArrowEvalPython") < plan.index("HashAggregate") < plan.index("Join")
+    assert plan.count("REPARTITION_BY_NUM") == 3  # scoring and both sides of the join
+
+
 def test_clusters_equal_brute_force(spark, odd_dir, small_dir):
     for folder in (odd_dir, small_dir):
         firsts, ordered = _names(spark, folder)

@@ -175,7 +175,12 @@ def candidate_pairs(values: DataFrame, column: str, max_distance: float = 0.2) -
     same_key = (
         (F.col("a.rank") == F.col("b.rank")) & (F.col("a.own") == F.col("b.partner")) & (F.col("a.partner") == F.col("b.own"))
     )
-    met = emitted.alias("a").join(emitted.alias("b"), same_key & (F.col("a.name") < F.col("b.name")) & _may_be_close(coef))
+    # most of the work is in testing the pairs that meet, and few bytes make many of them: a fixed
+    # number of partitions keeps adaptive execution from putting them all into one task
+    spread = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = emitted.repartition(spread, "rank", "own", "partner").alias("a")
+    right = emitted.repartition(spread, "rank", "partner", "own").alias("b")
+    met = left.join(right, same_key & (F.col("a.name") < F.col("b.name")) & _may_be_close(coef))
     return met.select(F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b")).distinct()
 
 
@@ -184,10 +189,12 @@ def similar_pairs(values: DataFrame, column: str, max_distance: float = 0.2) ->
 
     Returns (name_a, name_b, distance) with name_a < name_b in binary order.
     """
-    # scoring is the CPU-heavy step: spread it over all shuffle partitions, which
-    # adaptive execution would otherwise coalesce into a few because the rows are small
+    # Scoring is the CPU-heavy step: spread it over all shuffle partitions, which adaptive execution
+    # would otherwise coalesce into a few because the rows are small. Keys in the order of the pairs'
+    # own shuffle would make Spark drop this one. As the function is not called deterministic, the
+    # filter stays behind it, and each pair is scored once.
     spread = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    scored = candidate_pairs(values, column, max_distance).repartition(spread, "name_a", "name_b").select(
-        "name_a", "name_b", jaro_distance_udf("name_a", "name_b").alias("distance")
+    scored = candidate_pairs(values, column, max_distance).repartition(spread, "name_b", "name_a").select(
+        "name_a", "name_b", jaro_distance_udf.asNondeterministic()("name_a", "name_b").alias("distance")
     )
     return scored.where(F.round("distance", DISTANCE_DECIMALS) <= F.lit(max_distance))
