@@ -41,3 +41,7 @@ def test_empty_table_and_repeated_rows(spark):
     assert repeats.remove_repeats(documents(spark, []).limit(0)).count() == 0
     again = documents(spark, [(5, words(1, 40)), (5, words(1, 40))])
     assert [r.n_removed for r in repeats.remove_repeats(again).collect()] == [0, 0]
+
+
+def test_filters_grow_with_the_texts_up_to_a_limit():
+    assert [repeats.filter_bits(n) for n in (0, 10**9, 3 * 10**9, 10**12)] == [27, 27, 29, 29]

@@ -40,6 +40,7 @@ PIECE = 1 << 18
 PLACE_BITS = 20
 REACH = 8  # bytes on either side of a core; REACH + 1 windows share it
 DOC_BITS = 24
+FILTER_BITS = range(27, 30)  # 16 to 64 MB a filter; a task holds up to three
 M1, M2, M3 = (np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD))
 
 
@@ -249,15 +250,23 @@ def repeated_ranges(texts: DataFrame, length: int, bitmap_bits: int) -> DataFram
     return ranked.where("doc_id is not null").select("doc_id", "code").unionByName(single)
 
 
-def remove_repeats(documents: DataFrame, length: int = 50, bitmap_bits: int = 27) -> DataFrame:
+def filter_bits(n_bytes: int) -> int:
+    """Size of the filters for ``n_bytes`` of text, about a bit for every 8 bytes: a full filter would spare nothing."""
+    return min(max((n_bytes // 8).bit_length(), FILTER_BITS[0]), FILTER_BITS[-1])
+
+
+def remove_repeats(documents: DataFrame, length: int = 50, bitmap_bits: int | None = None) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every document, as UTF-8 bytes; a null text counts as empty.
 
     A byte is removed when a string of ``length`` bytes that covers it also starts in a document
     with a smaller doc_id. Strings are those of the input, overlaps count, and no string crosses
     documents. Repeated rows of one doc_id never remove each other. ``length`` is 32 or more.
+    Filters of 2 ** ``bitmap_bits`` bits spare what no other document has; by default they grow with the texts.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    if bitmap_bits is None:
+        bitmap_bits = filter_bits(texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0)
     stored = f"{run_folder(spark, 'repeats')}/ranges"
     with _small_batches(spark):
         repeated_ranges(texts, length, bitmap_bits).groupBy("doc_id").agg(
