@@ -227,3 +227,21 @@ def test_restart_with_a_newer_catalog_counts_nothing_twice(spark, odd_dir):
         cat = Catalog(Harvest(spark, odd_dir))
         cat.harvest.dataset_items = cat.harvest.dataset_items.limit(3)
     _same(counters.read_counters(spark, out).select("counter", "owner", "value"), odd_dir, COUNTERS_STREAM_SQL)
+
+
+def test_events_without_references_are_checked_in_many_tasks(spark):
+    events = spark.range(400).selectExpr(
+        "id AS event_id", "if(id < 4, 'f' || id, NULL) AS file_id", "'d' AS dataset_persistent_id", "if(id < 4, id, NULL) AS u_id"
+    )
+    files, datasets, users = (spark.createDataFrame(*t) for t in (([("f1",), ("f2",)], "file_id string"), ([("d",)], "global_id string"), ([(1,), (3,)], "u_id long")))
+    held = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in held}
+    try:
+        for name, value in held.items():
+            spark.conf.set(name, value)
+        rows = downloads.check_references(events, files, datasets, users).selectExpr("*", "spark_partition_id() AS task").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r.event_id: r.reason for r in rows if r.reason} == {0: "unknown file", 2: "unknown account", 3: "unknown file"}
+    assert len(rows) == 400 and len({r.task for r in rows}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
