@@ -117,3 +117,16 @@ def test_search_from_the_index(spark, odd_dir):
     search_index.store_index(search_index.catalog_entries(cat), index)
     got = search_index.find_terms(spark, index, spark.createDataFrame([(t,) for t in terms], "word string")).collect()
     assert len(got) == len(plain) and {tuple(r) for r in got} == plain
+
+
+def test_index_grows_with_the_words(spark):
+    rows = [("t", "1", "glacier ozone glacier", "ozone"), ("t", "2", "ice_core-7.csv", None), ("t", "3", None, "")]
+    entries = spark.createDataFrame(rows, "table_name string, id string, title string, description string")
+    index = run_folder(spark, "index_words_test")
+    search_index.store_index(entries, index)
+    listed = spark.read.parquet(f"{index}/listed")
+    assert listed.groupBy("entry").count().select("count").orderBy("count").collect() == [(3,), (7,)]
+    terms = ["r oz", "e_core-7.c", "core", "cier", "ier ice", "_core_", "-7.", "glacier ozone glacier", "7", "glacier  "]
+    got = search_index.find_terms(spark, index, spark.createDataFrame([(t,) for t in terms], "word string")).collect()
+    found = {("r oz", "1"), ("e_core-7.c", "2"), ("core", "2"), ("cier", "1"), ("-7.", "2"), ("glacier ozone glacier", "1"), ("7", "2")}
+    assert len(got) == len(found) and {(r.term, r.id) for r in got} == found

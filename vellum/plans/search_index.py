@@ -1,10 +1,12 @@
-"""Search the catalog's titles and descriptions from a stored index of short character runs.
-
-The index lists, for every run of one to three characters, the entries whose
-text holds it. A term of up to three characters is a run itself. A longer term
-is looked up by the rarest of its three-character runs, and only the entries
-listed there are compared with the term, so a search reads neither the tables
-nor the text of entries that cannot match. The same index answers any terms.
+"""Search the catalog's titles and descriptions from a stored index of their words.
+
+A word is an unbroken run of letters and digits, or of anything else, so every
+text is a row of words and a term cuts into pieces in the same places. A piece
+inside a term is a whole word of the text; the first piece may begin, and the
+last one end, in the middle of a word. The index lists the entries that hold
+each word, and the short character runs of the distinct words, by which those
+that match a piece are found. Only entries that hold a term's rarest piece are
+compared with the term. The same index answers any terms.
 """
 
 from __future__ import annotations
@@ -15,9 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.plans.catalog import Catalog
+from vellum.session import run_folder
 
-RUN = 3
-PARTS = 64
+WORD = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
+RUNS = (1, 2, 3, 5, 8)  # sizes of the character runs; a piece is looked up by the largest it fills
+PARTS = 32
+SPREAD = 8  # files of a part, so that a word that most entries hold is not one task's work
 ENTRY = "entry long, table_name string, id string, title string, description string"
 
 
@@ -33,42 +38,56 @@ def catalog_entries(cat: Catalog) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
-def _runs(text: Column, sizes: range) -> Column:
-    """The distinct runs of characters of the given sizes in ``text``."""
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+
+
+def _runs(text: Column) -> Column:
+    """The distinct runs of characters of the sizes ``RUNS`` in ``text``."""
 
     def of_size(size: int) -> Column:
         starts = F.when(F.length(text) >= size, F.sequence(F.lit(1), F.length(text) - size + 1)).otherwise(F.array().cast("array<int>"))
         return F.transform(starts, lambda i: F.substring(text, i, size))
 
-    return F.array_distinct(F.flatten(F.array(*(of_size(size) for size in sizes))))
+    return F.array_distinct(F.flatten(F.array(*map(of_size, RUNS))))
 
 
-def _part(run: str) -> Column:
-    return F.pmod(F.xxhash64(run), F.lit(PARTS)).cast("int")
+def _part(word: str) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(PARTS)).cast("int")
 
 
 def store_index(entries: DataFrame, out: str) -> None:
     """Write the index of ``entries`` (table_name, id, title, description) under ``out``.
 
-    ``entries`` holds their text, ``listed`` the entries of each run, ``runs`` how
-    many those are. Runs are split into parts by hash, so a search with few terms
-    opens few files; a run that most entries hold is spread over several.
+    ``entries`` holds their text, ``listed`` the entries of each word, ``runs`` the
+    words of each character run and how many entries hold them. Words are split
+    into parts by hash, so a search with few terms opens few files.
     """
     spark = entries.sparkSession
     entries.withColumn("entry", F.monotonically_increasing_id()).select(
         "entry", "table_name", "id", "title", "description"
     ).write.parquet(f"{out}/entries")
     stored = spark.read.schema(ENTRY).parquet(f"{out}/entries")
-    sizes = range(1, RUN + 1)
-    empty = F.array().cast("array<string>")
-    both = F.array_union(F.coalesce(_runs(F.col("title"), sizes), empty), F.coalesce(_runs(F.col("description"), sizes), empty))
-    listed = stored.select("entry", F.explode(both).alias("run")).withColumn("part", _part("run"))
-    listed.repartitionByRange("part", "run", "entry").sortWithinPartitions("part", "run").write.partitionBy("part").parquet(
-        f"{out}/listed"
-    )
-    spark.read.schema("run string, entry long, part int").parquet(f"{out}/listed").groupBy("run").agg(
+    words = F.array_distinct(F.concat(_words(F.col("title")), _words(F.col("description"))))
+    listed = stored.select("entry", F.explode(words).alias("word")).withColumn("part", _part("word"))
+    file = (F.col("part") * SPREAD + F.pmod("entry", F.lit(SPREAD))).cast("int")
+    listed.repartitionById(PARTS * SPREAD, file).sortWithinPartitions("part", "word").write.partitionBy("part").parquet(f"{out}/listed")
+    held = spark.read.schema("word string, entry long, part int").parquet(f"{out}/listed").groupBy("word").agg(
         F.count(F.lit(1)).alias("entries")
-    ).write.parquet(f"{out}/runs")
+    )
+    held.select(F.explode(_runs(F.col("word"))).alias("run"), "word", "entries").write.parquet(f"{out}/runs")
+
+
+def _matching_words(spark: SparkSession, index: str, pieces: DataFrame) -> DataFrame:
+    """``pieces`` (piece, first, last) with each ``word`` that may stand where the piece does, and its ``entries``."""
+    size = reduce(lambda shorter, n: F.when(F.length("piece") >= n, n).otherwise(shorter), RUNS[1:], F.lit(RUNS[0]))
+    runs = spark.read.schema("run string, word string, entries long").parquet(f"{index}/runs")
+    fits = (
+        F.contains("word", "piece")
+        & (F.col("first") | F.startswith("word", "piece"))
+        & (F.col("last") | F.endswith("word", "piece"))
+    )
+    return pieces.withColumn("run", F.substring("piece", F.lit(1), size)).join(runs, "run").where(fits).drop("run")
 
 
 def find_terms(spark: SparkSession, index: str, terms: DataFrame) -> DataFrame:
@@ -77,23 +96,29 @@ def find_terms(spark: SparkSession, index: str, terms: DataFrame) -> DataFrame:
     Case, accents and blanks count. Null and empty terms are left out, repeats count once.
     """
     terms = terms.select(F.col(terms.columns[0]).alias("term")).where("term <> ''").distinct()
-    longest = F.when(F.length("term") < RUN, F.array("term")).otherwise(_runs(F.col("term"), range(RUN, RUN + 1)))
-    counts = spark.read.schema("run string, entries long").parquet(f"{index}/runs")
-    wanted = terms.select("term", F.explode(longest).alias("run"))
-    # a term with a run that no entry holds is found nowhere
+    key = ["piece", "first", "last"]
+    cut = terms.withColumn("pieces", _words(F.col("term"))).select("term", F.size("pieces").alias("n"), F.posexplode("pieces").alias("at", "piece"))
+    cut = cut.select("term", "piece", (F.col("at") == 0).alias("first"), (F.col("at") == F.col("n") - 1).alias("last"))
+    matching = _matching_words(spark, index, cut.select(key).distinct())
+    # a term with a piece that no word matches is found nowhere
     rarest = (
-        wanted.join(counts, "run", "left")
+        cut.join(matching.groupBy(key).agg(F.sum("entries").alias("entries")), key, "left")
         .groupBy("term")
-        .agg(F.min(F.struct(F.coalesce("entries", F.lit(0)).alias("entries"), "run")).alias("rarest"))
+        .agg(F.min(F.struct(F.coalesce("entries", F.lit(0)).alias("entries"), *key)).alias("rarest"))
         .where("rarest.entries > 0")
-        .select("term", F.col("rarest.run").alias("run"))
-        .withColumn("part", _part("run"))
+        .select("term", *(f"rarest.{c}" for c in key))
     )
-    listed = spark.read.schema("run string, entry long, part int").parquet(f"{index}/listed")
+    # stored, so that Spark knows their size and need not shuffle the index for a few words
+    wanted = run_folder(spark, "search_words")
+    rarest.join(matching, key).select("term", "word", _part("word").alias("part")).write.parquet(wanted)
+    wanted = spark.read.schema("term string, word string, part int").parquet(wanted)
+    listed = spark.read.schema("word string, entry long, part int").parquet(f"{index}/listed")
     entries = spark.read.schema(ENTRY).parquet(f"{index}/entries")
     has = lambda text: F.coalesce(F.contains(text, F.col("term")), F.lit(False))
     return (
-        listed.join(rarest, ["part", "run"])
+        listed.join(wanted, ["part", "word"])
+        .select("term", "entry")
+        .distinct()
         .join(entries, "entry")
         .select("term", "table_name", "id", has(F.col("title")).alias("in_title"), has(F.col("description")).alias("in_description"))
         .where("in_title or in_description")
