@@ -147,6 +147,14 @@ def test_round_based_path_gives_a_valid_clustering(spark, small_dir):
     _check_clusters(result, ordered)
 
 
+def test_many_names_with_few_pairs_take_one_pass(spark, monkeypatch):
+    monkeypatch.setattr("vellum.operators.linkage.linkage_rounds", None)
+    names = spark.range(1500).selectExpr("format_string('n%04d', id) AS name", "id AS first_seen")
+    pairs = names.where("first_seen > 0").selectExpr("'n0000' AS name_a", "name AS name_b", "0.1D AS distance")
+    merged = {r.name: r.consolidated for r in complete_linkage(names, pairs).collect()}
+    assert len(merged) == 1500 and {n: c for n, c in merged.items() if n != c} == {"n0001": "n0000"}
+
+
 def test_author_tables_are_consistent(spark, odd_dir):
     authors = jobs.authors_table(spark, odd_dir)
     clusters = jobs.author_name_clusters(spark, odd_dir)

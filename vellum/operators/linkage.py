@@ -12,11 +12,11 @@ therefore runs per component:
    smallest name never changes, so at rest each component carries its
    smallest name. Labels are written to the shared checkpoint folder between
    rounds.
-2. Every component up to ``max_component`` names is clustered in one
-   ``applyInPandas`` pass: its close pairs form a distance matrix (absent pairs
-   too far), and the closest pair of clusters is merged while it lies within
-   the cut, a merged cluster taking the larger of the two distances to every
-   other cluster. Ties go to the pair whose earlier-seen members were seen
+2. Every component is clustered in one ``applyInPandas`` pass, unless it has more
+   close pairs than a matrix of ``max_component`` names has places. The pass holds
+   its close pairs and no more: the closest pair of clusters is merged while it lies within the cut, a
+   merged cluster keeping the neighbours that both had, each at the larger of
+   the two distances. Ties go to the pair whose earlier-seen members were seen
    first.
 3. Larger components, which a single task should not hold, are clustered by
    distributed rounds of reciprocal nearest-neighbour merges (``linkage_rounds``):
@@ -30,9 +30,9 @@ within the cut, and no two clusters could still merge.
 
 from __future__ import annotations
 
+from heapq import heapify, heappop, heapreplace
 from itertools import count
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,36 +91,35 @@ def _cluster_component(rows: pd.DataFrame) -> pd.DataFrame:
     seen = pd.concat([rows["seen_a"], rows["seen_b"]], ignore_index=True)
     members = pd.DataFrame({"name": names, "seen": seen}).drop_duplicates("name").sort_values("seen")
     index = {name: i for i, name in enumerate(members["name"])}
-    n = len(index)
-    dist = np.full((n, n), np.inf)
-    a = rows["name_a"].map(index).to_numpy()
-    b = rows["name_b"].map(index).to_numpy()
-    d = rows["distance"].round(DISTANCE_DECIMALS).to_numpy()
-    dist[a, b] = d
-    dist[b, a] = d
-    np.fill_diagonal(dist, np.inf)
-    cluster = np.arange(n)  # members are sorted by first sighting, so index order is seen order
-    # every cluster's nearest among those seen later; ties go to the earliest seen, as argmin takes the first
-    near = np.zeros(n, dtype=np.int64)
-    gap = np.full(n, np.inf)
-    stale = range(n - 1)
-    while True:
-        for k in stale:
-            near[k] = k + 1 + dist[k, k + 1 :].argmin()
-            gap[k] = dist[k, near[k]]
-        i = int(gap.argmin())
-        if not np.isfinite(gap[i]):
-            break
-        j = int(near[i])
-        merged = np.maximum(dist[i], dist[j])
-        dist[i], dist[:, i] = merged, merged
-        dist[i, i] = np.inf
-        dist[j], dist[:, j] = np.inf, np.inf
-        gap[j] = np.inf
-        cluster[cluster == j] = i
-        # merging only lengthens distances, so no other cluster's nearest can have changed
-        stale = np.flatnonzero(np.isfinite(gap) & ((near == i) | (near == j)) | (np.arange(n) == i))
-        stale = stale[stale < n - 1]
+    a = rows["name_a"].map(index).tolist()
+    b = rows["name_b"].map(index).tolist()
+    # members are sorted by first sighting, so index order is seen order
+    closest = list({(d, min(i, j), max(i, j)) for d, i, j in zip(rows["distance"].round(DISTANCE_DECIMALS).tolist(), a, b)})
+    near: list[dict[int, float]] = [{} for _ in index]
+    for d, i, j in closest:
+        near[i][j] = near[j][i] = d
+    heapify(closest)
+    cluster = list(range(len(index)))
+    while closest:
+        d, i, j = closest[0]
+        now = near[i].get(j)
+        if now is None:
+            heappop(closest)
+        elif now > d:  # merging has lengthened it since
+            heapreplace(closest, (now, i, j))
+        else:
+            heappop(closest)
+            cluster[j] = i
+            mine, other = near[i], near[j]
+            near[j] = {}
+            for k in other:
+                del near[k][j]
+            for k in [k for k in mine if k not in other]:
+                del mine[k], near[k][i]
+            for k in mine:
+                mine[k] = near[k][i] = max(mine[k], other[k])
+    for j, i in enumerate(cluster):  # a cluster is named by an earlier member, so that one's own is known
+        cluster[j] = cluster[i]
     spelling = members["name"].to_numpy()
     return pd.DataFrame({"name": spelling, "consolidated": spelling[cluster]})
 
@@ -132,7 +131,7 @@ def complete_linkage(
 
     Returns (name, consolidated): every member takes the spelling of its
     cluster's earliest-seen member. ``first_seen`` must be unique per name.
-    Components above ``max_component`` names go to the distributed rounds.
+    Components with more than ``max_component`` squared pairs go to the distributed rounds.
     """
     spark = names.sparkSession
     folder = run_folder(spark, "complete_linkage")
@@ -142,15 +141,17 @@ def complete_linkage(
     pairs.select("name_a", "name_b", "distance").write.parquet(f"{folder}/edges")
     edges = spark.read.parquet(f"{folder}/edges")
     comps = connected_components(edges, folder)
-    sized = comps.join(comps.groupBy("comp").agg(F.count(F.lit(1)).alias("size")), "comp")
-    small = sized.where(F.col("size") <= max_component).select(F.col("name").alias("name_a"), "comp")
+    degree = edges.groupBy(F.col("name_a").alias("name")).agg(F.count(F.lit(1)).alias("pairs"))
+    sizes = comps.join(degree, "name").groupBy("comp").agg((F.sum("pairs") <= max_component**2).alias("fits"))
+    sized = comps.join(sizes, "comp")
+    small = sized.where("fits").select(F.col("name").alias("name_a"), "comp")
     small_edges = (
         edges.join(small, "name_a")
         .join(seen.select(F.col("name").alias("name_a"), F.col("seen").alias("seen_a")), "name_a")
         .join(seen.select(F.col("name").alias("name_b"), F.col("seen").alias("seen_b")), "name_b")
     )
     clustered = small_edges.groupBy("comp").applyInPandas(_cluster_component, "name string, consolidated string")
-    large = sized.where(F.col("size") > max_component).select("name")
+    large = sized.where("not fits").select("name")
     large_names = names.join(large, "name", "left_semi")
     large_edges = edges.join(large.select(F.col("name").alias("name_a")), "name_a", "left_semi")
     spread = linkage_rounds(large_names, large_edges) if not large.isEmpty() else None
