@@ -4,6 +4,7 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from rows import ODD, documents, words
@@ -38,6 +39,15 @@ def test_any_ids_decode_as_in_sentencepiece(model):
         assert decoder.decode(ids) == original.decode(ids), ids
 
 
+def test_texts_are_encoded_a_few_at_a_time():
+    texts = pa.array(["x" * 2000, None, "é" * 500] * 1000 + ["y" * (3 * pieces.PART_BYTES)] + ["z"])
+    parts = list(pieces._parts(texts))
+    assert [i for a, b in parts for i in range(a, b)] == list(range(len(texts)))
+    sizes = [sum(len((t or "").encode()) for t in texts.slice(a, b - a).to_pylist()) for a, b in parts if b <= 3000]
+    assert len(sizes) > 5 and max(sizes) <= pieces.PART_BYTES + 2000
+    assert list(pieces._parts(pa.array([], pa.string()))) == [(0, 0)]
+
+
 def _field(number, kind, data):
     return bytes([number << 3 | kind]) + (bytes([len(data)]) if kind == 2 else b"") + data
 

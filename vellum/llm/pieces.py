@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
@@ -170,7 +171,14 @@ class Decoder:
         return text[1:] if self.trims and first is not None and self.spaced[first] else text
 
 
-BATCH_CHARS = 1 << 20
+PART_BYTES = 1 << 18
+
+
+def _parts(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """(start, end) of runs of about ``PART_BYTES``: a whole batch of texts, with all its pieces, weighs hundreds of megabytes."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()) // PART_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+    return zip(cuts, cuts[1:])
 
 
 def encode_documents(documents: DataFrame, model: bytes, threads: int = 2, verify_rows: int = 16) -> DataFrame:
@@ -191,11 +199,8 @@ def encode_documents(documents: DataFrame, model: bytes, threads: int = 2, verif
         decoder = Decoder(shared.value)
         original = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            ends = np.cumsum([len(t) for t in texts]) // BATCH_CHARS  # long texts take a batch of their own
-            cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
-            for a, b in zip(cuts, cuts[1:]):
-                part = texts[a:b]
+            for a, b in _parts(batch.column(1)):
+                part = [t or "" for t in batch.column(1).slice(a, b - a).to_pylist()]
                 ids = [e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
                 if a == 0 and original.encode(part[:verify_rows]) != ids[:verify_rows]:
                     raise ValueError("the rebuilt tokenizer and the SentencePiece model disagree")
