@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from rows import ODD, documents
 
@@ -92,6 +93,14 @@ def test_phrases_that_share_a_hash_count_apart():
     assert sorted(zip(texts.to_pylist(), counts.tolist())) == [("a", 1), ("new yard", 1), ("new york", 3)]
 
 
+def test_a_task_sends_each_phrase_once():
+    parts = [("en", pa.array([f"p{i % 50}" for i in range(60)]), np.ones(60, np.int64)), ("de", pa.array(["p1"]), np.array([7]))] * 40
+    rows = [tuple(r.values()) for b in phrases._added_up(iter(parts)) for r in b.to_pylist()]
+    assert sorted(rows) == sorted([("de", "p1", 280)] + [("en", f"p{i}", 80 if i < 10 else 40) for i in range(50)])
+    several = [r for b in phrases._added_up(iter(parts), most=16) for r in b.to_pylist()]
+    assert len(several) > len(rows) and sum(r["n"] for r in several) == sum(r[2] for r in rows)
+
+
 def test_trie_holds_what_it_was_given():
     draw = random.Random(2)
     strings = sorted({bytes(draw.randrange(256) for _ in range(draw.randrange(1, 6))) for _ in range(5000)})

@@ -11,8 +11,8 @@ of them, up to ``shard_bytes``, become a double-array trie over bytes, broadcast
 to the tasks: byte b leads from state s to ``base[s] + b`` if ``check`` names s
 there. Numpy moves the states of all word starts of a block of text forward
 together, one byte a step, and counts the states that end a candidate. What the
-trie does not hold is counted block by block and sent as text. Spark sums the
-counts of all tasks, so neither the trie nor the number of passes grows with the corpus.
+trie does not hold is counted block by block, added up within the task and sent as
+text. Spark sums the counts of all tasks, so neither the trie nor the number of passes grows with the corpus.
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 WIDE = 8
 KEY_BYTES = 32  # longer phrases, language included, stay out of the trie
+PARTS_A_TASK = 8
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[str, bytes]]:
@@ -223,6 +224,31 @@ def _tally(block: bytes, start: np.ndarray, end: np.ndarray, keys: np.ndarray) -
     return _cut_out(np.frombuffer(block, np.uint8), start[shown], end[shown]), counts
 
 
+def _added_up(parts: Iterator[tuple[str, pa.Array, np.ndarray]], most: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+    """(lang, phrase, n) of ``parts``, equal phrases added up; a language's sums leave when it has over ``most`` of them."""
+    sums: dict[str, pa.Table] = {}
+    waiting: dict[str, list[pa.Table]] = {}
+
+    def add_up(lang: str) -> None:
+        parts = pa.concat_tables([*([sums[lang]] if lang in sums else []), *waiting.pop(lang)])
+        sums[lang] = parts.group_by("phrase", use_threads=False).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+
+    def leave(lang: str) -> list[pa.RecordBatch]:
+        out = sums.pop(lang)
+        return out.add_column(0, "lang", pa.repeat(pa.scalar(lang, pa.string()), len(out))).to_batches(1 << 16)
+
+    for lang, phrases, counts in parts:
+        waiting.setdefault(lang, []).append(pa.table({"phrase": phrases, "n": pa.array(counts, pa.int64())}))
+        if sum(map(len, waiting[lang])) > max(len(sums.get(lang, ())), most // 8):  # each sum is gone over a few times only
+            add_up(lang)
+            if len(sums[lang]) > most:
+                yield from leave(lang)
+    for lang in list(waiting):
+        add_up(lang)
+    for lang in list(sums):
+        yield from leave(lang)
+
+
 def _named(texts: DataFrame, filters: Broadcast, block_bytes: int) -> DataFrame:
     """The distinct phrases (lang, phrase) whose hashes pass ``filters``, which are by number of words."""
 
@@ -284,27 +310,31 @@ def count_phrases(
     trie, names, known = sent
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = ["lang", "phrase", "n"]
         numbers = np.zeros(names.value.num_rows, np.int64)
-        for lang, block in _blocks(batches, block_bytes):
-            words, text = _Words(lang, block), np.frombuffer(block, np.uint8)
-            in_trie = np.zeros((longest, len(words.start)), bool)
-            root = trie.value.after(lang.encode() + LANG_END)
-            if root >= 0:
-                gap = (text == 32) | (text == MARK[0])
-                number, longer, word = trie.value.count(text, words.start, gap, root)
-                numbers += np.bincount(number, minlength=len(numbers))
-                in_trie[longer, word] = True
-            for longer, ((at, keys), passing) in enumerate(zip(words.phrases(known.value), known.value)):
-                rest = bitmaps.holds(passing, keys) & ~in_trie[longer, at]
-                at = at[rest]
-                phrases, counts = _tally(block, words.start[at], words.end[at + longer], keys[rest])
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(counts)], columns)
+
+        def others() -> Iterator[tuple[str, pa.Array, np.ndarray]]:
+            for lang, block in _blocks(batches, block_bytes):
+                words, text = _Words(lang, block), np.frombuffer(block, np.uint8)
+                in_trie = np.zeros((longest, len(words.start)), bool)
+                root = trie.value.after(lang.encode() + LANG_END)
+                if root >= 0:
+                    gap = (text == 32) | (text == MARK[0])
+                    number, longer, word = trie.value.count(text, words.start, gap, root)
+                    np.add(numbers, np.bincount(number, minlength=len(numbers)), out=numbers)
+                    in_trie[longer, word] = True
+                for longer, ((at, keys), passing) in enumerate(zip(words.phrases(known.value), known.value)):
+                    rest = bitmaps.holds(passing, keys) & ~in_trie[longer, at]
+                    at = at[rest]
+                    yield lang, *_tally(block, words.start[at], words.end[at + longer], keys[rest])
+
+        yield from _added_up(others())
         met = pa.array(np.flatnonzero(numbers))
         for part in names.value.take(met).append_column("n", pa.array(numbers).take(met)).to_batches():
             yield part
 
-    texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(
+    # a phrase costs a row in every task that meets it, so a task goes through several parts of the texts
+    tasks = max(texts.rdd.getNumPartitions() // PARTS_A_TASK, spark.sparkContext.defaultParallelism)
+    texts.coalesce(tasks).mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(
         F.col("n") >= least
     ).write.parquet(f"{folder}/counts")
     for value in sent:
