@@ -179,3 +179,9 @@ def test_catalog_from_landed_json(spark, small_dir):
     landed._tables["native_docs"] = lambda: h.native_docs
     _same(Catalog(landed).files, Catalog(h).files)
     _same(Catalog(landed).collections, Catalog(h).collections)
+    landed.parse_once(f"{root}/parsed")
+    for name in landed.JSON_TABLES:
+        assert not any("/pages/" in f or "/metrics/" in f for f in landed.table(name).inputFiles())
+        if name not in ("native_docs", "dataset_items"):
+            _same(landed.table(name), h.table(name))
+    _same(Catalog(landed).datasets, Catalog(h).datasets)

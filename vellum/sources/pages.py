@@ -120,10 +120,16 @@ def read_search_pages(spark: SparkSession, path: str, kind: str, json_lines: boo
     """
     if kind not in KIND_TABLES:
         raise ValueError(f"kind must be one of {sorted(KIND_TABLES)}")
+    return _raw_items(_search_items(spark, path, json_lines).where(F.col("item.type") == F.lit(kind)), kind)
+
+
+def _search_items(spark: SparkSession, path: str, json_lines: bool) -> DataFrame:
+    """(page_start, item_pos, item) of every kind."""
     pages = _read(spark, SEARCH_PAGE, path, json_lines)
-    items = pages.select(
-        F.col("data.start").alias("page_start"), F.posexplode("data.items").alias("item_pos", "item")
-    ).where(F.col("item.type") == F.lit(kind))
+    return pages.select(F.col("data.start").alias("page_start"), F.posexplode("data.items").alias("item_pos", "item"))
+
+
+def _raw_items(items: DataFrame, kind: str) -> DataFrame:
     target = RAW_SCHEMAS[KIND_TABLES[kind]]
     cols = []
     for f in target.fields:
@@ -188,6 +194,7 @@ class LandedJsonHarvest:
         self._parquet = Harvest(spark, folder)
         self.spark = spark
         self.folder = folder
+        self._items = lambda: _search_items(spark, pages, json_lines)
         self._tables = {
             "collection_items": lambda: read_search_pages(spark, pages, "dataverse", json_lines),
             "dataset_items": lambda: read_search_pages(spark, pages, "dataset", json_lines),
@@ -196,6 +203,18 @@ class LandedJsonHarvest:
             "download_metrics": lambda: read_download_metrics(spark, metrics, json_lines),
         }
 
+    def parse_once(self, out: str) -> None:
+        """Parse all responses now, store their rows under ``out``, and read every table from there."""
+
+        def stored(name: str, rows: DataFrame, *by: str) -> DataFrame:
+            rows.write.partitionBy(*by).parquet(f"{out}/{name}")
+            return self.spark.read.schema(rows.schema).parquet(f"{out}/{name}")
+
+        items = stored("items", self._items().withColumn("kind", F.col("item.type")), "kind")
+        tables = {name: _raw_items(items.where(F.col("kind") == F.lit(kind)), kind) for kind, name in KIND_TABLES.items()}
+        tables |= {name: stored(name, self.table(name)) for name in ("native_docs", "download_metrics")}
+        self._tables = {name: lambda df=df: df for name, df in tables.items()}
+
     def table(self, name: str) -> DataFrame:
         return self._tables[name]() if name in self._tables else self._parquet.table(name)
 
