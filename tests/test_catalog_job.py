@@ -78,3 +78,16 @@ def test_user_ids_name_the_same_account_everywhere(spark, small_dir):
     downloads = tables["file_download"].join(users, "u_id").select("file_id", "account_id", "timestamp")
     known = metrics.file_download_table(raw.download_events, raw.file_items, raw.accounts)
     assert downloads.exceptAll(known).isEmpty() and known.exceptAll(downloads).isEmpty()
+
+
+def test_both_download_tables_share_one_pass_over_the_events(spark, odd_dir, monkeypatch):
+    calls, once = [], metrics.unique_events
+    monkeypatch.setattr(metrics, "unique_events", lambda events: calls.append(1) or once(events))
+    harvest = Harvest(spark, odd_dir)
+    tables = ("author", "users", "file_download", "dataset_download")
+    stored = normalize.store_harvest(harvest, f"{tempfile.mkdtemp(prefix='downloads-')}/catalog", tables)
+    assert len(calls) == 1
+    files = metrics.file_download_table(harvest.download_events, harvest.file_items, harvest.accounts)
+    datasets = metrics.dataset_download_table(harvest.download_events, harvest.dataset_items, harvest.accounts)
+    assert stored["file_download"].count() == files.count() > 0
+    assert stored["dataset_download"].count() == datasets.count() > 0

@@ -207,9 +207,13 @@ def native_file_downloads(native_docs: DataFrame) -> DataFrame:
 
 def file_download_table(events: DataFrame, file_items: DataFrame, accounts: DataFrame) -> DataFrame:
     """Who downloaded which known file when: distinct (file_id, u_id, timestamp)."""
+    return known_file_downloads(unique_events(events), file_items, accounts)
+
+
+def known_file_downloads(firsts: DataFrame, file_items: DataFrame, accounts: DataFrame) -> DataFrame:
+    """As ``file_download_table``, from events that ``unique_events`` has been through."""
     triples = (
-        unique_events(events)
-        .where((F.col("kind") == "file") & F.col("u_id").isNotNull())
+        firsts.where((F.col("kind") == "file") & F.col("u_id").isNotNull())
         .select("file_id", "u_id", F.col("event_time").alias("timestamp"))
         .distinct()
     )
@@ -220,9 +224,13 @@ def file_download_table(events: DataFrame, file_items: DataFrame, accounts: Data
 
 def dataset_download_table(events: DataFrame, dataset_items: DataFrame, accounts: DataFrame) -> DataFrame:
     """Who downloaded which known dataset when: distinct (ds_id, u_id, timestamp)."""
+    return known_dataset_downloads(unique_events(events), dataset_items, accounts)
+
+
+def known_dataset_downloads(firsts: DataFrame, dataset_items: DataFrame, accounts: DataFrame) -> DataFrame:
+    """As ``dataset_download_table``, from events that ``unique_events`` has been through."""
     triples = (
-        unique_events(events)
-        .where((F.col("kind") == "dataset") & F.col("u_id").isNotNull())
+        firsts.where((F.col("kind") == "dataset") & F.col("u_id").isNotNull())
         .select(F.col("dataset_persistent_id").alias("ds_id"), "u_id", F.col("event_time").alias("timestamp"))
         .distinct()
     )

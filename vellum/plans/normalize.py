@@ -14,6 +14,7 @@ width. It reports; it does not drop rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from vellum.plans.accounts import hashed_secrets
 from vellum.plans.catalog import Catalog
 from vellum.plans.people import People
 from vellum.schemas import ALLOWED_FILE_TYPES, ALLOWED_SUBJECTS, CATALOG_WIDTHS
+from vellum.session import stored_table
 from vellum.sources.pages import LandedJsonHarvest
 from vellum.sources.raw import Harvest
 
@@ -143,6 +145,13 @@ WIDTHS = {
 def builders(cat: Catalog, people: People) -> dict[str, Callable[[], DataFrame]]:
     """How each catalog table is built from the catalog and people objects (read lazily)."""
     h = cat.harvest
+
+    @cache
+    def firsts() -> DataFrame:
+        """Each download event once, stored for the two tables that read them."""
+        columns = ("kind", "u_id", "file_id", "dataset_persistent_id", "event_time")
+        return stored_table(h.spark, "first_arrivals", metrics.unique_events(h.download_events).select(*columns))
+
     return {
         "collection": lambda: cat.collections,
         "dataset": lambda: cat.datasets,
@@ -169,10 +178,10 @@ def builders(cat: Catalog, people: People) -> dict[str, Callable[[], DataFrame]]
             h.accounts.where(F.col("admin_since").isNotNull()).select("u_id", "admin_since")
         ),
         "file_download": lambda: people.with_user_ids(
-            metrics.file_download_table(h.download_events, h.file_items, h.accounts)
+            metrics.known_file_downloads(firsts(), h.file_items, h.accounts)
         ),
         "dataset_download": lambda: people.with_user_ids(
-            metrics.dataset_download_table(h.download_events, h.dataset_items, h.accounts)
+            metrics.known_dataset_downloads(firsts(), h.dataset_items, h.accounts)
         ),
         "keyword_count": lambda: maintain.keyword_counts(cat.keywords, None, None),
         "empty_files": lambda: maintain.quarantine_empty_files(cat.files, None),
@@ -209,11 +218,15 @@ def store_harvest(harvest: Harvest | LandedJsonHarvest, out: str, tables: Iterab
     wanted = list(tables)
     stored: dict[str, DataFrame] = {}
     for name in [t for t in BUILD_ORDER if t in wanted]:
+        if name == "author":  # all people tables start from the mentions, which are parsed from the documents
+            people.mentions = stored_table(spark, "mentions", people.mentions)
         build[name]().write.mode("errorifexists").parquet(f"{out}/{name}")
         stored[name] = spark.read.parquet(f"{out}/{name}")
         if name in SWAP:
             owner, attr = SWAP[name]
             setattr(cat if owner == "cat" else people, attr, stored[name])
+        if name == "author":
+            people.dataset_authors = stored_table(spark, "dataset_authors", people.dataset_authors)
     return {name: stored[name] for name in wanted}
 
 
