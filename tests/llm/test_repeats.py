@@ -1,5 +1,8 @@
 """Removed passages against comparing every string of the given length."""
 
+import time
+from pathlib import Path
+
 from rows import ODD, documents, words
 
 from vellum.llm import repeats
@@ -45,3 +48,31 @@ def test_empty_table_and_repeated_rows(spark):
 
 def test_filters_grow_with_the_texts_up_to_a_limit():
     assert [repeats.filter_bits(n) for n in (0, 10**9, 3 * 10**9, 10**12)] == [27, 27, 29, 29]
+
+
+def _shuffled(spark):
+    """Size of each shuffle file that is there now."""
+    found = {}
+    for folder in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs():
+        for path in Path(folder.getPath()).glob("*/shuffle_*.data"):
+            if path.exists():
+                found[path.name] = path.stat().st_size
+    return found
+
+
+def test_steps_leave_no_shuffle_files_behind(spark):
+    texts = [f"{words(seed, 300, vocabulary=100_000)} {words(seed // 2, 20)}" for seed in range(1000, 1400)]
+    before = _shuffled(spark)
+    kept = repeats.remove_repeats(documents(spark, texts))
+    until = time.time() + 20
+    while (left := sum(n for name, n in _shuffled(spark).items() if name not in before)) > sum(map(len, texts)) / 4 and time.time() < until:
+        time.sleep(0.2)
+    assert left <= sum(map(len, texts)) / 4
+    assert kept.where("n_removed > 0").count() >= 200
+
+
+def test_rows_of_one_document_with_texts_of_other_lengths(spark):
+    shared, end = words(1, 40), words(2, 40)
+    rows = [(1, f"{shared} and {end}"), (5, f"{end} or {shared[3:]}"), (5, words(3, 12))]
+    got = {r.n_bytes: r.n_removed for r in repeats.remove_repeats(documents(spark, rows)).where("doc_id = 5").collect()}
+    assert len(got) == 2 and got[len(rows[1][1])] == _expected(dict(rows[:2]))[5][1] > 400

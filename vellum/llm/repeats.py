@@ -8,17 +8,17 @@ corpus, so only sampled positions are ranked, and only up to ``length`` bytes:
 1. Every window of ``length`` bytes has an anchor, its 16-byte string with the
    smallest hash. Equal windows have their anchor at the same place, and
    neighbouring windows mostly share one, so a run of about 18 windows needs one row.
-   Anchors that only one document has drop out.
-2. Runs are ranked by all their bytes (pairs of ranks at the run's two ends). A run that an
-   earlier document has too is removed as a whole.
-3. Where different runs share most of a window's bytes, a part of them may be equal: a passage
-   starts or ends there. Up to nine neighbouring windows share a core. One row carries the core's
-   rank and the eight bytes on either side of it, and so stands for them all: each window is
-   the core and eight of these bytes. Only one copy of each run takes part.
+2. Runs with the same anchor meet and are ranked by all their bytes (pairs of ranks at the run's
+   two ends). A run that an earlier document has too is removed as a whole.
+3. Where different runs share their anchor and the bytes on one side of it, a part of them may be
+   equal: a passage starts or ends there. Up to nine neighbouring windows share a core. One row
+   carries the core's rank and the eight bytes on either side of it, and so stands for them all:
+   each window is the core and eight of these bytes. Only one copy of each run takes part.
 
 The result is the same as comparing every window with every other. Rows are
-keyed by content, so a common passage is one group only where it is aggregated
-before the shuffle, and no text is held by more than its own task.
+keyed by content, and no text is held by more than its own task. Each step sends one
+row for a run, or the texts once, whatever the size of the corpus, and Spark drops a
+step's shuffle files when its result is stored, so disk use grows with the texts and no faster.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ ANCHOR = 16
 PIECE = 1 << 18
 PLACE_BITS = 20
 REACH = 8  # bytes on either side of a core; REACH + 1 windows share it
-DOC_BITS = 24
-FILTER_BITS = range(27, 30)  # 16 to 64 MB a filter; a task holds up to three
+HALF_BITS = 16  # of the rank of the bytes on one side of an anchor
+FILTER_BITS = range(27, 30)  # 16 to 64 MB
 M1, M2, M3 = (np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xFF51AFD7ED558CCD))
 
 
@@ -58,7 +58,7 @@ def _mix(*ranks: np.ndarray) -> np.ndarray:
 class Runs:
     """Runs of windows with a common anchor in several texts laid end to end."""
 
-    def __init__(self, data: bytes, starts: np.ndarray, ends: np.ndarray, length: int):
+    def __init__(self, data: bytes, length: int):
         n = len(data)
         padded = np.frombuffer(data + bytes(ANCHOR + 8), np.uint8)
         words = np.empty(n + 8, np.uint64)
@@ -68,6 +68,12 @@ class Runs:
         self.words = words  # the 8 bytes from each position on
         self.ranks = _mix(words[:n], words[8:])  # of the ANCHOR bytes from each position on
         self.length = length
+        self.bins = np.arange(0, length - ANCHOR + 1, REACH + 1)  # nearest distance to the anchor of the windows that share a core
+        self.upper = len(self.bins) // 2  # windows of these bins have more bytes before the anchor, those of the others after it
+
+    def find(self, starts: np.ndarray, ends: np.ndarray) -> None:
+        """All runs of the texts from ``starts`` to ``ends``."""
+        n, length = len(self.ranks), self.length
         span = length - ANCHOR + 1  # anchors to choose from in a window
         low = (self.ranks >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)) | np.arange(n, dtype=np.uint64)
         width = 1
@@ -76,22 +82,25 @@ class Runs:
             width *= 2
         if span > width:
             low = np.minimum(low[: len(low) - (span - width)], low[span - width :])
-        lengths = ends - starts
-        last = np.repeat(ends - length, lengths)
+        last = np.repeat(ends - length, ends - starts)
         windows = np.flatnonzero(np.arange(n) <= last)
         anchors = (low[windows] & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
         new = np.flatnonzero(np.diff(anchors, prepend=-1))
-        self.first = windows[new]
-        self.count = np.diff(np.append(new, len(windows)))
-        self.anchor = anchors[new]
-        self.text = np.searchsorted(ends, self.first, side="right")
-        self.bins = np.arange(0, span, REACH + 1)  # nearest distance to the anchor of the windows that share a core
-
-    def keep(self, mask: np.ndarray) -> None:
-        self.first, self.count, self.anchor, self.text = (x[mask] for x in (self.first, self.count, self.anchor, self.text))
-
-    def anchors(self) -> np.ndarray:
-        return self.ranks[self.anchor].view(np.int64) >> 32
+        self.take(windows[new], np.diff(np.append(new, len(windows))), anchors[new], np.searchsorted(ends, windows[new], side="right"))
+
+    def take(self, first: np.ndarray, count: np.ndarray, anchor: np.ndarray, text: np.ndarray) -> None:
+        """Runs that are known: first window, number of windows, place of the anchor, number of the text."""
+        self.first, self.count, self.anchor, self.text = first, count, anchor, text
+
+    def keys(self) -> np.ndarray:
+        """Ranks of the anchor (high 32 bits) and of the bytes before and after it. Every window holds the
+        anchor and the bytes before or after it, so runs that differ in both have no window in common."""
+        before = min(self.bins[self.upper], ANCHOR)
+        after = min(self.length - ANCHOR - self.bins[self.upper] + 1, ANCHOR)
+        left = self.ranks[np.maximum(self.anchor - before, 0)] >> np.uint64(64 - HALF_BITS)
+        right = self.ranks[np.minimum(self.anchor + after, len(self.ranks) - 1)] >> np.uint64(64 - HALF_BITS)
+        anchor = self.ranks[self.anchor] >> np.uint64(2 * HALF_BITS) << np.uint64(2 * HALF_BITS)
+        return (anchor | left << np.uint64(HALF_BITS) | right).view(np.int64)
 
     def windows(self, at: np.ndarray) -> np.ndarray:
         """Ranks of whole windows."""
@@ -124,42 +133,66 @@ class Runs:
 
 
 def _text_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[Runs, np.ndarray, np.ndarray]]:
-    """(runs, doc_id of each text, place of each text's piece in its document) for texts laid end to end in pieces."""
-    ids, offsets, parts, size = [], [], [], 0
+    """(runs, doc_id of each text, place of each text's piece in its document) for texts laid end to end in pieces.
+
+    A third column lists the runs to take, as ``_place`` gives them with two bits for the halves; else all are found.
+    """
+    ids, offsets, parts, listed, size = [], [], [], [], 0
 
     def laid() -> tuple[Runs, np.ndarray, np.ndarray]:
         ends = np.cumsum([len(p) for p in parts])
         starts = np.concatenate(([0], ends[:-1]))
-        return Runs(b"".join(parts), starts, ends, length), np.array(ids, np.int64), np.array(offsets, np.int64) - starts
+        runs, places = Runs(b"".join(parts), length), np.array(offsets, np.int64) - starts
+        if listed:
+            text, known = np.repeat(np.arange(len(parts)), [len(x) for x in listed]), np.concatenate(listed)
+            code, before = np.divmod(known >> 2, 1 << length.bit_length())
+            first = code // length - places[text]
+            runs.take(first, code % length + 1, first + before, text)
+            runs.halves = known & 3
+        else:
+            runs.find(starts, ends)
+        return runs, np.array(ids, np.int64), places
 
     for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+        known = batch.column(2) if batch.num_columns > 2 else None
+        for row, (doc_id, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()))):
             data = text.as_py() or b""
             if doc_id is None:
                 continue
+            if known is not None:
+                codes = np.sort(known[row].values.to_numpy())  # by place
+                code = codes >> 2 + length.bit_length()
+                first = code // length
+                inside = first + code % length + length <= len(data)  # rows with one doc_id may have texts of other lengths
+                codes, first = codes[inside], first[inside]
             for at in range(0, max(len(data) - length + 1, 0), PIECE):
                 part = data[at : at + PIECE + length - 1]  # each window lies in one piece
+                if known is not None:
+                    listed.append(codes[slice(*np.searchsorted(first, (at, at + PIECE)))])
                 ids.append(doc_id)
                 offsets.append(at)
                 parts.append(part)
                 size += len(part)
                 if size >= PIECE:
                     yield laid()
-                    ids, offsets, parts, size = [], [], [], 0
+                    ids, offsets, parts, listed, size = [], [], [], [], 0
     if parts:
         yield laid()
 
 
 @contextmanager
-def _small_batches(spark: SparkSession, rows: int = 500):
-    """Hand texts to Python a few at a time: Spark's default of 10,000 whole texts weighs on both sides."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, min(int(before), rows) if int(before) > 0 else rows)
+def _lean(spark: SparkSession, rows: int = 500):
+    """Hand texts to Python a few at a time, as Spark's default of 10,000 whole texts weighs on both sides,
+    and let Spark drop the shuffle files of each query when it ends, so those of all steps don't add up."""
+    size, clean = "spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = {size: spark.conf.get(size), clean: spark.conf.get(clean, "false")}
+    spark.conf.set(size, min(int(before[size]), rows) if int(before[size]) > 0 else rows)
+    spark.conf.set(clean, "true")
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _batch(**columns: np.ndarray) -> pa.RecordBatch:
@@ -171,62 +204,79 @@ def _so_far(*keys: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def repeated_ranges(texts: DataFrame, length: int, bitmap_bits: int) -> DataFrame:
-    """(doc_id, code): runs of windows that an earlier document has; code is start * length + windows - 1."""
-    spark = texts.sparkSession
-    folder = run_folder(spark, "repeats")
+def _place(start: np.ndarray, runs: Runs) -> np.ndarray:
+    """Where runs are: start * length + windows - 1, then the distance from the first window to the anchor."""
+    return (start * runs.length + runs.count - 1 << runs.length.bit_length()) + runs.anchor - runs.first
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs, _, _ in _text_runs(batches, length):
-            own = np.unique((runs.text << 32) | (runs.anchors() & 0xFFFFFFFF))  # once for each text
-            yield _batch(anchor=own.astype(np.uint32).view(np.int32))
 
-    shared = texts.mapInArrow(anchors, "anchor int").groupBy("anchor").count().where("count > 1")
-    in_two = spark.sparkContext.broadcast(bitmaps.build(shared, F.col("anchor").cast("long"), bitmap_bits))
+def _differ(*keys: str) -> Column:
+    """Whether runs with the same keys have different contents."""
+    same = Window.partitionBy(*keys)
+    return F.min("content").over(same) < F.max("content").over(same)
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs, ids, offsets in _text_runs(batches, length):
-            runs.keep(bitmaps.holds(in_two.value, runs.anchors()))
-            code = (runs.first + offsets[runs.text]) * length + runs.count - 1
-            yield _batch(content=runs.contents(), doc_id=ids[runs.text], code=code)
-
-    first = F.min("doc_id").over(_so_far("content"))
-    earlier = F.col("first") < F.col("doc_id")
-    texts.mapInArrow(contents, "content long, doc_id long, code long").withColumn("first", first).select(
-        F.when(earlier, F.col("doc_id")).alias("doc_id"),
-        F.when(earlier, F.col("code")).alias("code"),
-        F.when(~earlier, F.col("content").bitwiseXOR(F.col("doc_id"))).alias("original"),
-    ).write.parquet(f"{folder}/runs")
-    ranked = spark.read.schema("doc_id long, code long, original long").parquet(f"{folder}/runs")
-    originals = spark.sparkContext.broadcast(
-        bitmaps.build(ranked.where("original is not null"), F.col("original"), bitmap_bits)
-    )
 
-    def unresolved(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Runs, np.ndarray, np.ndarray]]:
-        for runs, ids, offsets in _text_runs(batches, length):
-            runs.keep(bitmaps.holds(in_two.value, runs.anchors()))
-            runs.keep(bitmaps.holds(originals.value, runs.contents() ^ ids[runs.text]))
-            yield runs, ids, offsets
+def _texts_with(texts: DataFrame, lists: DataFrame, bitmap_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Texts whose doc_id may be in ``lists``, to be joined with them, and the others, which need no shuffle."""
+    listed = texts.sparkSession.sparkContext.broadcast(bitmaps.build(lists, F.xxhash64("doc_id"), bitmap_bits))
+
+    def pick(found: bool) -> DataFrame:
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(bitmaps.holds(listed.value, batch.column(0).to_numpy()) == found)).select([1, 2])
+
+        return texts.select(F.coalesce(F.xxhash64("doc_id"), F.lit(0)).alias("key"), "doc_id", "text").mapInArrow(
+            scan, "doc_id long, text string"
+        )
+
+    return pick(True), pick(False)
 
-    def cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs, _, _ in unresolved(batches):
-            ranks, has = runs.cores()
-            yield _batch(core=(ranks[has > 0] >> 32).astype(np.int32))
 
-    # one copy of each run is left, so a core that occurs twice has two runs that differ around it
-    edges = texts.mapInArrow(cores, "core int").groupBy("core").count().where("count > 1")
-    at_edge = spark.sparkContext.broadcast(bitmaps.build(edges, F.col("core").cast("long"), bitmap_bits))
+def repeated_ranges(texts: DataFrame, length: int, bitmap_bits: int) -> DataFrame:
+    """(doc_id, code): runs of windows that an earlier document has; code is start * length + windows - 1."""
+    spark = texts.sparkSession
+    folder = run_folder(spark, "repeats")
+
+    def all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs, ids, offsets in _text_runs(batches, length):
+            place = _place(runs.first + offsets[runs.text], runs)
+            yield _batch(key=runs.keys(), content=runs.contents(), doc_id=ids[runs.text], place=place)
+
+    anchor = F.shiftright("key", 2 * HALF_BITS)
+    half = F.lit((1 << HALF_BITS) - 1).cast("long")
+    runs = texts.mapInArrow(all_runs, "key long, content long, doc_id long, place long").repartition(anchor)
+    runs = runs.withColumn("anchor", anchor)
+    met = Window.partitionBy("anchor").orderBy("content", "doc_id")
+    so_far, whole = (met.rowsBetween(Window.unboundedPreceding, end) for end in (Window.currentRow, Window.unboundedFollowing))
+    newest = F.bitwise_not("doc_id")  # falls as doc_id grows; contents come in order, so the greatest so far is the row's own
+    runs = runs.withColumns({
+        "repeated": F.max(F.struct("content", newest.alias("newest"))).over(so_far)["newest"] > newest,
+        "others": F.first("content").over(whole) < F.last("content").over(whole),
+    }).where("repeated or others")
+    runs = runs.withColumns({
+        "before": F.shiftright("key", HALF_BITS).bitwiseAND(half), "after": F.col("key").bitwiseAND(half),
+    })
+    halves = F.when(_differ("anchor", "after"), 1).otherwise(0) + F.when(_differ("anchor", "before"), 2).otherwise(0)
+    runs.select("doc_id", "place", F.when(F.col("repeated"), 0).otherwise(halves).alias("halves"), "repeated").where(
+        "repeated or halves > 0"
+    ).select("doc_id", F.shiftleft("place", 2).bitwiseOR(F.col("halves").cast("long")).alias("known")).write.parquet(f"{folder}/runs")
+    known = spark.read.schema("doc_id long, known long").parquet(f"{folder}/runs")
+    whole_runs = known.where("known & 3 = 0").select("doc_id", F.shiftright("known", 2 + length.bit_length()).alias("code"))
+    # one copy of each run is left, to be compared with the runs that differ from it around the same anchor
+    partial = known.where("known & 3 > 0")
+    lists = partial.groupBy("doc_id").agg(F.array_distinct(F.collect_list("known")).alias("known"))
 
     def edge_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs, ids, offsets in unresolved(batches):
+        for runs, ids, offsets in _text_runs(batches, length):
             ranks, has = runs.cores()
-            run, bin_ = np.nonzero((has > 0) & bitmaps.holds(at_edge.value, ranks >> 32))
+            shared = 1 + (np.arange(len(runs.bins)) >= runs.upper)  # the half that windows of a bin must share
+            run, bin_ = np.nonzero((has > 0) & (runs.halves[:, None] & shared > 0))
             start, text = runs.anchor[run] - runs.bins[bin_] - REACH, runs.text[run]
             before, after = runs.sides(start)
             place = (start + offsets[text] + REACH << REACH + 1) + has[run, bin_]
             yield _batch(core=ranks[run, bin_], before=before, after=after, doc_id=ids[text], place=place)
 
-    bins = texts.mapInArrow(edge_bins, "core long, before long, after long, doc_id long, place long").repartition("core")
+    at_edge = _texts_with(texts, partial, bitmap_bits)[0].join(lists, "doc_id").select("doc_id", "text", "known")
+    bins = at_edge.mapInArrow(edge_bins, "core long, before long, after long, doc_id long, place long").repartition("core")
     bins = bins.withColumn("gone", F.lit(0).cast("long"))
     for number in range(REACH + 1):  # the bins' windows from the left; all are compared where the core's rows lie
         left = F.shiftrightunsigned("before", 8 * number) if number < REACH else F.lit(0).cast("long")
@@ -247,7 +297,7 @@ def repeated_ranges(texts: DataFrame, length: int, bitmap_bits: int) -> DataFram
         return F.when((windows > 0) & (before == 0), (start + number) * length + windows - 1)
 
     single = bins.where("gone > 0").select("doc_id", F.explode(F.array_compact(F.array(*map(span, range(REACH + 1))))).alias("code"))
-    return ranked.where("doc_id is not null").select("doc_id", "code").unionByName(single)
+    return whole_runs.unionByName(single)
 
 
 def filter_bits(n_bytes: int) -> int:
@@ -261,32 +311,21 @@ def remove_repeats(documents: DataFrame, length: int = 50, bitmap_bits: int | No
     A byte is removed when a string of ``length`` bytes that covers it also starts in a document
     with a smaller doc_id. Strings are those of the input, overlaps count, and no string crosses
     documents. Repeated rows of one doc_id never remove each other. ``length`` is 32 or more.
-    Filters of 2 ** ``bitmap_bits`` bits spare what no other document has; by default they grow with the texts.
+    Filters of 2 ** ``bitmap_bits`` bits spare texts that share nothing; by default they grow with the texts.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     if bitmap_bits is None:
         bitmap_bits = filter_bits(texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0)
     stored = f"{run_folder(spark, 'repeats')}/ranges"
-    with _small_batches(spark):
+    with _lean(spark):
         repeated_ranges(texts, length, bitmap_bits).groupBy("doc_id").agg(
             F.sort_array(F.collect_list("code")).alias("codes")
         ).write.parquet(stored)
-    ranges = spark.read.schema("doc_id long, codes array<long>").parquet(stored)
-    touched = spark.sparkContext.broadcast(bitmaps.build(ranges, F.xxhash64("doc_id"), DOC_BITS))
+        ranges = spark.read.schema("doc_id long, codes array<long>").parquet(stored)
+        touched, untouched = _texts_with(texts, ranges, bitmap_bits)
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 
-    def pick(changed: bool):
-        """Texts that may have ranges, to be joined with them, or the others, which stay as they are and need no shuffle."""
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array(bitmaps.holds(touched.value, batch.column(0).to_numpy()) == changed)).select([1, 2])
-
-        return texts.select(F.coalesce(F.xxhash64("doc_id"), F.lit(0)).alias("key"), "doc_id", "text").mapInArrow(
-            scan, "doc_id long, text string"
-        )
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, spans, kept = [], [], [], []
@@ -312,10 +351,10 @@ def remove_repeats(documents: DataFrame, length: int = 50, bitmap_bits: int | No
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    changed = pick(True).join(ranges, "doc_id", "left").select("doc_id", "text", "codes").mapInArrow(cut, schema)
+    changed = touched.join(ranges, "doc_id", "left").select("doc_id", "text", "codes").mapInArrow(cut, schema)
     whole = F.coalesce("text", F.lit("")).cast("binary")
     none = F.lit(0).cast("long")
-    same = pick(False).select(
+    same = untouched.select(
         "doc_id", F.octet_length(whole).cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"), whole.alias("kept")
     )
     return changed.unionByName(same)
